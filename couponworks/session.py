@@ -1,0 +1,26 @@
+"""The Spark session of the command line. The library itself works on any session."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+# SQL settings that apply unless the cluster or the caller has set them.
+SQL_DEFAULTS = {
+    # Streaming state grows with the coupons and merchants, so it is kept off the heap.
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one. ``spark-submit`` decides the master and the memory."""
+    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
