@@ -5,7 +5,7 @@ The layers build on each other in this order:
 - ``functions``: column expressions for the values in the logs.
 - ``sources``: readers, writers and stored tables.
 - ``operators``: reports and features, from DataFrame to DataFrame.
-- ``model``: fitting, judging and applying the redemption model.
+- ``model``: fitting, testing and applying the redemption model.
 - ``plans`` and ``streaming``: the batch and streaming jobs that write results.
 - ``queries``: each result as a function of a session and a data folder.
 - ``cli``: the command line.

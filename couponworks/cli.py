@@ -16,7 +16,6 @@ from couponworks.operators.quality import dataset_profile
 from couponworks.plans import loading, merging, outputs, prediction, runs
 from couponworks.queries import inputs
 from couponworks.queries.catalog import all_queries
-from couponworks.session import start_session
 from couponworks.sources import logs, schemas
 from couponworks.sources.stored_table import StoredTable
 from couponworks.sources.views import run_sql
@@ -27,6 +26,13 @@ logger = logging.getLogger("couponworks")
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+# The master, the memory and the shuffle partitions are left to ``spark-submit`` and the cluster.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Each streaming job with the layout of the files it reads.
 _STREAMS = {
     "ingest-feed": (ingest.ingest_feed, schemas.ONLINE_FEED),
@@ -164,13 +170,19 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     add(online_reports, "--online-log --out", "--multi-line")
-    add(period_and_ranking_reports, "--offline-train --merchant-table --out", "--multi-line --no-header")
+    add(
+        period_and_ranking_reports,
+        "--offline-train --merchant-table --out",
+        "--multi-line --no-header",
+    )
     add(predict, "--offline-train --offline-test --out", "--multi-line --calendar --parts")
     add(run_all, "--online-log --offline-train --offline-test --out", "--multi-line --parts")
     add(tune, "--offline-train --model", "--multi-line --calendar")
     add(score, "--offline-test --out", "--model --multi-line --parts")
     add(load, "--offline-train --table --quarantine", "--multi-line")
-    merge = add(merge_merchants, "--table --online-log", "--merchant-table --multi-line --no-header")
+    merge = add(
+        merge_merchants, "--table --online-log", "--merchant-table --multi-line --no-header"
+    )
     merge.add_argument("--delivery", help="the name of the delivery, if its path doesn't tell it")
     add(merge_coupons, "--table --feed", "--online-log --multi-line")
 
@@ -195,7 +207,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-    spark = start_session(f"couponworks {args.command}")
+    builder = SparkSession.builder.appName(f"couponworks {args.command}")
+    spark = builder.config(map=SESSION_SETTINGS).getOrCreate()
     try:
         result = args.run(spark, args)
     except (runs.JobFailed, FileExistsError, FileNotFoundError) as error:

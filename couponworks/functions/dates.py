@@ -3,19 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from couponworks.functions.text import ColumnOrName, as_text, matches, to_integer
+from couponworks.functions.reuse import built_once
+from couponworks.functions.text import ColumnOrName, as_text, has_digit_ends, to_integer
 
 # A coupon counts as redeemed if it is used within this many days of its receipt.
 REDEMPTION_DAYS = 15
 
-_DATE_PATTERN = r"(?!0000)[0-9]{4}(?:0[1-9]|1[0-2])[0-3][0-9]"
-
 
+@built_once
 def to_day(column: ColumnOrName) -> Column:
     """The Gregorian day that exactly eight digits name, in any time zone; otherwise null."""
     text = as_text(column)
     iso = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(matches(text, _DATE_PATTERN), iso.try_cast("date"))
+    return F.when(_has_date_shape(text) & (text >= "0001"), iso.try_cast("date"))
 
 
 def year_month(column: ColumnOrName) -> Column:
@@ -23,16 +23,19 @@ def year_month(column: ColumnOrName) -> Column:
     return as_text(column).substr(1, 6)
 
 
+@built_once
 def month_digits(column: ColumnOrName) -> Column:
     """Digits 5-6 of exactly eight digits, even of an impossible date; otherwise null."""
-    return _two_of_eight_digits(column, 5)
+    return (_eight_digits(column) % 10_000 / 100).cast("int")
 
 
+@built_once
 def day_digits(column: ColumnOrName) -> Column:
     """Digits 7-8 of exactly eight digits, even of an impossible date; otherwise null."""
-    return _two_of_eight_digits(column, 7)
+    return _eight_digits(column) % 100
 
 
+@built_once
 def day_of_month(column: ColumnOrName) -> Column:
     """Characters 7-8 as an integer, whatever the others are and with no range check."""
     return to_integer(as_text(column).substr(7, 2)).cast("int")
@@ -40,10 +43,14 @@ def day_of_month(column: ColumnOrName) -> Column:
 
 def within_days(start: Column, end: Column, days: int = REDEMPTION_DAYS) -> Column:
     """Whether the day ``end`` is 0 to ``days`` days after the day ``start``; never null."""
-    # The distance from the middle of the range names each day once, so it is parsed once.
-    return F.coalesce(F.abs(F.datediff(end, start) - days / 2) <= days / 2, F.lit(False))
+    return F.coalesce(F.datediff(end, start).between(0, days), F.lit(False))
 
 
-def _two_of_eight_digits(column: ColumnOrName, position: int) -> Column:
+def _eight_digits(column: ColumnOrName) -> Column:
     text = as_text(column)
-    return F.when(matches(text, "[0-9]{8}"), text.substr(position, 2).try_cast("int"))
+    return F.when(_has_date_shape(text), text.try_cast("int"))
+
+
+def _has_date_shape(text: Column) -> Column:
+    """Whether a text is worth a cast, which then rejects anything but digits between its ends."""
+    return (F.octet_length(text) == 8) & has_digit_ends(text)

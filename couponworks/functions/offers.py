@@ -7,6 +7,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from couponworks.functions.reuse import built_once
 from couponworks.functions.text import (
     NULL_TOKEN,
     ColumnOrName,
@@ -19,7 +20,8 @@ from couponworks.functions.text import (
 
 def part_count(offer: ColumnOrName) -> Column:
     """The number of parts between colons; null for null."""
-    return F.array_size(F.split(as_text(offer), ":"))
+    text = as_text(offer)
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(":"))) + 1
 
 
 def spend_part(offer: ColumnOrName) -> Column:
@@ -32,6 +34,7 @@ def amount_part(offer: ColumnOrName) -> Column:
     return F.substring_index(F.substring_index(as_text(offer), ":", 2), ":", -1)
 
 
+@built_once
 def face_value(offer: ColumnOrName) -> Column:
     """A number gives itself, ``a:b`` gives b, ``a:b:c`` gives b/a if a > 0; otherwise null."""
     parts = part_count(offer)
@@ -39,26 +42,30 @@ def face_value(offer: ColumnOrName) -> Column:
     return F.try_divide(to_number(amount_part(offer)), divisor)
 
 
+@built_once
 def fraction_saved(offer: ColumnOrName) -> Column:
     """A number x gives 1-x, ``a:b`` and ``a:b:c`` give b/a if a > 0; otherwise null."""
     parts = part_count(offer)
     amount = to_number(amount_part(offer))
-    share_of_spend = F.try_divide(amount, _spend_or_zero(offer))
-    return F.when(parts == 1, 1 - amount).when(parts <= 3, share_of_spend)
+    divisor = F.when(parts == 1, 1.0).when(parts <= 3, _spend_or_zero(offer))
+    return F.try_divide(F.when(parts == 1, 1 - amount).otherwise(amount), divisor)
 
 
+@built_once
 def type_by_form(offer: ColumnOrName) -> Column:
     """0 for null or ``null``, 1 for one or two parts, 2 for three, null for more."""
     parts = part_count(offer)
     return F.when(~is_present(offer, (NULL_TOKEN,)), 0).when(parts <= 2, 1).when(parts == 3, 2)
 
 
+@built_once
 def type_by_meaning(offer: ColumnOrName) -> Column:
     """0 for a missing offer, 1 for a rate, 2 for an amount off, null for over three parts."""
     parts = part_count(offer)
     return F.when(~is_present(offer), 0).when(parts == 1, 1).when(parts <= 3, 2)
 
 
+@built_once
 def offer_kind(offer: ColumnOrName) -> Column:
     """``amount_off`` with a colon, ``rate`` for a number, otherwise ``unknown``."""
     return (

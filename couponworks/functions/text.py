@@ -1,13 +1,16 @@
 """Missing values, numbers and integers in the untyped text of the logs.
 
-Nothing here raises on bad input, with ANSI mode on or off. Every cast sits behind a pattern,
-because Spark's casts accept forms that the logs don't (``NaN``, ``1d``) and because a failing
-cast costs an exception, which is over ten times slower than the match.
+Nothing here raises on bad input, with ANSI mode on or off. Every cast sits behind a check,
+because Spark's casts accept forms that the logs don't (``NaN``, ``1d``, outer tabs) and because
+a failing cast costs an exception. Most values pass a few comparisons; only the rest meet a
+regular expression.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from couponworks.functions.reuse import built_once
+
 ColumnOrName = Column | str
 
 # The texts that stand for a missing value, besides null. They match exactly, untrimmed.
@@ -17,6 +20,12 @@ MISSING_TEXTS = ("", NULL_TOKEN)
 INTEGER_PATTERN = r"[+-]?[0-9]+"
 NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
+# Every number sorts before this text, and every word after it.
+_AFTER_NUMBERS = ":"
+
+# This many characters are too few for a hexadecimal number (0x1p3) or an overflow (1e999).
+_SHORT_NUMBER = 4
+
 # Two integers of this many digits can be subtracted in 64 bits.
 _SHORT_DIGITS = 18
 
@@ -25,6 +34,7 @@ _SHORT_DIGITS = 18
 _CLOSE_PAIR = r"^(\d*)(?:(\d)9*)?(\d{9}) \1(?:(?!\2)(\d)0*)?(\d{9})\z|.+"
 
 
+@built_once
 def as_text(column: ColumnOrName) -> Column:
     """The column as a string, so that ids and dates may also arrive as integers."""
     return (F.col(column) if isinstance(column, str) else column).cast("string")
@@ -35,12 +45,14 @@ def matches(column: ColumnOrName, pattern: str) -> Column:
     return as_text(column).rlike(rf"^(?:{pattern})\z")
 
 
+@built_once
 def is_present(column: ColumnOrName, missing: tuple[str, ...] = MISSING_TEXTS) -> Column:
     """Whether the value is neither null nor one of the ``missing`` texts; never null."""
     text = as_text(column)
     return text.isNotNull() & ~text.isin(*missing)
 
 
+@built_once
 def null_if_missing(column: ColumnOrName, missing: tuple[str, ...] = MISSING_TEXTS) -> Column:
     """The text, or null where it is one of the ``missing`` texts."""
     text = as_text(column)
@@ -52,19 +64,30 @@ def null_if_empty(column: ColumnOrName) -> Column:
     return null_if_missing(column, ("",))
 
 
+def has_digit_ends(text: Column) -> Column:
+    """Whether a text starts and ends with an ASCII digit, which leaves a cast nothing to trim."""
+    return text.between("0", _AFTER_NUMBERS) & text.substr(-1, 1).between("0", "9")
+
+
+@built_once
 def to_number(column: ColumnOrName) -> Column:
     """A finite ASCII decimal, outer spaces allowed, as a double; otherwise null."""
-    number = as_text(column).try_cast("double")
+    text = as_text(column)
+    number = text.try_cast("double")
+    plain = (F.octet_length(text) <= _SHORT_NUMBER) & has_digit_ends(text)
     finite = F.when(F.abs(number) < float("inf"), number)
-    return F.when(matches(column, f" *{NUMBER_PATTERN} *"), finite)
+    return F.when(plain, number).when(_is_numeral(text, NUMBER_PATTERN), finite)
 
 
 def to_integer(column: ColumnOrName) -> Column:
     """An integer of up to 18 digits, sign and outer spaces allowed; otherwise null."""
-    fits = matches(column, rf" *[+-]?0*[0-9]{{1,{_SHORT_DIGITS}}} *")
-    return F.when(fits, as_text(column).try_cast("bigint"))
+    text = as_text(column)
+    plain = (F.octet_length(text) <= _SHORT_DIGITS) & has_digit_ends(text)
+    padded = _is_numeral(text, rf"[+-]?0*[0-9]{{1,{_SHORT_DIGITS}}}")
+    return F.when(plain | padded, text.try_cast("bigint"))
 
 
+@built_once
 def integer_gap_within(start: ColumnOrName, end: ColumnOrName, limit: int) -> Column:
     """Whether ``end - start`` is 0 to ``limit``, for integers of any length; never null."""
     if not 0 <= limit < 10**9:
@@ -72,8 +95,11 @@ def integer_gap_within(start: ColumnOrName, end: ColumnOrName, limit: int) -> Co
     start, end = as_text(start), as_text(end)
     is_long = F.greatest(F.octet_length(start), F.octet_length(end)) > _SHORT_DIGITS
     gap = F.coalesce(to_integer(end) - to_integer(start), F.when(is_long, _long_gap(start, end)))
-    # The distance from the middle of the range names the gap once, so it is computed once.
-    return F.coalesce(F.abs(gap - limit / 2) <= limit / 2, F.lit(False))
+    return F.coalesce(gap.between(0, limit), F.lit(False))
+
+
+def _is_numeral(text: Column, pattern: str) -> Column:
+    return (text < _AFTER_NUMBERS) & matches(text, f" *{pattern} *")
 
 
 def _long_gap(start: Column, end: Column) -> Column:

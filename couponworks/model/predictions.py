@@ -4,6 +4,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from couponworks.functions.reuse import computed_once
 from couponworks.functions.text import is_present
 from couponworks.model.evaluation import SCORE_STEPS, score_step
 from couponworks.model.logistic import add_prediction
@@ -34,7 +35,8 @@ def submission_table(scored: DataFrame) -> DataFrame:
 
 def filter_predicted_positive(scored: DataFrame) -> DataFrame:
     """The coupons that are expected to be redeemed."""
-    return scored.where(F.col("prediction") == 1)
+    prediction = F.col("prediction")
+    return scored.withColumn("prediction", computed_once(prediction)).where(prediction == 1)
 
 
 def prediction_summary(scored: DataFrame) -> DataFrame:

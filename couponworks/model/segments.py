@@ -36,7 +36,7 @@ def merchant_segments(merchants: DataFrame, segments: int = 4, seed: int = SEED)
 
 
 def _find_centres(mixes: DataFrame, segments: int, seed: int) -> list[tuple[float, ...]]:
-    """Centres that each have a mix nearest to them. K-means may leave one without, so it retries."""
+    """Centres that each have a mix nearest to them. K-means may leave one without; then retry."""
     few = mixes.select(*SHARES).take(segments + 1)
     if len(few) <= segments:
         return sorted(map(tuple, few))

@@ -65,7 +65,8 @@ def tune(
 ) -> Tuning:
     """Choose the penalty by cross-validation on folds that all settings share."""
     spark = log.sparkSession
-    examples = materialize(count_examples(assign_folds(log, folds, seed), "fold", calendar=calendar))
+    in_folds = assign_folds(log, folds, seed)
+    examples = materialize(count_examples(in_folds, "fold", calendar=calendar))
     grid = [FitSettings(*pair, max_iterations) for pair in product(penalties, l1_shares)]
 
     def without_fold(fold: int) -> TrainingSet:
@@ -124,11 +125,11 @@ def backtest(
 
 
 def compare_models(log: DataFrame, *, calendar: bool = False, seed: int = SEED) -> DataFrame:
-    """The logistic model against a random forest, fitted and judged on the same split."""
+    """The logistic model against a random forest, fitted and tested on the same split."""
     holdout = fit_with_holdout(log, calendar=calendar, seed=seed)
     verdicts = {
         "logistic": holdout.validate(),
-        "nonlinear": holdout.judge(_score_with_forest(holdout, seed)),
+        "nonlinear": holdout.assess(_score_with_forest(holdout, seed)),
     }
     rows = [row.asDict() for row in stack_named(verdicts, "model_name").collect()]
     best = max(rows, key=lambda row: (row["auc"] or 0.0, row["model_name"] == "logistic"))

@@ -3,6 +3,7 @@
 import logging
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -17,6 +18,9 @@ from couponworks.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+# Each iteration of a fit is a job, so a task should have enough examples to be worth starting.
+_EXAMPLES_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class FitSettings:
@@ -41,7 +45,6 @@ class TrainingSet:
     """
 
     def __init__(self, examples: DataFrame, calendar: bool = False):
-        self.examples = examples
         self.calendar = calendar
         weight = F.col(WEIGHT)
         moments = [
@@ -52,10 +55,12 @@ class TrainingSet:
             )
             for name in MODEL_INPUTS
         ]
-        totals = examples.agg(F.sum(weight), F.sum(weight * F.col("label")), *moments).first()
-        self.row_count: int = totals[0] or 0
-        self.positive_count: int = totals[1] or 0
-        self.spreads = tuple(self._sample_stddev(*moment) for moment in totals[2:])
+        sizes = (F.count("*"), F.sum(weight), F.sum(weight * F.col("label")))
+        distinct, rows, positives, *moments = examples.agg(*sizes, *moments).first()
+        self.row_count: int = rows or 0
+        self.positive_count: int = positives or 0
+        self.spreads = tuple(self._sample_stddev(*moment) for moment in moments)
+        self.examples = examples.coalesce(distinct // _EXAMPLES_PER_TASK + 1)
 
     @property
     def has_both_labels(self) -> bool:
@@ -66,8 +71,6 @@ class TrainingSet:
         """Fit a model. An input that never varies gets the weight 0."""
         if not self.has_both_labels:
             return self._base_rate_model()
-        scales = [1 / spread if spread else 0.0 for spread in self.spreads]
-        scaled = F.array(*(F.col(name) * scale for name, scale in zip(MODEL_INPUTS, scales)))
         fitted = LogisticRegression(
             weightCol=WEIGHT,
             standardization=False,
@@ -75,9 +78,9 @@ class TrainingSet:
             elasticNetParam=settings.l1_share,
             maxIter=settings.max_iterations,
             tol=settings.tolerance,
-        ).fit(self.examples.select(array_to_vector(scaled).alias("features"), "label", WEIGHT))
-        coefficients = fitted.coefficients.toArray().tolist()
-        weights = tuple(value * scale for value, scale in zip(coefficients, scales))
+        ).fit(self._standardized)
+        pairs = zip(fitted.coefficients.toArray().tolist(), self.spreads)
+        weights = tuple(value / spread if spread else 0.0 for value, spread in pairs)
         iterations = fitted.summary.totalIterations
         return RedemptionModel(fitted.intercept, weights, self.calendar, iterations)
 
@@ -89,8 +92,17 @@ class TrainingSet:
         quality = model_quality(model.score_inputs(self.examples), weight=WEIGHT)
         return (quality.select("log_loss").first()[0] or 0.0) + penalty
 
+    @cached_property
+    def _standardized(self) -> DataFrame:
+        pairs = zip(MODEL_INPUTS, self.spreads)
+        values = F.array([F.col(name) / spread if spread else F.lit(0.0) for name, spread in pairs])
+        return self.examples.select(array_to_vector(values).alias("features"), "label", WEIGHT)
+
     def _sample_stddev(self, varies: bool | None, total: float, squares: float) -> float:
-        if not varies or not math.isfinite(squares):
+        if not varies:
+            return 0.0
+        if not math.isfinite(squares):
+            logger.warning("An input has values too large to standardize, and is left out")
             return 0.0
         return math.sqrt(max(squares - total / self.row_count * total, 0) / (self.row_count - 1))
 
@@ -120,9 +132,9 @@ class HoldoutFit:
 
     def validate(self) -> DataFrame:
         """One row that says how the model does on the part it hasn't seen."""
-        return self.judge(self.model.score_inputs(self.validation))
+        return self.assess(self.model.score_inputs(self.validation))
 
-    def judge(self, scored_validation: DataFrame) -> DataFrame:
+    def assess(self, scored_validation: DataFrame) -> DataFrame:
         """One row with the sizes of the log and of the held-out part, and the scores' quality."""
         quality = model_quality(scored_validation, weight=WEIGHT)
         return quality.select(*self._sizes(F.col("row_count")), "auc", "accuracy", "log_loss")

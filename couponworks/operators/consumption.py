@@ -14,6 +14,7 @@ from couponworks.functions.consumption import (
     merchant_key,
 )
 from couponworks.functions.dates import to_day
+from couponworks.functions.reuse import computed_once
 
 
 def filter_redeemed(log: DataFrame, excluded: tuple[str, ...] = (FIXED_PRICE,)) -> DataFrame:
@@ -36,10 +37,16 @@ def drop_other_class(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("consumption_class") != OTHER_CLASS)
 
 
+def dated_consumption(log: DataFrame) -> DataFrame:
+    """The rows with a coupon or a purchase on a real date, as text ``log_date`` and ``log_day``."""
+    rows = log.where(is_consumption()).withColumn("log_date", activity_date())
+    dated = rows.withColumn("log_day", computed_once(to_day("log_date")))
+    return dated.where(F.col("log_day").isNotNull())
+
+
 def daily_consumption(log: DataFrame) -> DataFrame:
     """The three class counts per ``log_day``; rows without a real date are left out."""
-    dated = log.where(is_consumption()).withColumn("log_day", to_day(activity_date()))
-    return dated.where(F.col("log_day").isNotNull()).groupBy("log_day").agg(*count_classes())
+    return dated_consumption(log).groupBy("log_day").agg(*count_classes())
 
 
 def consumption_by_merchant_and_coupon(log: DataFrame) -> DataFrame:

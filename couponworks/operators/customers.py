@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from couponworks.functions.consumption import count_classes, is_consumption, sum_classes
 from couponworks.functions.dates import to_day, within_days
+from couponworks.functions.reuse import computed_once
 from couponworks.functions.text import is_present, null_if_missing
 from couponworks.operators.tables import stack
 
@@ -38,7 +39,7 @@ def coupon_customer_return(log: DataFrame) -> DataFrame:
     """
     purchase_days = (
         _with_customer(log)
-        .withColumn("day", to_day("date_used"))
+        .withColumn("day", computed_once(to_day("date_used")))
         .where(F.col("day").isNotNull())
         .groupBy(*_CUSTOMER, "day")
         .agg(F.bool_or(is_present("coupon_id")).alias("with_coupon"))
@@ -83,10 +84,11 @@ def redemption_by_prior_purchases(log: DataFrame) -> DataFrame:
             F.count_if(is_receipt & F.col("redeemed")).alias("redemptions"),
         )
     )
-    earlier = Window.partitionBy(*_CUSTOMER).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    timeline = Window.partitionBy(*_CUSTOMER).orderBy("day")
+    before_the_day = F.sum("purchases").over(timeline) - F.col("purchases")
     receipts, redemptions = F.sum("receipts"), F.sum("redemptions")
     return (
-        per_day.withColumn("prior_purchases", F.coalesce(F.sum("purchases").over(earlier), F.lit(0)))
+        per_day.withColumn("prior_purchases", before_the_day)
         .where(F.col("receipts") > 0)
         .groupBy("prior_purchases")
         .agg(

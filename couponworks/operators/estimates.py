@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from couponworks.functions.consumption import has_coupon
@@ -48,26 +48,28 @@ def approx_frequent_coupons(
     """
     if not 0 < error < share:
         raise ValueError("error must be above 0 and below share")
-    # Half of the allowed error goes to the sketch, and the cut-off lies in the middle of it.
-    tracked = F.lit(math.ceil(_FREQUENT_ITEMS_ERROR / (error / 2)))
-    most_reported = F.lit(min(math.ceil(1 / (share - error)), math.ceil(2 / error)))
-    sketch = F.call_function("approx_top_k_accumulate", as_text("coupon_id"), tracked)
-    merged = (
+    # A quarter of the allowed error goes to the sketches, and a quarter to their cut-off tails.
+    kept = math.ceil(4 / error)
+    tracked = math.ceil(_FREQUENT_ITEMS_ERROR * kept)
+    leaders = F.call_function("approx_top_k", as_text("coupon_id"), F.lit(kept), F.lit(tracked))
+    # The exact total travels along as the count of the null coupon, which is then the highest.
+    total = F.struct(F.lit(None).cast("string").alias("item"), F.count("*").alias("count"))
+    highest = (
         filter_redeemed(log)
         .select("coupon_id", task_group())
         .groupBy("task_group")
-        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
-        .agg(
-            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-            F.sum("rows").alias("total_redemptions"),
-        )
-    )
-    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
-    estimates = merged.select(
-        F.inline(leaders).alias("coupon_id", "usage_estimate"), "total_redemptions"
+        .agg(F.concat(leaders, F.array(total)).alias("counts"))
+        .select(F.inline("counts").alias("coupon_id", "count"))
+        .groupBy("coupon_id")
+        .agg(F.sum("count").alias("usage_estimate"))
+        .orderBy(F.desc("usage_estimate"))
+        .limit(math.ceil(1 / (share - error)) + 1)
     )
+    # No more coupons than that limit can reach the cut-off, so the window holds them all.
+    estimate = F.col("usage_estimate")
+    with_total = highest.withColumn("total_redemptions", F.max(estimate).over(Window.partitionBy()))
     cut_off = (share - error / 2) * F.col("total_redemptions")
-    return estimates.where(F.col("usage_estimate") >= cut_off)
+    return with_total.where(F.col("coupon_id").isNotNull() & (estimate >= cut_off))
 
 
 def approx_lag_quantiles(log: DataFrame, rank_error: float = 0.002) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from couponworks.functions.consumption import (
     CLASS_COUNTS,
-    activity_date,
     count_classes,
     has_coupon,
     is_consumption,
@@ -13,10 +12,14 @@ from couponworks.functions.consumption import (
     merchant_key,
     sum_classes,
 )
-from couponworks.functions.dates import to_day, year_month
+from couponworks.functions.dates import year_month
 from couponworks.functions.ratios import SHARE_PLACES, rounded_share, wilson_lower_bound
 from couponworks.functions.text import as_text, is_present, null_if_missing
-from couponworks.operators.consumption import classify_consumption, drop_other_class
+from couponworks.operators.consumption import (
+    classify_consumption,
+    dated_consumption,
+    drop_other_class,
+)
 from couponworks.operators.ranking import TOP_K, top_with_place
 from couponworks.operators.tables import stack_named
 
@@ -94,10 +97,9 @@ def merchant_monthly_consumption(log: DataFrame) -> DataFrame:
 
     The windows hold one row per month of a merchant.
     """
-    date = activity_date()
     monthly = (
-        log.where(is_present("merchant_id") & is_consumption() & to_day(date).isNotNull())
-        .groupBy("merchant_id", year_month(date).alias("log_month"))
+        dated_consumption(log.where(is_present("merchant_id")))
+        .groupBy("merchant_id", year_month("log_date").alias("log_month"))
         .agg(*count_classes())
     )
     month = F.col("log_month")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from couponworks.functions.consumption import FIXED_PRICE
 from couponworks.functions.dates import to_day, year_month
+from couponworks.functions.reuse import computed_once
 from couponworks.functions.text import NULL_TOKEN, as_text, is_present, matches, null_if_missing
 from couponworks.operators.features import MODEL_INPUTS, add_model_inputs
 from couponworks.operators.redemptions import DISTANCE_STEPS
@@ -58,7 +59,7 @@ def check_offline_rows(log: DataFrame) -> DataFrame:
         .when(used < received, "used_early")
     )
     days = {"received_on": to_day("date_received"), "used_on": to_day("date_used")}
-    return log.withColumns(days).withColumn("reason", reason)
+    return log.withColumns(days).withColumn("reason", computed_once(reason))
 
 
 def typed_offline_rows(checked: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def feature_drift(train: DataFrame, test: DataFrame, calendar: bool = False) ->
     model is being applied to coupons unlike those it learned from.
     """
     logs = {"train": train, "test": test}
-    spreads = stack_named({side: _input_spread(log, calendar) for side, log in logs.items()}, "side")
+    per_side = {side: _input_spread(log, calendar) for side, log in logs.items()}
+    spreads = stack_named(per_side, "side")
     sides = spreads.groupBy("input_no").pivot("side", list(logs))
     paired = sides.agg(F.max("mean").alias("mean"), F.max("stddev").alias("stddev"))
     shift = F.try_divide(F.col("test_mean") - F.col("train_mean"), F.col("train_stddev"))

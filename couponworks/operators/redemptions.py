@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from couponworks.functions.consumption import has_coupon, has_purchase
 from couponworks.functions.dates import REDEMPTION_DAYS, to_day, within_days, year_month
 from couponworks.functions.offers import offer_kind
+from couponworks.functions.reuse import computed_once
 from couponworks.functions.text import as_text, integer_gap_within, is_present
 from couponworks.operators.tables import stack_named
 
@@ -22,8 +23,9 @@ def receipts(log: DataFrame, days: int = REDEMPTION_DAYS) -> DataFrame:
     """
     return (
         log.where(is_present("coupon_id"))
-        .withColumns({"received_on": to_day("date_received"), "used_on": to_day("date_used")})
+        .withColumn("received_on", computed_once(to_day("date_received")))
         .where(F.col("received_on").isNotNull())
+        .withColumn("used_on", to_day("date_used"))
         .withColumn("redeemed", within_days(F.col("received_on"), F.col("used_on"), days))
     )
 
@@ -32,7 +34,7 @@ def coupon_uses(log: DataFrame, excluded: tuple[str, ...] = ()) -> DataFrame:
     """The rows whose coupon was used on or after its day of receipt, with ``lag_days``."""
     lag = F.datediff(to_day("date_used"), to_day("date_received"))
     used = log.where(has_coupon(excluded) & has_purchase())
-    return used.withColumn("lag_days", lag).where(F.col("lag_days") >= 0)
+    return used.withColumn("lag_days", computed_once(lag)).where(F.col("lag_days") >= 0)
 
 
 def label_rule_audit(log: DataFrame, days: int = REDEMPTION_DAYS) -> DataFrame:

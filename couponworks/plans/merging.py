@@ -84,7 +84,8 @@ def merge_coupon_usage(table: StoredTable, feed: DataFrame) -> bool:
         "coupon_id", F.col("added_count").alias("usage_count"), "added_count"
     )
     sums = [F.sum(name).alias(name) for name in ("usage_count", "added_count")]
-    table.replace(version + 1, table.read(version).unionByName(added).groupBy("coupon_id").agg(*sums))
+    merged = table.read(version).unionByName(added).groupBy("coupon_id").agg(*sums)
+    table.replace(version + 1, merged)
     return True
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from couponworks.functions.text import to_integer
 from couponworks.operators.tables import stack_named
 from couponworks.sources import schemas
-from couponworks.sources.logs import read_csv
+from couponworks.sources.sinks import read_saved_csv
 
 COUPON_USAGE = "coupon_usage"
 MERCHANT_CONSUMPTION = "merchant_consumption"
@@ -38,15 +38,13 @@ def read_coupon_ranking(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_output(spark: SparkSession, folder: str, name: str, multi_line: bool = True) -> DataFrame:
-    """The result of that name in an output folder, with typed columns.
-
-    Switch ``multi_line`` off if no id holds a line break; many tasks can then share one file.
-    """
+    """The result of that name in an output folder, with typed columns."""
     path = f"{folder}/{name}"
     if name == COUPON_USAGE:
         return read_coupon_ranking(spark, path)
     layout = {**_REPORT_LAYOUTS, **_EXPORT_LAYOUTS}[name]
-    return read_csv(spark, path, layout, header=name in _EXPORT_LAYOUTS, multi_line=multi_line)
+    header = name in _EXPORT_LAYOUTS
+    return read_saved_csv(spark, path, layout, header=header, multi_line=multi_line)
 
 
 def count_outputs(

@@ -51,7 +51,8 @@ def run_online_reports(online_log: DataFrame, folder: str) -> DataFrame:
     reports.require_new_folder(spark, ranking_path)
     counts = materialize(consumption_by_merchant_and_coupon(online_log))
     reports.save_coupon_ranking(_sum_per_coupon(counts), ranking_path)
-    reports.save_merchant_table(sum_per_merchant(counts), f"{folder}/{outputs.MERCHANT_CONSUMPTION}")
+    merchants_path = f"{folder}/{outputs.MERCHANT_CONSUMPTION}"
+    reports.save_merchant_table(sum_per_merchant(counts), merchants_path)
 
     columns = {outputs.COUPON_USAGE: "usage_count", outputs.MERCHANT_CONSUMPTION: "positive_count"}
     totals = {

@@ -43,7 +43,8 @@ def job_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_top_merchants_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten online merchants, ranked from the merchant table that is saved on the way."""
-    paths = (new_folder(spark, name) for name in (outputs.MERCHANT_CONSUMPTION, outputs.TOP_MERCHANTS))
+    names = (outputs.MERCHANT_CONSUMPTION, outputs.TOP_MERCHANTS)
+    paths = (new_folder(spark, name) for name in names)
     return reports.top_merchants_from_log_job(inputs.online_log(spark, data_dir), *paths).table
 
 

@@ -1,4 +1,4 @@
-"""Applying the baseline weights to new coupons, and judging them on the labelled log."""
+"""Applying the baseline weights to new coupons, and testing them on the labelled log."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -41,7 +41,8 @@ def fit_model_to_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     model = rows.fit(training.CONVERGED_FIT)
     objective = rows.objective(model, training.CONVERGED_FIT)
     result = {"row_count": rows.row_count, "objective": objective, **model.coefficients()}
-    return small_table(spark, [result], f"row_count bigint, objective double, {COEFFICIENT_COLUMNS}")
+    columns = f"row_count bigint, objective double, {COEFFICIENT_COLUMNS}"
+    return small_table(spark, [result], columns)
 
 
 def tune_redemption_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def backtest_redemption_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_redemption_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logistic model and a non-linear one, judged on the same held-out rows."""
+    """The logistic model and a non-linear one, tested on the same held-out rows."""
     return selection.compare_models(_keyed_log(spark, data_dir))
 
 

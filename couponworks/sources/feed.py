@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from couponworks.functions.reuse import computed_once
 from couponworks.functions.text import null_if_empty
 from couponworks.sources.schemas import CSV_HEADERS, ONLINE_LOG
+from couponworks.sources.sinks import write_under_header
 
 # Lines that are equal in these columns are copies of each other.
 LINE_KEY = ("file_id", "line_no")
@@ -14,9 +16,6 @@ _HEADER_FIELDS = [CSV_HEADERS[name] for name in ONLINE_LOG.names]
 # A field and its comma: text in double quotes, where a quote is written twice, or plain text.
 _FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
-# Spark's increasing ids count the rows of each task in their lower 33 bits.
-_IDS_PER_TASK = 2**33
-
 
 def body_lines(feed: DataFrame) -> DataFrame:
     """The lines that are neither the first of their file nor null, empty or all spaces."""
@@ -29,8 +28,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The reasons are ``too_few_fields``, ``too_many_fields`` and ``repeated_header``. Fields stay
     untrimmed, and empty ones are null. Works on batch and streaming tables.
     """
-    # Filters can't be pushed through a generator, so each line is split only once.
-    split = lines.withColumn("fields", F.explode(F.array(_split_fields(F.col("raw_line")))))
+    split = lines.withColumn("fields", computed_once(_split_fields(F.col("raw_line"))))
     values = {
         name: null_if_empty(_unquote(F.get("fields", position)))
         for position, name in enumerate(ONLINE_LOG.names)
@@ -52,10 +50,8 @@ def unpack_feed(feed: DataFrame, path: str) -> None:
     line = F.col("raw_line")
     # The CSV reader skips a line of only tabs and the like; an empty last field keeps it a row.
     line = F.when(line.rlike(r"^[\x00-\x20]*\z"), F.concat(line, F.lit(","))).otherwise(line)
-    starts_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
-    header = F.when(starts_file, ",".join(_HEADER_FIELDS))
-    lines = body_lines(feed).distinct().select(F.concat_ws("\n", header, line))
-    lines.write.option("maxRecordsPerFile", 0).text(path)
+    lines = body_lines(feed).distinct().select(line.alias("line"))
+    write_under_header(lines, ",".join(_HEADER_FIELDS), path, mode="errorifexists")
 
 
 def _split_fields(line: Column) -> Column:

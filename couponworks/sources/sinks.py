@@ -1,9 +1,10 @@
 """Writers for text and CSV results. Sorted tables stay sorted across their numbered files."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from couponworks.sources.logs import read_csv
+from couponworks.sources.logs import CSV_READ_OPTIONS
 from couponworks.sources.schemas import CSV_HEADERS
 
 # Spark trims values when it writes CSV unless told otherwise, which would merge ``7`` and ``7 ``.
@@ -13,6 +14,9 @@ _CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Spark's increasing ids count the rows of each task in their lower 33 bits.
+_IDS_PER_TASK = 2**33
+
 
 def write_text(
     table: DataFrame, path: str, *, separator: str = ",", mode: str = "errorifexists"
@@ -22,38 +26,67 @@ def write_text(
     table.select(F.concat_ws(separator, *fields)).write.mode(mode).text(path)
 
 
-def write_csv(table: DataFrame, path: str, *, header: bool = False, mode: str = "overwrite") -> None:
+def write_csv(
+    table: DataFrame, path: str, *, header: bool = False, mode: str = "overwrite"
+) -> None:
     """Write a folder of CSV files in parallel. By default it replaces an earlier one."""
-    _csv_writer(table).csv(path, mode, header=header)
+    writer = table.toDF(*_headers(table)).write.options(**_CSV_WRITE_OPTIONS)
+    writer.csv(path, mode, header=header, lineSep="\n")
 
 
 def write_single_csv(table: DataFrame, path: str, *, mode: str = "overwrite") -> None:
     """Write a folder with exactly one CSV file, which has a header.
 
-    One file needs one writer. The rows are still computed by all tasks: the shuffle hands the
-    writer finished rows, which it streams out. Use ``write_csv`` where a folder of files will do.
+    One file needs one writer. The rows are still computed and formatted by all tasks, and the
+    writer only streams finished lines out. Use ``write_csv`` where a folder of files will do.
     """
-    _csv_writer(table.repartition(1)).option("maxRecordsPerFile", 0).csv(path, mode, header=True)
+    lines = table.select(F.to_csv(F.struct(*table.columns), _CSV_WRITE_OPTIONS).alias("line"))
+    # A null line isn't written, but it brings the header about even if the table is empty.
+    placeholder = table.sparkSession.sql("SELECT CAST(NULL AS STRING) AS line")
+    in_one_task = lines.union(placeholder).repartition(1)
+    write_under_header(in_one_task, ",".join(_headers(table)), path, mode=mode)
+
+
+def write_under_header(lines: DataFrame, header: str, path: str, *, mode: str) -> None:
+    """Write the column ``line`` as text, one file per task, each starting with the header."""
+    starts_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    headed = lines.select(F.concat_ws("\n", F.when(starts_file, header), "line").alias("line"))
+    headed.where(F.col("line") != "").write.option("maxRecordsPerFile", 0).mode(mode).text(path)
 
 
 def save_csv(table: DataFrame, path: str) -> DataFrame:
     """Write CSV files without a header, and return the same rows as read from those files."""
     write_csv(table, path)
-    return read_csv(table.sparkSession, path, table.schema, header=False, multi_line=True)
+    return read_saved_csv(table.sparkSession, path, table.schema)
 
 
 def save_single_csv(table: DataFrame, path: str) -> DataFrame:
     """Write one CSV file with a header, and return the same rows as read from that file."""
     write_single_csv(table, path)
-    return read_csv(table.sparkSession, path, table.schema, multi_line=has_line_breaks(table))
+    spark, multi_line = table.sparkSession, _has_line_breaks(table)
+    return read_saved_csv(spark, path, table.schema, header=True, multi_line=multi_line)
+
+
+def read_saved_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    *,
+    header: bool = False,
+    multi_line: bool = True,
+) -> DataFrame:
+    """Read files of these writers with every value as it was, except that '' has become null.
+
+    Switch ``multi_line`` off if no value holds a line break; many tasks can then share one file.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    return reader.csv(path, schema, header=header, multiLine=multi_line, lineSep="\n")
 
 
-def has_line_breaks(table: DataFrame) -> bool:
-    """Whether a text holds a line break. If none does, many tasks can share one CSV file of it."""
+def _has_line_breaks(table: DataFrame) -> bool:
     texts = F.concat_ws("", *(name for name, data_type in table.dtypes if data_type == "string"))
-    return not table.where(texts.contains("\n") | texts.contains("\r")).isEmpty()
+    return not table.where(texts.contains("\n")).isEmpty()
 
 
-def _csv_writer(table: DataFrame) -> DataFrameWriter:
-    headed = table.toDF(*(CSV_HEADERS.get(name, name) for name in table.columns))
-    return headed.write.options(**_CSV_WRITE_OPTIONS)
+def _headers(table: DataFrame) -> list[str]:
+    return [CSV_HEADERS.get(name, name) for name in table.columns]

@@ -3,7 +3,7 @@
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,8 +19,9 @@ class StoredTable:
     stops earlier leaves the previous version in force, and the next attempt writes the folder
     again. A table has one writer at a time.
 
-    A version holds either the whole table or only the rows that changed. After ``max_changes``
-    versions of changes the next one is written whole, which bounds the work of a reader.
+    A version holds the whole table, or only added rows, or only changed rows; a table takes
+    additions or changes but not both. After ``max_changes`` versions of changes the next one is
+    written whole, which bounds the work of a reader.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_changes: int = 15):
@@ -43,13 +44,19 @@ class StoredTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the latest."""
         commit = self._commit(version)
-        parts = self._parts(commit)
-        return parts[0] if len(parts) == 1 else _newest_rows(parts, commit["keys"])
+        if commit["keys"]:
+            return _newest_rows(self._parts(commit), commit["keys"])
+        return self._reader(commit).parquet(*self._folders(commit))
 
     def replace(self, version: int, rows: DataFrame, notes: dict[str, Any] | None = None) -> None:
         """Commit ``rows`` as the whole table, with ``notes`` in the same step."""
         self._write(version, rows, base=version, keys=[], notes=notes or {})
 
+    def append(self, version: int, rows: DataFrame) -> None:
+        """Commit ``rows`` in addition to the stored rows."""
+        base = self._commit(version - 1)["base"] if version > 0 else 0
+        self._write(version, rows, base=base, keys=[], notes={})
+
     def upsert(self, version: int, rows: DataFrame, keys: list[str]) -> None:
         """Commit ``rows`` in place of the stored rows with the same keys; null matches null."""
         if version == 0:
@@ -80,9 +87,13 @@ class StoredTable:
         return commit
 
     def _parts(self, commit: dict[str, Any]) -> list[DataFrame]:
-        reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
-        versions = range(commit["base"], commit["version"] + 1)
-        return [reader.parquet(self._folder(version)) for version in versions]
+        return [self._reader(commit).parquet(folder) for folder in self._folders(commit)]
+
+    def _reader(self, commit: dict[str, Any]) -> DataFrameReader:
+        return self.spark.read.schema(StructType.fromJson(commit["schema"]))
+
+    def _folders(self, commit: dict[str, Any]) -> list[str]:
+        return [self._folder(version) for version in range(commit["base"], commit["version"] + 1)]
 
     def _numbers(self) -> list[int]:
         names = files.child_names(self.spark, self.path)

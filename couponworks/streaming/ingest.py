@@ -1,45 +1,85 @@
-"""Loading the online feed as it arrives."""
+"""Loading the online feed as it arrives.
 
-from pyspark.sql import DataFrame, SparkSession
+A line may be delivered again at any time, so no watermark can end the memory of it, and
+``dropDuplicates`` would keep a state entry for every line ever seen. Lines are numbered, though,
+so this job remembers them as single bits, 64 to a row, in a Parquet table.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from couponworks.sources.feed import LINE_KEY, body_lines, parse_lines
 from couponworks.sources.schemas import ONLINE_FEED, ONLINE_LOG
-from couponworks.streaming.runner import append_rows
+from couponworks.sources.stored_table import StoredTable
+from couponworks.streaming.runner import start
 
-_STORED_LINES = (
-    StructType(ONLINE_FEED.fields + ONLINE_LOG.fields).add("reason", "string").add("status", "string")
-)
+_ACCEPTED, _QUARANTINE, _SEEN = "accepted", "quarantine", "seen"
 
+# Up to this many file ids, of 8 bytes each, are broadcast. More are joined through a shuffle.
+BROADCAST_FILES = 4_000_000
 
-def ingest_feed(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Store each delivered line once: parsed if it is a log row, else with its text and reason.
 
-    The table and the quarantine are two partitions of one sink, so a batch reaches both or
-    neither. A line may come again at any time, so the state keeps the two numbers of every line.
-    """
-    lines = parse_lines(body_lines(feed).dropDuplicates(list(LINE_KEY)))
-    broken = F.col("reason").isNotNull()
-    stored = lines.withColumns(
-        {
-            "raw_line": F.when(broken, F.col("raw_line")),
-            "status": F.when(broken, "quarantined").otherwise("accepted"),
-        }
-    )
-    return append_rows(stored, folder, "status", every=every)
+def ingest_feed(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Store each delivered line once: parsed if it is a log row, else with its text and reason."""
+    return start(feed, feed.writeStream.foreachBatch(partial(_load_batch, folder)), folder, every)
 
 
 def accepted_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The log rows that were ingested, with their file and line number."""
-    return _read(spark, folder, "accepted").select(*LINE_KEY, *ONLINE_LOG.names)
+    return StoredTable(spark, f"{folder}/{_ACCEPTED}").read()
 
 
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that were set aside, with their file, line number, text and reason."""
-    return _read(spark, folder, "quarantined").select(*ONLINE_FEED.names, "reason")
+    return StoredTable(spark, f"{folder}/{_QUARANTINE}").read()
+
+
+def _load_batch(folder: str, delivered: DataFrame, batch: int) -> None:
+    """Append a batch's new lines to the three tables, skipping those that have them already.
+
+    What is new depends only on earlier batches, so a batch that is run again finds the same.
+    """
+    spark = delivered.sparkSession
+    lines = body_lines(delivered).distinct()
+    if batch > 0:
+        seen = _of_same_files(StoredTable(spark, f"{folder}/{_SEEN}").read(batch - 1), delivered)
+        same_block = (lines["file_id"] == seen["file_id"]) & (_block() == seen["block"])
+        lines = lines.join(seen, same_block & (seen["bits"].bitwiseAND(_bit()) != 0), "left_anti")
+
+    broken = F.col("reason").isNotNull()
+    parsed = parse_lines(lines).withColumn("raw_line", F.when(broken, F.col("raw_line"))).persist()
+    additions = {
+        _ACCEPTED: parsed.where(~broken).select(*LINE_KEY, *ONLINE_LOG.names),
+        _QUARANTINE: parsed.where(broken).select(*ONLINE_FEED.names, "reason"),
+        _SEEN: _as_bits(parsed),
+    }
+    try:
+        for name, rows in additions.items():
+            table = StoredTable(spark, f"{folder}/{name}")
+            if not table.has_version(batch):
+                table.append(batch, rows)
+    finally:
+        parsed.unpersist()
+
+
+def _of_same_files(seen: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The rows of ``seen`` that concern a batch, so that the others needn't be shuffled."""
+    file_ids = delivered.select(F.col("file_id").alias("delivered_id")).distinct()
+    if file_ids.count() <= BROADCAST_FILES:
+        file_ids = F.broadcast(file_ids)
+    return seen.join(file_ids, F.col("file_id") == F.col("delivered_id"), "left_semi")
+
+
+def _as_bits(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_id", _block().alias("block")).agg(F.bit_or(_bit()).alias("bits"))
+
+
+def _block() -> Column:
+    return F.shiftright("line_no", 6)
 
 
-def _read(spark: SparkSession, folder: str, status: str) -> DataFrame:
-    return spark.read.schema(_STORED_LINES).parquet(folder).where(F.col("status") == status)
+def _bit() -> Column:
+    return F.expr("shiftleft(1L, CAST(line_no & 63 AS INT))")

@@ -12,6 +12,17 @@ from couponworks.sources.stored_table import StoredTable
 # A backlog is worked off in batches of this size, so that a stop loses little work.
 BATCH_BYTES = 64 * 2**30
 
+# What a stream runs with unless its session says otherwise. State grows with the coupons and
+# merchants, so it is kept off the heap, and a cached batch is cut into partitions by its size.
+STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, *, files_per_batch: int | None = None
@@ -36,12 +47,27 @@ def read_stream(
     return reader.options(**CSV_READ_OPTIONS).csv(pattern, header=True)
 
 
-def append_rows(
-    rows: DataFrame, folder: str, *partitions: str, every: str | None = None
+def start(
+    stream: DataFrame, writer: DataStreamWriter, folder: str, every: str | None
 ) -> StreamingQuery:
+    """Run a batch ``every`` interval, such as ``1 minute``, or else until the backlog is done."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger)
+    # A query copies its session's settings when it starts, so they can be put back afterwards.
+    settings = stream.sparkSession.conf
+    unset = [key for key in STREAM_DEFAULTS if settings.get(key, None) is None]
+    for key in unset:
+        settings.set(key, STREAM_DEFAULTS[key])
+    try:
+        return writer.start()
+    finally:
+        for key in unset:
+            settings.unset(key)
+
+
+def append_rows(rows: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table. Spark's log in the folder hides unfinished batches."""
-    writer = rows.writeStream.format("parquet").option("path", folder)
-    return _start(writer.partitionBy(*partitions), folder, every)
+    return start(rows, rows.writeStream.format("parquet").option("path", folder), folder, every)
 
 
 def upsert_counts(
@@ -64,7 +90,8 @@ def upsert_counts(
         if after_commit:
             after_commit(batch)
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(publish), folder, every)
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish)
+    return start(counts, writer, folder, every)
 
 
 def replace_result(result: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:
@@ -75,7 +102,8 @@ def replace_result(result: DataFrame, folder: str, *, every: str | None = None)
         if not _is_replay(table, rows, batch):
             table.replace(batch, rows)
 
-    return _start(result.writeStream.outputMode("complete").foreachBatch(publish), folder, every)
+    writer = result.writeStream.outputMode("complete").foreachBatch(publish)
+    return start(result, writer, folder, every)
 
 
 def _is_replay(table: StoredTable, rows: DataFrame, batch: int) -> bool:
@@ -84,9 +112,3 @@ def _is_replay(table: StoredTable, rows: DataFrame, batch: int) -> bool:
     if replayed:
         rows.write.format("noop").mode("append").save()
     return replayed
-
-
-def _start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Run a batch ``every`` interval, such as ``1 minute``, or else until the backlog is done."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger).start()

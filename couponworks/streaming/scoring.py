@@ -43,7 +43,7 @@ def keep_model(
     """Publish, after each batch of labelled rows, the model that a fit on all rows so far gives.
 
     The state is the counted examples, so a refit costs the same however long the stream has run,
-    and nothing is forgotten. Before it, the last model is judged on the rows that it hasn't seen.
+    and nothing is forgotten. Before it, the last model is tested on the rows that it hasn't seen.
     """
     spark = log.sparkSession
     table = StoredTable(spark, folder)
@@ -53,7 +53,8 @@ def keep_model(
         facts = {"row_count": examples.row_count, "positive_count": examples.positive_count}
         if version > 0:
             unseen = _added_examples(table.read(version - 1), examples.examples)
-            scored = RedemptionModel.load(spark, model_path(folder, version - 1)).score_inputs(unseen)
+            previous = RedemptionModel.load(spark, model_path(folder, version - 1))
+            scored = previous.score_inputs(unseen)
             facts["previous_auc"] = model_quality(scored, weight=WEIGHT).select("auc").first()[0]
         model = examples.fit(settings)
         model.save(spark, model_path(folder, version))
