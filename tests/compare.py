@@ -46,6 +46,16 @@ def assert_matches_sql(table: DataFrame, statement: str, data_dir: str) -> None:
     assert_same_rows(rows_of(table), result.fetchall())
 
 
+def written_lines(folder: Path) -> list[str]:
+    """The lines of an output folder's files, in the order of the files."""
+    return [line for part in parts(folder) for line in part.read_text("utf-8").splitlines()]
+
+
+def parts(folder: Path) -> list[Path]:
+    """The data files of an output folder. Their names differ from one write to the next."""
+    return sorted(Path(folder).glob("part-*"))
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that noise in a double can't reorder rows that differ elsewhere."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
