@@ -11,15 +11,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from couponworks.model.logistic import BASELINE_MODEL, RedemptionModel
-from couponworks.model.predictions import prediction_summary, prediction_table
 from couponworks.operators.quality import dataset_profile
 from couponworks.plans import loading, merging, outputs, prediction, runs
+from couponworks.plans.full_run import FullRun, JobFailed
 from couponworks.queries import inputs
 from couponworks.queries.catalog import all_queries
 from couponworks.sources import logs, schemas
+from couponworks.sources.inference import describe_csv
 from couponworks.sources.stored_table import StoredTable
 from couponworks.sources.views import run_sql
-from couponworks.streaming import ingest, reports, scoring
+from couponworks.streaming import ingest, learning, reports, scoring
 from couponworks.streaming.runner import read_stream
 
 logger = logging.getLogger("couponworks")
@@ -41,7 +42,7 @@ _STREAMS = {
     "top-merchants": (reports.keep_top_merchants, schemas.ONLINE_LOG),
     "daily-consumption": (reports.keep_daily_consumption, schemas.ONLINE_LOG),
     "period-distribution": (reports.keep_period_distribution, schemas.OFFLINE_TRAIN),
-    "update-model": (scoring.keep_model, schemas.OFFLINE_TRAIN),
+    "update-model": (learning.keep_model, schemas.OFFLINE_TRAIN),
     "score": (scoring.score_arrivals, schemas.OFFLINE_TEST),
 }
 
@@ -51,6 +52,7 @@ _PATHS = {
     "--offline-test": "the in-shop coupons whose outcome is unknown",
     "--merchant-table": "a merchant table: an id and three counts per row",
     "--feed": "delivered lines of the online log",
+    "--csv": "a CSV file with a header, or a folder of them",
     "--source": "the folder in which files arrive",
     "--data": "a folder with tables named NAME.parquet or NAME.csv",
     "--table": "the folder of the stored table",
@@ -88,7 +90,7 @@ def predict(spark: SparkSession, args: Namespace) -> DataFrame:
 def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the four reports and both exports, keeping those that are finished."""
     paths = (args.online_log, args.offline_train, args.offline_test, args.out)
-    return runs.run_all_jobs(spark, *paths, multi_line=args.multi_line, single_file=not args.parts)
+    return FullRun(spark, *paths, multi_line=args.multi_line, single_file=not args.parts).run()
 
 
 def tune(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -97,12 +99,11 @@ def tune(spark: SparkSession, args: Namespace) -> DataFrame:
     return prediction.tuning_job(train, args.model, calendar=args.calendar).results
 
 
-def score(spark: SparkSession, args: Namespace) -> DataFrame:
+def score(spark: SparkSession, args: Namespace) -> None:
     """Write the predictions of a saved model, or of the baseline weights."""
     test = logs.read_offline_log(spark, args.offline_test, multi_line=args.multi_line)
-    table = prediction_table(_model(spark, args).score(test))
-    prediction.export(table, f"{args.out}/{outputs.PREDICTIONS}", single_file=not args.parts)
-    return prediction_summary(table)
+    path = f"{args.out}/{outputs.PREDICTIONS}"
+    prediction.write_predictions(_model(spark, args), test, path, single_file=not args.parts)
 
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -140,6 +141,11 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job(rows, args.out, every=args.every, **options).awaitTermination()
 
 
+def describe(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the column names of CSV files, and the kind of values found in all their rows."""
+    return describe_csv(spark, args.csv, multi_line=args.multi_line)
+
+
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL over the tables of a data folder, which are views under their names."""
     result = run_sql(spark, args.statement, inputs.available_tables(spark, args.data))
@@ -189,6 +195,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming = add(stream, "--source --out", "--model")
     streaming.add_argument("job", choices=_STREAMS)
     streaming.add_argument("--every", help="keep running, with a batch every '1 minute', say")
+    add(describe, "--csv", "--multi-line")
     add(sql, "--data", "--out").add_argument("statement")
     names = sorted(all_queries())
     named = add(query, "--data", "--out")
@@ -211,7 +218,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = builder.config(map=SESSION_SETTINGS).getOrCreate()
     try:
         result = args.run(spark, args)
-    except (runs.JobFailed, FileExistsError, FileNotFoundError) as error:
+    except (JobFailed, FileExistsError, FileNotFoundError) as error:
         logger.error("%s", error)
         return 1
     if result is not None:

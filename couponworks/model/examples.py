@@ -5,7 +5,7 @@ in one scan, and every fit and evaluation then runs on the counts as weights. Th
 results as the rows themselves, and the solver never iterates over the log.
 """
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +42,7 @@ def labelled_inputs(log: DataFrame, calendar: bool = False) -> DataFrame:
 
 def assemble_features(inputs: DataFrame) -> DataFrame:
     """Add ``features``, the six model inputs in their order as one MLlib vector."""
-    return VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features").transform(inputs)
+    return inputs.withColumn("features", array_to_vector(F.array(*MODEL_INPUTS)))
 
 
 def count_examples(log: DataFrame, *keys: str, calendar: bool = False) -> DataFrame:
@@ -51,6 +51,12 @@ def count_examples(log: DataFrame, *keys: str, calendar: bool = False) -> DataFr
     return groups.agg(F.count("*").alias(WEIGHT))
 
 
+def add_examples(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The counted examples of two logs together."""
+    groups = first.unionByName(second).groupBy(*MODEL_INPUTS, "label")
+    return groups.agg(F.sum(WEIGHT).alias(WEIGHT))
+
+
 def _draw(log: DataFrame, seed: int) -> Column:
     """A number from 0 to 1 that depends only on the seed and on where the row is in the input.
 

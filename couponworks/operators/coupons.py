@@ -1,6 +1,6 @@
 """Reports with a row per coupon."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from couponworks.functions import offers
@@ -21,6 +21,12 @@ def coupon_usage_counts(log: DataFrame) -> DataFrame:
     return filter_redeemed(log).groupBy("coupon_id").agg(F.count("*").alias("usage_count"))
 
 
+def sum_per_coupon(counts: DataFrame) -> DataFrame:
+    """The same usage counts from class counts per coupon; a null coupon is left out."""
+    redeemed = counts.where(F.col("coupon_id").isNotNull())
+    return redeemed.groupBy("coupon_id").agg(F.sum("positive_count").alias("usage_count"))
+
+
 def coupons_by_usage(usage: DataFrame) -> DataFrame:
     """Usage counts sorted with the highest first, and ties by coupon id."""
     return usage.orderBy(*_usage_order())
@@ -34,22 +40,24 @@ def top_coupons(usage: DataFrame, k: int = TOP_K) -> DataFrame:
 def top_coupons_per_merchant(log: DataFrame, k: int = 3) -> DataFrame:
     """Each merchant's ``k`` most redeemed coupons, and their share of its redemptions.
 
-    The merchant's total is joined on afterwards. Summing it in the window would bring all
-    coupons of the largest merchant into one task. Both sides read the same shuffle.
+    Summing the merchant's total in the window would bring all coupons of the largest merchant
+    into one task. The total is counted as a row of its own instead, which then ranks first.
     """
-    usage = (
+    keys = ["merchant_id", "coupon_id"]
+    usage_and_totals = (
         filter_redeemed(log)
         .where(is_present("merchant_id"))
-        .groupBy("merchant_id", "coupon_id")
+        .groupingSets([keys, ["merchant_id"]], *keys)
         .agg(F.count("*").alias("usage_count"))
     )
-    totals = usage.groupBy("merchant_id").agg(F.sum("usage_count").alias("total"))
-    share = F.col("usage_count") / F.col("total")
-    return (
-        top_per_group(usage, "merchant_id", _usage_order(), k)
-        .join(totals, "merchant_id")
-        .select("merchant_id", "coupon_id", "place", "usage_count", share.alias("usage_share"))
-    )
+    top = top_per_group(usage_and_totals, "merchant_id", _usage_order(), k + 1)
+    total = F.max("usage_count").over(Window.partitionBy("merchant_id"))
+    return top.select(
+        *keys,
+        (F.col("place") - 1).alias("place"),
+        "usage_count",
+        (F.col("usage_count") / total).alias("usage_share"),
+    ).where(F.col("coupon_id").isNotNull())
 
 
 def filter_dated_redemptions(log: DataFrame, excluded: tuple[str, ...] = ()) -> DataFrame:

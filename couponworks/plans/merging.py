@@ -34,7 +34,7 @@ def merge_merchant_consumption(table: StoredTable, online_log: DataFrame, delive
     ``merge_action`` says what this merge did to each merchant: ``inserted``, ``updated`` or
     ``kept``. The delivery's name is committed together with the counts.
     """
-    version = _current_version(table)
+    version = table.current_version()
     deliveries = table.notes(version)["deliveries"]
     if delivery in deliveries:
         logger.info("Delivery %s was merged before", delivery)
@@ -65,7 +65,7 @@ def merge_coupon_usage(table: StoredTable, feed: DataFrame) -> bool:
     The next version's list of files is written before its counts, and only the list of the
     version in force is ever read. A stop between the two therefore applies nothing.
     """
-    version = _current_version(table)
+    version = table.current_version()
     applied = applied_files(table, version)
     unseen = feed.select("file_id").distinct().join(applied, "file_id", "left_anti")
     listed = applied.unionByName(unseen.withColumn("version", F.lit(version + 1)))
@@ -98,10 +98,3 @@ def applied_files(table: StoredTable, version: int) -> DataFrame:
 
 def _file_lists(table: StoredTable) -> StoredTable:
     return StoredTable(table.spark, f"{table.path}/applied_files")
-
-
-def _current_version(table: StoredTable) -> int:
-    version = table.latest_version()
-    if version is None:
-        raise FileNotFoundError(f"The table at {table.path} has not been started")
-    return version

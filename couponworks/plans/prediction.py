@@ -18,52 +18,76 @@ logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class Prediction:
-    """A fitted model, its held-out quality, its predictions and their summary."""
+class ValidatedModel:
+    """A fitted model, and one row with the sizes of its log and its held-out quality."""
 
     model: RedemptionModel
     validation: Row
+
+
+@dataclass(frozen=True)
+class Prediction(ValidatedModel):
+    """A validated model with its predictions for the new coupons, and their summary."""
+
     table: DataFrame
     summary: Row
 
 
-def predict_redemption(
-    train: DataFrame, test: DataFrame, settings: FitSettings = QUICK_FIT, *, calendar: bool = False
-) -> Prediction:
-    """Fit on 80% of the labelled log, validate on the rest, and score the new coupons.
+def train_model(
+    log: DataFrame, settings: FitSettings = QUICK_FIT, *, calendar: bool = False
+) -> ValidatedModel:
+    """Fit on 80% of the labelled log and validate on the rest.
 
     By the digit rules every row is an example, also a purchase without a coupon. By the calendar
     rules only real receipts are, as the others are easy negatives that flatter the validation.
     """
-    holdout = fit_with_holdout(receipts(train) if calendar else train, settings, calendar=calendar)
+    holdout = fit_with_holdout(receipts(log) if calendar else log, settings, calendar=calendar)
     validation = holdout.validate().first()
-    table = prediction_table(holdout.model.score(test))
-    summary = prediction_summary(table).first()
-
-    examples = "receipts" if calendar else "rows"
-    train_columns = train.drop(ROW_KEY).columns
-    logger.info("Training log: %d %s, columns %s", validation.total_rows, examples, train_columns)
-    logger.info("Test log: %d rows, columns %s", summary.total_count, test.columns)
+    unit, columns = "receipts" if calendar else "rows", log.drop(ROW_KEY).columns
+    logger.info("Training log: %d %s, columns %s", validation.total_rows, unit, columns)
     logger.info("Fitted in %d iterations", holdout.model.iterations)
     logger.info("Validation: AUC %s, accuracy %s", validation.auc, validation.accuracy)
+    return ValidatedModel(holdout.model, validation)
+
+
+def write_predictions(
+    model: RedemptionModel, new_coupons: DataFrame, path: str, single_file: bool = True
+) -> Row:
+    """Export each new coupon's probability and prediction, and return their summary."""
+    table = prediction_table(model.score(new_coupons))
+    _export(table, path, single_file)
+    summary = prediction_summary(table).first()
+    logger.info("New coupons: %d rows, columns %s", summary.total_count, new_coupons.columns)
     logger.info("Scored %d coupons; %d are predicted to be redeemed, a ratio of %.4f", *summary)
-    return Prediction(holdout.model, validation, table, summary)
+    return summary
+
+
+def write_submission(
+    model: RedemptionModel, new_coupons: DataFrame, path: str, single_file: bool = True
+) -> None:
+    """Export the same probabilities in the four columns of the submission file."""
+    _export(submission_table(model.score(new_coupons)), path, single_file)
 
 
 def prediction_job(
-    train: DataFrame,
-    test: DataFrame,
+    log: DataFrame,
+    new_coupons: DataFrame,
     folder: str,
     *,
     calendar: bool = False,
     single_file: bool = True,
 ) -> Prediction:
-    """Run ``predict_redemption`` and write the model and both exports into a folder."""
-    prediction = predict_redemption(train, test, calendar=calendar)
-    prediction.model.save(train.sparkSession, f"{folder}/{outputs.MODEL}")
-    export(prediction.table, f"{folder}/{outputs.PREDICTIONS}", single_file)
-    export(submission_table(prediction.table), f"{folder}/{outputs.SUBMISSION}", single_file)
-    return prediction
+    """Fit and validate a model, and write it with both exports into a folder.
+
+    Scoring is a few operations per row, so each export scores afresh rather than from a cache.
+    """
+    trained = train_model(log, calendar=calendar)
+    model = trained.model
+    model.save(log.sparkSession, f"{folder}/{outputs.MODEL}")
+    summary = write_predictions(model, new_coupons, f"{folder}/{outputs.PREDICTIONS}", single_file)
+    write_submission(model, new_coupons, f"{folder}/{outputs.SUBMISSION}", single_file)
+    table = prediction_table(model.score(new_coupons))
+    return Prediction(model, trained.validation, table, summary)
 
 
 def tuning_job(train: DataFrame, model_path: str, *, calendar: bool = False) -> Tuning:
@@ -74,7 +98,7 @@ def tuning_job(train: DataFrame, model_path: str, *, calendar: bool = False) ->
     return tuning
 
 
-def export(table: DataFrame, path: str, single_file: bool = True) -> None:
+def _export(table: DataFrame, path: str, single_file: bool) -> None:
     """Write CSV with a header in place of any earlier export."""
     if single_file:
         write_single_csv(table, path)

@@ -1,44 +1,16 @@
-"""Runs of several jobs into one output folder, as the command line offers them."""
+"""Runs of two report jobs into one output folder, as the command line offers them."""
 
-import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import cache
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from couponworks.model.logistic import RedemptionModel
-from couponworks.model.predictions import prediction_table, submission_table
 from couponworks.operators.consumption import consumption_by_merchant_and_coupon
+from couponworks.operators.coupons import sum_per_coupon
 from couponworks.operators.merchants import sum_per_merchant
 from couponworks.operators.tables import stack_named
 from couponworks.plans import outputs, reports
 from couponworks.plans.outputs import count_outputs, read_output
-from couponworks.plans.prediction import export, predict_redemption
-from couponworks.sources import files
-from couponworks.sources.logs import is_parquet, read_offline_log, read_online_log
 from couponworks.workspace import materialize
 
-logger = logging.getLogger(__name__)
-
-
-class JobFailed(RuntimeError):
-    """A job of a run failed; ``job`` names it. The outputs before it are finished."""
-
-    def __init__(self, job: str, cause: Exception):
-        super().__init__(f"Job {job} failed: {cause}")
-        self.job = job
-
-
-@dataclass(frozen=True)
-class Step:
-    """An output, the paths it is made from, and the function that writes it to a given path."""
-
-    output: str
-    inputs: Sequence[str]
-    write: Callable[[str], object]
-
 
 def run_online_reports(online_log: DataFrame, folder: str) -> DataFrame:
     """Write the coupon ranking and the merchant table from one scan of the online log.
@@ -50,7 +22,7 @@ def run_online_reports(online_log: DataFrame, folder: str) -> DataFrame:
     ranking_path = f"{folder}/{outputs.COUPON_USAGE}"
     reports.require_new_folder(spark, ranking_path)
     counts = materialize(consumption_by_merchant_and_coupon(online_log))
-    reports.save_coupon_ranking(_sum_per_coupon(counts), ranking_path)
+    reports.save_coupon_ranking(sum_per_coupon(counts), ranking_path)
     merchants_path = f"{folder}/{outputs.MERCHANT_CONSUMPTION}"
     reports.save_merchant_table(sum_per_merchant(counts), merchants_path)
 
@@ -73,99 +45,3 @@ def run_period_and_ranking_reports(
     reports.period_distribution_job(offline_log, f"{folder}/{outputs.PERIOD_DISTRIBUTION}")
     reports.top_merchants_job(merchant_table, f"{folder}/{outputs.TOP_MERCHANTS}")
     return count_outputs(offline_log.sparkSession, folder, names)
-
-
-def run_all_jobs(
-    spark: SparkSession,
-    online_log: str,
-    offline_train: str,
-    offline_test: str,
-    folder: str,
-    *,
-    multi_line: bool = False,
-    single_file: bool = True,
-) -> DataFrame:
-    """Write all six outputs from the paths of the three logs, and count the rows in their files.
-
-    After a stop or a failure, the same call keeps the finished outputs and writes the others.
-    """
-    model_path = f"{folder}/{outputs.MODEL}"
-
-    @cache
-    def online_counts() -> DataFrame:
-        log = read_online_log(spark, online_log, multi_line=multi_line)
-        return materialize(consumption_by_merchant_and_coupon(log))
-
-    @cache
-    def new_coupons() -> DataFrame:
-        return read_offline_log(spark, offline_test, multi_line=multi_line)
-
-    @cache
-    def scored() -> DataFrame:
-        return RedemptionModel.load(spark, model_path).score(new_coupons())
-
-    def coupon_usage(path: str) -> None:
-        reports.save_coupon_ranking(_sum_per_coupon(online_counts()), path, replace=True)
-
-    def merchant_consumption(path: str) -> None:
-        reports.save_merchant_table(sum_per_merchant(online_counts()), path)
-
-    def top_merchants(path: str) -> None:
-        reports.top_merchants_job(read_output(spark, folder, outputs.MERCHANT_CONSUMPTION), path)
-
-    def period_distribution(path: str) -> None:
-        log = read_offline_log(spark, offline_train, multi_line=multi_line)
-        reports.period_distribution_job(log, path)
-
-    def model(path: str) -> None:
-        train = read_offline_log(spark, offline_train, multi_line=multi_line, with_row_key=True)
-        predict_redemption(train, new_coupons()).model.save(spark, path)
-
-    def predictions(path: str) -> None:
-        export(prediction_table(scored()), path, single_file)
-
-    def submission(path: str) -> None:
-        export(submission_table(scored()), path, single_file)
-
-    steps = [
-        Step(outputs.COUPON_USAGE, [online_log], coupon_usage),
-        Step(outputs.MERCHANT_CONSUMPTION, [online_log], merchant_consumption),
-        Step(outputs.TOP_MERCHANTS, [f"{folder}/{outputs.MERCHANT_CONSUMPTION}"], top_merchants),
-        Step(outputs.PERIOD_DISTRIBUTION, [offline_train], period_distribution),
-        Step(outputs.MODEL, [offline_train], model),
-        Step(outputs.PREDICTIONS, [model_path, offline_test], predictions),
-        Step(outputs.SUBMISSION, [model_path, offline_test], submission),
-    ]
-    for step in steps:
-        try:
-            _run_unless_finished(spark, step, folder)
-        except Exception as error:
-            raise JobFailed(step.output, error) from error
-    tables = [step.output for step in steps if step.output != outputs.MODEL]
-    may_break_lines = multi_line or any(map(is_parquet, (online_log, offline_train, offline_test)))
-    return count_outputs(spark, folder, tables, may_break_lines)
-
-
-def _run_unless_finished(spark: SparkSession, step: Step, folder: str) -> None:
-    """An output is finished if a record says so, and neither it nor its inputs changed since.
-
-    The record is written last, so a half-written output never has one that fits.
-    """
-    path = f"{folder}/{step.output}"
-    record_path = f"{folder}/_finished/{step.output}.json"
-    inputs = [[source, files.fingerprint(spark, source)] for source in step.inputs]
-
-    def state() -> dict:
-        return {"inputs": inputs, "output": files.fingerprint(spark, path)}
-
-    if files.read_record(spark, record_path) == state():
-        logger.info("Keeping %s, which is finished", step.output)
-        return
-    logger.info("Writing %s", step.output)
-    step.write(path)
-    files.write_record(spark, record_path, state())
-
-
-def _sum_per_coupon(counts: DataFrame) -> DataFrame:
-    redeemed = counts.where(F.col("coupon_id").isNotNull())
-    return redeemed.groupBy("coupon_id").agg(F.sum("positive_count").alias("usage_count"))

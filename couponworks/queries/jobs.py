@@ -71,9 +71,7 @@ def merchant_table_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_offline_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound rows of the in-shop log, as stored in a typed table by month."""
-    folder = new_folder(spark, "offline_log")
-    log = inputs.offline_train(spark, data_dir)
-    return loading.load_offline_log(log, f"{folder}/table", f"{folder}/quarantine").table
+    return _load(spark, data_dir).table
 
 
 LOADED_OFFLINE_LOG_SQL = f"""
@@ -86,6 +84,23 @@ WHERE user_id IS NOT NULL AND merchant_id IS NOT NULL AND log_month IS NOT NULL
   AND coalesce(used_on >= received_on, true)"""
 
 
+def offline_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that loading the in-shop log sets aside, unchanged and with their reason."""
+    return _load(spark, data_dir).quarantine
+
+
+REJECTED_OFFLINE_ROWS_SQL = f"""
+SELECT * EXCLUDE (dates, received_on, used_on),
+       CASE WHEN NOT ({sql.present("user_id")} AND {sql.present("merchant_id")}) THEN 'no_id'
+            WHEN dates > list_count([received_on, used_on]) THEN 'bad_date'
+            WHEN dates = 0 THEN 'no_date'
+            WHEN used_on < received_on THEN 'used_early' END AS reason
+FROM (SELECT *, {sql.day("date_received")} AS received_on, {sql.day("date_used")} AS used_on,
+             {sql.present("date_received")}::INT + {sql.present("date_used")}::INT AS dates
+      FROM offline_train)
+WHERE reason IS NOT NULL"""
+
+
 def merge_merchant_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored merchant table after the online log has been merged into it."""
     table = StoredTable(spark, new_folder(spark, "merchants"))
@@ -125,3 +140,8 @@ FROM (FROM online_log UNION ALL BY NAME
       SELECT line_no, {sql.FEED_COLUMNS} FROM {sql.FEED_FIELDS} WHERE {sql.IS_FEED_ROW})
 WHERE {sql.IS_REDEMPTION}
 GROUP BY coupon_id"""
+
+
+def _load(spark: SparkSession, data_dir: str) -> loading.Load:
+    log, folder = inputs.offline_train(spark, data_dir), new_folder(spark, "offline_log")
+    return loading.load_offline_log(log, f"{folder}/table", f"{folder}/quarantine")

@@ -11,7 +11,7 @@ from couponworks.queries import inputs
 from couponworks.queries import sql_terms as sql
 from couponworks.sources import schemas
 from couponworks.sources.stored_table import StoredTable
-from couponworks.streaming import ingest, reports, scoring
+from couponworks.streaming import ingest, learning, reports, scoring
 from couponworks.streaming.runner import read_stream
 from couponworks.workspace import new_folder
 
@@ -32,6 +32,18 @@ INGESTED_LINES_SQL = f"""
 SELECT file_id, line_no, {sql.FEED_COLUMNS} FROM {sql.FEED_FIELDS} WHERE {sql.IS_FEED_ROW}"""
 
 
+def stream_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the feed that the ingest sets aside, once each, with their reason."""
+    return ingest.quarantined_lines(spark, _run(spark, data_dir, "online_feed", ingest.ingest_feed))
+
+
+QUARANTINED_LINES_SQL = f"""
+SELECT file_id, line_no, raw_line,
+       if(len(fields) = 7, 'repeated_header', 'wrong_field_count') AS reason
+FROM {sql.FEED_FIELDS}
+WHERE NOT {sql.IS_FEED_ROW}"""
+
+
 def stream_coupon_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live number of redemptions per online coupon."""
     folder = _run(spark, data_dir, "online_log", reports.keep_coupon_usage)
@@ -77,7 +89,8 @@ def stream_score_coupons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_update_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of the model that were published as the labelled rows arrived."""
-    return scoring.model_history(spark, _run(spark, data_dir, "offline_train", scoring.keep_model))
+    folder = _run(spark, data_dir, "offline_train", learning.keep_model)
+    return learning.model_history(spark, folder)
 
 
 def _run(

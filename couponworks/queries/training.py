@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from couponworks.model import examples, selection, training
 from couponworks.model.logistic import COEFFICIENT_COLUMNS
+from couponworks.model.predictions import prediction_table
 from couponworks.plans import prediction
 from couponworks.queries import inputs
 from couponworks.sources.views import small_table
@@ -69,8 +70,8 @@ def job_predict_redemption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_redemption_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new coupons as scored by a model fitted on real receipts, by the calendar rules."""
-    train, test = _keyed_log(spark, data_dir), inputs.offline_test(spark, data_dir)
-    return prediction.predict_redemption(train, test, calendar=True).table
+    model = prediction.train_model(_keyed_log(spark, data_dir), calendar=True).model
+    return prediction_table(model.score(inputs.offline_test(spark, data_dir)))
 
 
 def _keyed_log(spark: SparkSession, data_dir: str) -> DataFrame:

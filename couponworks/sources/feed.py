@@ -1,10 +1,10 @@
 """The online feed: CSV files of the online log, delivered line by line and at times twice."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from couponworks.functions.reuse import computed_once
-from couponworks.functions.text import null_if_empty
+from couponworks.sources.logs import CSV_READ_OPTIONS
 from couponworks.sources.schemas import CSV_HEADERS, ONLINE_LOG
 from couponworks.sources.sinks import write_under_header
 
@@ -12,9 +12,8 @@ from couponworks.sources.sinks import write_under_header
 LINE_KEY = ("file_id", "line_no")
 
 _HEADER_FIELDS = [CSV_HEADERS[name] for name in ONLINE_LOG.names]
-
-# A field and its comma: text in double quotes, where a quote is written twice, or plain text.
-_FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_PADDED_LINE = ", ".join(f"{name} string" for name in ("padding", *ONLINE_LOG.names, "malformed"))
+_MARK_MALFORMED = {"columnNameOfCorruptRecord": "malformed"}
 
 
 def body_lines(feed: DataFrame) -> DataFrame:
@@ -25,20 +24,19 @@ def body_lines(feed: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the seven log columns and ``reason``, which is null unless the line is no log row.
 
-    The reasons are ``too_few_fields``, ``too_many_fields`` and ``repeated_header``. Fields stay
-    untrimmed, and empty ones are null. Works on batch and streaming tables.
+    The reasons are ``wrong_field_count`` and ``repeated_header``. Fields stay untrimmed, and
+    empty ones are null.
     """
-    split = lines.withColumn("fields", computed_once(_split_fields(F.col("raw_line"))))
-    values = {
-        name: null_if_empty(_unquote(F.get("fields", position)))
-        for position, name in enumerate(ONLINE_LOG.names)
-    }
-    reason = (
-        F.when(F.array_size("fields") < len(values), "too_few_fields")
-        .when(F.array_size("fields") > len(values), "too_many_fields")
-        .when(values["user_id"] == _HEADER_FIELDS[0], "repeated_header")
+    # A leading empty field stops the parser from dropping a byte order mark, which it would do
+    # only in the first line of each task.
+    padded = F.concat(F.lit(","), "raw_line")
+    fields = F.from_csv(padded, _PADDED_LINE, CSV_READ_OPTIONS | _MARK_MALFORMED)
+    reason = F.when(F.col("fields.malformed").isNotNull(), "wrong_field_count").when(
+        F.col("fields.user_id") == _HEADER_FIELDS[0], "repeated_header"
+    )
+    return lines.withColumn("fields", computed_once(fields)).select(
+        *lines.columns, *(f"fields.{name}" for name in ONLINE_LOG.names), reason.alias("reason")
     )
-    return split.withColumns({**values, "reason": reason}).drop("fields")
 
 
 def unpack_feed(feed: DataFrame, path: str) -> None:
@@ -52,13 +50,3 @@ def unpack_feed(feed: DataFrame, path: str) -> None:
     line = F.when(line.rlike(r"^[\x00-\x20]*\z"), F.concat(line, F.lit(","))).otherwise(line)
     lines = body_lines(feed).distinct().select(line.alias("line"))
     write_under_header(lines, ",".join(_HEADER_FIELDS), path, mode="errorifexists")
-
-
-def _split_fields(line: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_PATTERN))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)

@@ -7,7 +7,7 @@ number, so the kinds are worked out here, from all rows, in one aggregation.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponworks.functions.text import INTEGER_PATTERN, matches, null_if_empty, to_number
+from couponworks.functions.text import INTEGER_PATTERN, NUMBER_PATTERN, matches
 from couponworks.sources.logs import read_csv, with_standard_names
 
 # The kinds of value from narrowest to widest. A column has the widest kind among its values.
@@ -19,15 +19,15 @@ _DECIMAL_WIDTH = 38
 
 
 def column_kinds(table: DataFrame) -> DataFrame:
-    """One row per column of a text table, with its kind and its number of non-empty values.
+    """One row per text column, with its kind and its number of values that aren't null.
 
     The columns are ``column_name``, ``column_no`` (from 1), ``inferred_kind``, ``filled_count``
-    and ``width``, the length of the longest value. A column without values is ``text``.
+    and ``width``, the bytes of the longest value. A column without values is ``text``.
     """
     kinds = F.array(*map(F.lit, KINDS))
     columns = []
     for number, name in enumerate(table.columns, start=1):
-        value = null_if_empty(table[number - 1])
+        value = table[number - 1]
         widest = F.coalesce(F.max(_kind_index(value)), F.lit(KINDS.index("text")))
         columns.append(
             F.struct(
@@ -35,7 +35,7 @@ def column_kinds(table: DataFrame) -> DataFrame:
                 F.lit(number).alias("column_no"),
                 F.get(kinds, widest).alias("inferred_kind"),
                 F.count(value).alias("filled_count"),
-                F.max(F.length(value)).alias("width"),
+                F.max(F.octet_length(value)).alias("width"),
             )
         )
     return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
@@ -60,9 +60,10 @@ def read_csv_inferred(spark: SparkSession, path: str, *, multi_line: bool = Fals
 
 
 def _kind_index(value: Column) -> Column:
+    is_decimal = matches(value, NUMBER_PATTERN) & (F.abs(value.try_cast("double")) < float("inf"))
     return (
         F.when(matches(value, INTEGER_PATTERN), KINDS.index("integer"))
-        .when(to_number(value).isNotNull() & ~value.contains(" "), KINDS.index("decimal"))
+        .when(is_decimal, KINDS.index("decimal"))
         .when(value.isNotNull(), KINDS.index("text"))
     )
 

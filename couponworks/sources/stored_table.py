@@ -33,6 +33,13 @@ class StoredTable:
         """The number of the version in force, or None if nothing was committed yet."""
         return next(filter(self.has_version, reversed(self._numbers())), None)
 
+    def current_version(self) -> int:
+        """The number of the version in force, of a table that must have one."""
+        version = self.latest_version()
+        if version is None:
+            raise FileNotFoundError(f"The table at {self.path} has not been started")
+        return version
+
     def has_version(self, version: int) -> bool:
         """Whether this version was committed."""
         return files.read_record(self.spark, self._commit_path(version)) is not None
@@ -80,7 +87,7 @@ class StoredTable:
 
     def _commit(self, version: int | None) -> dict[str, Any]:
         if version is None:
-            version = self.latest_version() or 0
+            version = self.current_version()
         commit = files.read_record(self.spark, self._commit_path(version))
         if commit is None:
             raise FileNotFoundError(f"The table at {self.path} has no version {version}")

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from couponworks.sources.feed import LINE_KEY, body_lines, parse_lines
 from couponworks.sources.schemas import ONLINE_FEED, ONLINE_LOG
 from couponworks.sources.stored_table import StoredTable
-from couponworks.streaming.runner import start
+from couponworks.streaming.runner import for_each_batch
 
 _ACCEPTED, _QUARANTINE, _SEEN = "accepted", "quarantine", "seen"
 
@@ -24,7 +24,7 @@ BROADCAST_FILES = 4_000_000
 
 def ingest_feed(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Store each delivered line once: parsed if it is a log row, else with its text and reason."""
-    return start(feed, feed.writeStream.foreachBatch(partial(_load_batch, folder)), folder, every)
+    return for_each_batch(feed, partial(_load_batch, folder), folder, every=every)
 
 
 def accepted_lines(spark: SparkSession, folder: str) -> DataFrame:

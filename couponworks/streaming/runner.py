@@ -1,6 +1,11 @@
-"""Reading a folder as a stream, and writing a stream so that each batch takes effect once."""
+"""Reading a folder as a stream, and writing a stream so that each batch takes effect once.
 
-from collections.abc import Callable
+A stream runs a batch ``every`` interval, such as ``1 minute``. Without one it works off the files
+that are there and ends.
+"""
+
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -47,51 +52,36 @@ def read_stream(
     return reader.options(**CSV_READ_OPTIONS).csv(pattern, header=True)
 
 
-def start(
-    stream: DataFrame, writer: DataStreamWriter, folder: str, every: str | None
-) -> StreamingQuery:
-    """Run a batch ``every`` interval, such as ``1 minute``, or else until the backlog is done."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger)
-    # A query copies its session's settings when it starts, so they can be put back afterwards.
-    settings = stream.sparkSession.conf
-    unset = [key for key in STREAM_DEFAULTS if settings.get(key, None) is None]
-    for key in unset:
-        settings.set(key, STREAM_DEFAULTS[key])
-    try:
-        return writer.start()
-    finally:
-        for key in unset:
-            settings.unset(key)
-
-
 def append_rows(rows: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table. Spark's log in the folder hides unfinished batches."""
-    return start(rows, rows.writeStream.format("parquet").option("path", folder), folder, every)
+    writer = rows.writeStream.format("parquet").option("path", folder)
+    return _start(rows.sparkSession, writer, folder, every)
 
 
-def upsert_counts(
-    counts: DataFrame,
+def for_each_batch(
+    rows: DataFrame,
+    handle: Callable[[DataFrame, int], None],
     folder: str,
-    keys: list[str],
     *,
     every: str | None = None,
-    after_commit: Callable[[int], None] | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Keep a streaming aggregate in a ``StoredTable``, writing only the rows that changed.
+    """Call ``handle`` with each batch and its number. After a stop the last one may come again."""
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
+    return _start(rows.sparkSession, writer, folder, every)
 
-    ``after_commit`` gets the number of each version. After a stop it may get the last one again.
-    """
+
+def upsert_counts(
+    counts: DataFrame, folder: str, keys: list[str], *, every: str | None = None
+) -> StreamingQuery:
+    """Keep a streaming aggregate in a ``StoredTable``, writing only the rows that changed."""
     table = StoredTable(counts.sparkSession, folder)
 
     def publish(changed: DataFrame, batch: int) -> None:
         if not _is_replay(table, changed, batch):
             table.upsert(batch, changed, keys)
-        if after_commit:
-            after_commit(batch)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(publish)
-    return start(counts, writer, folder, every)
+    return for_each_batch(counts, publish, folder, every=every, mode="update")
 
 
 def replace_result(result: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:
@@ -102,8 +92,23 @@ def replace_result(result: DataFrame, folder: str, *, every: str | None = None)
         if not _is_replay(table, rows, batch):
             table.replace(batch, rows)
 
-    writer = result.writeStream.outputMode("complete").foreachBatch(publish)
-    return start(result, writer, folder, every)
+    return for_each_batch(result, publish, folder, every=every, mode="complete")
+
+
+@contextmanager
+def starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a moment. A stream that starts meanwhile keeps its own copy of them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _is_replay(table: StoredTable, rows: DataFrame, batch: int) -> bool:
@@ -112,3 +117,13 @@ def _is_replay(table: StoredTable, rows: DataFrame, batch: int) -> bool:
     if replayed:
         rows.write.format("noop").mode("append").save()
     return replayed
+
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
+) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger)
+    settings = {key: spark.conf.get(key, value) for key, value in STREAM_DEFAULTS.items()}
+    with starting_with(spark, settings):
+        return writer.start()

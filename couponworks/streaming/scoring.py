@@ -1,23 +1,12 @@
-"""Scoring coupons as they are received, and refreshing the model as their outcomes arrive."""
+"""Scoring coupons as they are received."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from couponworks.model.evaluation import model_quality
-from couponworks.model.examples import WEIGHT, count_examples
-from couponworks.model.logistic import COEFFICIENT_COLUMNS, RedemptionModel
+from couponworks.model.logistic import RedemptionModel
 from couponworks.model.predictions import prediction_table
-from couponworks.model.training import CONVERGED_FIT, FitSettings, TrainingSet
-from couponworks.operators.features import MODEL_INPUTS
-from couponworks.sources import files
 from couponworks.sources.schemas import PREDICTIONS
-from couponworks.sources.stored_table import StoredTable
-from couponworks.sources.views import small_table
-from couponworks.streaming.runner import append_rows, upsert_counts
-from couponworks.workspace import materialize
-
-_EXAMPLE_KEY = [*MODEL_INPUTS, "label"]
+from couponworks.streaming.runner import append_rows
 
 
 def score_arrivals(
@@ -30,68 +19,3 @@ def score_arrivals(
 def stored_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The predictions that ``score_arrivals`` has stored."""
     return spark.read.schema(PREDICTIONS).parquet(folder)
-
-
-def keep_model(
-    log: DataFrame,
-    folder: str,
-    every: str | None = None,
-    *,
-    settings: FitSettings = CONVERGED_FIT,
-    calendar: bool = False,
-) -> StreamingQuery:
-    """Publish, after each batch of labelled rows, the model that a fit on all rows so far gives.
-
-    The state is the counted examples, so a refit costs the same however long the stream has run,
-    and nothing is forgotten. Before it, the last model is tested on the rows that it hasn't seen.
-    """
-    spark = log.sparkSession
-    table = StoredTable(spark, folder)
-
-    def refit(version: int) -> None:
-        examples = TrainingSet(materialize(table.read(version)), calendar)
-        facts = {"row_count": examples.row_count, "positive_count": examples.positive_count}
-        if version > 0:
-            unseen = _added_examples(table.read(version - 1), examples.examples)
-            previous = RedemptionModel.load(spark, model_path(folder, version - 1))
-            scored = previous.score_inputs(unseen)
-            facts["previous_auc"] = model_quality(scored, weight=WEIGHT).select("auc").first()[0]
-        model = examples.fit(settings)
-        model.save(spark, model_path(folder, version))
-        record = {"version": version, **facts, **model.coefficients()}
-        files.write_record(spark, f"{folder}/history/{version:010d}.json", record)
-
-    examples = count_examples(log, calendar=calendar)
-    return upsert_counts(examples, folder, _EXAMPLE_KEY, every=every, after_commit=refit)
-
-
-def model_path(folder: str, version: int) -> str:
-    """Where ``keep_model`` saves a version, for ``RedemptionModel.load``."""
-    return f"{folder}/models/{version:010d}.json"
-
-
-def latest_model(spark: SparkSession, folder: str) -> RedemptionModel:
-    """The newest complete model that ``keep_model`` has published."""
-    for name in reversed(files.child_names(spark, f"{folder}/models")):
-        try:
-            return RedemptionModel.load(spark, f"{folder}/models/{name}")
-        except FileNotFoundError:
-            continue
-    raise FileNotFoundError(f"No model has been published in {folder}")
-
-
-def model_history(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per published version: the rows it learned from, and its weights.
-
-    ``previous_auc`` is the AUC of the version before on the rows that came in between.
-    """
-    facts = "version int, row_count bigint, positive_count bigint, previous_auc double"
-    columns = f"{facts}, {COEFFICIENT_COLUMNS}"
-    if not files.exists(spark, f"{folder}/history"):
-        return small_table(spark, [], columns)
-    return spark.read.json(f"{folder}/history", columns, mode="DROPMALFORMED")
-
-
-def _added_examples(before: DataFrame, after: DataFrame) -> DataFrame:
-    both = after.unionByName(before.withColumn(WEIGHT, -F.col(WEIGHT)))
-    return both.groupBy(*_EXAMPLE_KEY).agg(F.sum(WEIGHT).alias(WEIGHT)).where(F.col(WEIGHT) > 0)

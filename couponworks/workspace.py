@@ -3,6 +3,7 @@
 import atexit
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,8 +38,7 @@ def materialize(table: DataFrame) -> DataFrame:
 
     Unlike a cache, it needn't be rebuilt from the logs when an executor is lost.
     """
-    spark = table.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+    context, folder = table.sparkSession.sparkContext, shared_folder(table.sparkSession)
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return table.checkpoint()

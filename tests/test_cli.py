@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 
 from couponworks import cli
-from couponworks.plans.runs import JobFailed
+from couponworks.plans.full_run import JobFailed
+from couponworks.plans.outputs import read_output
 from couponworks.queries import coupons, jobs, merchants
-from couponworks.queries.scoring import PREDICTION_SUMMARY_SQL
+from couponworks.queries.scoring import EXPORTED_PREDICTIONS_SQL
 from couponworks.sources.stored_table import StoredTable
 from tests import made_up
 from tests.compare import assert_matches_sql, parts, rows_of, sql_rows, written_lines
@@ -161,8 +162,15 @@ def test_predict_writes_two_single_files_and_a_model_that_scores_alike(run, out,
     assert written_lines(tmp_path / "later" / "predictions") == written_lines(out / "predictions")
 
 
-def test_score_uses_the_baseline_weights_without_a_model(run, awkward_dir):
-    assert_matches_sql(run("score NEW OUT"), PREDICTION_SUMMARY_SQL, awkward_dir)
+def test_score_uses_the_baseline_weights_without_a_model(spark, run, out, awkward_dir):
+    run("score NEW OUT")
+    written = read_output(spark, str(out), "predictions")
+    assert_matches_sql(written, EXPORTED_PREDICTIONS_SQL, awkward_dir)
+
+
+def test_describe(run, csv_dir):
+    found = run("describe", f"--csv={csv_dir}/merchant_history.csv").collect()
+    assert [row.inferred_kind for row in found] == ["text", "integer", "integer", "integer"]
 
 
 def test_load(run, tmp_path, awkward_dir):

@@ -56,6 +56,7 @@ def test_rows_are_reduced_before_their_first_shuffle(plan_of, query):
         (merchants.top_merchants_by_ratio, 1),
         (coupons.top_coupons, 1),
         (coupons.coupon_period_distribution, 1),
+        (coupons.top_coupons_per_merchant, 2),
         (merchants.merchant_channel_comparison, 2),
     ],
 )

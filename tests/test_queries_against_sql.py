@@ -91,9 +91,11 @@ STATEMENTS = {
     jobs.csv_sink: coupons.PERIOD_DISTRIBUTION_SQL,
     jobs.merchant_table_reload: merchants.MERCHANT_TABLE_SQL,
     jobs.load_offline_log: jobs.LOADED_OFFLINE_LOG_SQL,
+    jobs.offline_log_quarantine: jobs.REJECTED_OFFLINE_ROWS_SQL,
     jobs.merge_merchant_consumption: jobs.MERGED_MERCHANTS_SQL,
     jobs.merge_coupon_usage: jobs.MERGED_COUPON_USAGE_SQL,
     streams.stream_ingest_feed: streams.INGESTED_LINES_SQL,
+    streams.stream_feed_quarantine: streams.QUARANTINED_LINES_SQL,
     streams.stream_coupon_usage: coupons.COUPON_USAGE_SQL,
     streams.stream_merchant_consumption: merchants.MERCHANT_TABLE_SQL,
     streams.stream_top_merchants: merchants.TOP_ONLINE_MERCHANTS_SQL,

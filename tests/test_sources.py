@@ -100,7 +100,7 @@ def test_feed_lines_are_split_as_a_csv_reader_would(spark, awkward_dir):
         assert (row.reason is None) == (len(fields) == 7 and fields[0] != "User_id")
         if row.reason is None:
             assert [row[name] or "" for name in schemas.ONLINE_LOG.names] == fields
-    assert reasons == {None, "too_few_fields", "too_many_fields", "repeated_header"}
+    assert reasons == {None, "wrong_field_count", "repeated_header"}
 
 
 def test_a_long_delivery_is_unpacked_into_several_files(spark, settings, tmp_path):

@@ -9,7 +9,7 @@ from couponworks.model.logistic import BASELINE_MODEL, RedemptionModel
 from couponworks.queries import coupons, merchants, streams
 from couponworks.queries.scoring import PREDICTIONS_SQL
 from couponworks.sources.stored_table import StoredTable
-from couponworks.streaming import ingest, reports, scoring
+from couponworks.streaming import ingest, learning, reports, scoring
 from couponworks.streaming.runner import read_stream
 from tests import brute_force, made_up
 from tests.compare import assert_matches_sql, rows_of
@@ -74,6 +74,16 @@ def test_report_survives_stops_around_a_commit(spark, awkward_dir, tmp_path, job
     assert_matches_sql(published.read(), statement, awkward_dir)
 
 
+def test_state_is_off_the_heap_and_the_session_is_left_as_it_was(spark, tmp_path):
+    inbox, before = Inbox(spark, tmp_path, "online_log"), spark.conf.getAll
+    inbox.deliver([online_row("m")])
+    query = reports.keep_daily_consumption(inbox.stream(), str(tmp_path / "out"))
+    assert spark.conf.getAll == before
+    query.awaitTermination()
+    (state,) = query.lastProgress["stateOperators"]
+    assert any(metric.startswith("rocksdb") for metric in state["customMetrics"])
+
+
 def online_row(merchant, used="20240105", received="20240101"):
     return ("u", merchant, "1", "7", "0.9", received, used)
 
@@ -140,14 +150,15 @@ def test_each_model_version_is_the_fit_on_all_rows_so_far(spark, small_dir, tmp_
     inbox, folder = Inbox(spark, tmp_path, "offline_train"), str(tmp_path / "out")
     thirds = shuffled_thirds(small_dir, "offline_train")
     inbox.deliver(thirds[0])
-    scoring.keep_model(inbox.stream(), folder).awaitTermination()
+    learning.keep_model(inbox.stream(), folder).awaitTermination()
     inbox.deliver(thirds[1])
-    with stop_at_record("models/0000000001"):
-        scoring.keep_model(inbox.stream(), folder).awaitTermination()
+    for record in ("models/0000000001", "v0000000001"):
+        with stop_at_record(record, after_writing=True):
+            learning.keep_model(inbox.stream(), folder).awaitTermination()
     inbox.deliver(thirds[2])
-    scoring.keep_model(inbox.stream(), folder).awaitTermination()
+    learning.keep_model(inbox.stream(), folder).awaitTermination()
 
-    history = scoring.model_history(spark, folder).orderBy("version").collect()
+    history = learning.model_history(spark, folder).orderBy("version").collect()
     assert [row.version for row in history] == [0, 1, 2]
     seen, model = [], None
     for published, rows in zip(history, thirds):
@@ -158,8 +169,8 @@ def test_each_model_version_is_the_fit_on_all_rows_so_far(spark, small_dir, tmp_
             assert published.previous_auc == pytest.approx(unseen_auc, abs=1e-4)
         seen += rows
         x, y = brute_force.design(seen), brute_force.labels(seen)
-        model = RedemptionModel.load(spark, scoring.model_path(folder, published.version))
+        model = RedemptionModel.load(spark, learning.model_path(folder, published.version))
         assert (published.row_count, published.positive_count) == (len(y), y.sum())
         lowest = brute_force.objective(x, y, *brute_force.converged_fit(x, y))
         assert brute_force.objective(x, y, model.intercept, model.weights) < lowest * 1.0001
-    assert scoring.latest_model(spark, folder) == model
+    assert learning.latest_model(spark, folder) == model
