@@ -8,15 +8,17 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from couponworks.model.logistic import BASELINE_MODEL, RedemptionModel
 from couponworks.operators.quality import dataset_profile
 from couponworks.plans import loading, merging, outputs, prediction, runs
-from couponworks.plans.full_run import FullRun, JobFailed
+from couponworks.plans.full_run import JobFailed, run_all_jobs
 from couponworks.queries import inputs
 from couponworks.queries.catalog import all_queries
 from couponworks.sources import logs, schemas
+from couponworks.sources.feed import unpack_feed
 from couponworks.sources.inference import describe_csv
 from couponworks.sources.stored_table import StoredTable
 from couponworks.sources.views import run_sql
@@ -90,7 +92,7 @@ def predict(spark: SparkSession, args: Namespace) -> DataFrame:
 def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the four reports and both exports, keeping those that are finished."""
     paths = (args.online_log, args.offline_train, args.offline_test, args.out)
-    return FullRun(spark, *paths, multi_line=args.multi_line, single_file=not args.parts).run()
+    return run_all_jobs(spark, *paths, multi_line=args.multi_line, single_file=not args.parts)
 
 
 def tune(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -141,6 +143,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job(rows, args.out, every=args.every, **options).awaitTermination()
 
 
+def unpack(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn the delivered lines of a feed into CSV files that serve as an online log."""
+    unpack_feed(logs.read_feed(spark, args.feed), args.out)
+    return logs.read_online_log(spark, args.out)
+
+
 def describe(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the column names of CSV files, and the kind of values found in all their rows."""
     return describe_csv(spark, args.csv, multi_line=args.multi_line)
@@ -195,6 +203,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming = add(stream, "--source --out", "--model")
     streaming.add_argument("job", choices=_STREAMS)
     streaming.add_argument("--every", help="keep running, with a batch every '1 minute', say")
+    add(unpack, "--feed --out")
     add(describe, "--csv", "--multi-line")
     add(sql, "--data", "--out").add_argument("statement")
     names = sorted(all_queries())
@@ -218,7 +227,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = builder.config(map=SESSION_SETTINGS).getOrCreate()
     try:
         result = args.run(spark, args)
-    except (JobFailed, FileExistsError, FileNotFoundError) as error:
+    except (JobFailed, AnalysisException, FileExistsError, FileNotFoundError) as error:
         logger.error("%s", error)
         return 1
     if result is not None:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from couponworks.operators.features import MODEL_INPUTS, add_label, add_model_inputs
+from couponworks.operators.tables import stack
 from couponworks.sources.logs import ROW_KEY
 
 SEED = 42
@@ -51,10 +52,9 @@ def count_examples(log: DataFrame, *keys: str, calendar: bool = False) -> DataFr
     return groups.agg(F.count("*").alias(WEIGHT))
 
 
-def add_examples(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The counted examples of two logs together."""
-    groups = first.unionByName(second).groupBy(*MODEL_INPUTS, "label")
-    return groups.agg(F.sum(WEIGHT).alias(WEIGHT))
+def pool_examples(*counted: DataFrame) -> DataFrame:
+    """Counted examples added up, over several tables and over whatever else they were keyed by."""
+    return stack(counted).groupBy(*MODEL_INPUTS, "label").agg(F.sum(WEIGHT).alias(WEIGHT))
 
 
 def _draw(log: DataFrame, seed: int) -> Column:

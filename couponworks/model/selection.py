@@ -22,6 +22,7 @@ from couponworks.model.examples import (
     assemble_features,
     assign_folds,
     count_examples,
+    pool_examples,
 )
 from couponworks.model.logistic import RedemptionModel, add_scores
 from couponworks.model.predictions import from_mllib
@@ -70,7 +71,8 @@ def tune(
     grid = [FitSettings(*pair, max_iterations) for pair in product(penalties, l1_shares)]
 
     def without_fold(fold: int) -> TrainingSet:
-        return TrainingSet(examples.where(F.col("fold") != fold), calendar)
+        other_folds = pool_examples(examples.where(F.col("fold") != fold))
+        return TrainingSet(materialize(other_folds), calendar)
 
     training_sets = _side_by_side(spark, without_fold, range(folds))
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,20 +36,38 @@ class Job:
     write: Callable[[str], None]
 
 
+def run_all_jobs(
+    spark: SparkSession,
+    online_log: str,
+    offline_train: str,
+    offline_test: str,
+    folder: str,
+    *,
+    multi_line: bool = False,
+    single_file: bool = True,
+) -> DataFrame:
+    """Write all six outputs from the paths of the three logs, and count the rows in their files.
+
+    After a stop or a failure, the same call keeps the finished outputs and writes the others.
+    """
+    paths = (online_log, offline_train, offline_test, folder)
+    return _Attempt(spark, *paths, multi_line, single_file).run()
+
+
 @dataclass
-class FullRun:
-    """The paths of the three logs and of the output folder, and how to read and write CSV."""
+class _Attempt:
+    """One pass over the jobs, which share what they have read."""
 
     spark: SparkSession
     online_log: str
     offline_train: str
     offline_test: str
     folder: str
-    multi_line: bool = False
-    single_file: bool = True
+    multi_line: bool
+    single_file: bool
+    _fingerprints: dict[str, int | None] = field(default_factory=dict, init=False, repr=False)
 
     def run(self) -> DataFrame:
-        """Write the outputs that aren't finished, and count the rows in the files of all six."""
         jobs = self._jobs()
         for job in jobs:
             try:
@@ -81,18 +99,25 @@ class FullRun:
         """
         path = f"{self.folder}/{job.output}"
         record_path = f"{self.folder}/_finished/{job.output}"
-        inputs = {source: files.fingerprint(self.spark, source) for source in job.inputs}
-        options = {"multi_line": self.multi_line, "single_file": self.single_file}
-
-        def state() -> dict:
-            return {"inputs": inputs, "output": files.fingerprint(self.spark, path), **options}
-
-        if files.read_record(self.spark, record_path) == state():
-            logger.info("Keeping %s, which is finished", job.output)
-            return
+        made_from = {
+            "inputs": {source: self._fingerprint(source) for source in job.inputs},
+            "multi_line": self.multi_line,
+            "single_file": self.single_file,
+        }
+        record = files.read_record(self.spark, record_path)
+        if record and files.exists(self.spark, path):
+            if record == made_from | {"output": files.fingerprint(self.spark, path)}:
+                logger.info("Keeping %s, which is finished", job.output)
+                return
         logger.info("Writing %s", job.output)
         job.write(path)
-        files.write_record(self.spark, record_path, state())
+        files.write_record(self.spark, record_path, made_from | {"output": self._fingerprint(path)})
+
+    def _fingerprint(self, path: str) -> int | None:
+        """The fingerprint of a log or of a finished output, taken once per run."""
+        if path not in self._fingerprints:
+            self._fingerprints[path] = files.fingerprint(self.spark, path)
+        return self._fingerprints[path]
 
     def _coupon_usage(self, path: str) -> None:
         reports.save_coupon_ranking(sum_per_coupon(self._online_counts), path, replace=True)

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from couponworks.operators import coupons, merchants
+from couponworks.operators import coupons
 from couponworks.plans import loading, merging, outputs, reports
 from couponworks.queries import inputs
 from couponworks.queries import sql_terms as sql
 from couponworks.queries.coupons import PERIOD_DISTRIBUTION_SQL
 from couponworks.queries.merchants import MERCHANT_TABLE_SQL
-from couponworks.sources.logs import read_merchant_table
-from couponworks.sources.sinks import save_csv, write_csv, write_text
+from couponworks.sources.sinks import save_csv, write_text
 from couponworks.sources.stored_table import StoredTable
 from couponworks.workspace import new_folder
 
@@ -62,13 +61,6 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_csv(shares, new_folder(spark, outputs.PERIOD_DISTRIBUTION))
 
 
-def merchant_table_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merchant table, saved as CSV without a header and loaded again with typed counts."""
-    path = new_folder(spark, outputs.MERCHANT_CONSUMPTION)
-    write_csv(merchants.merchant_consumption(inputs.online_log(spark, data_dir)), path)
-    return read_merchant_table(spark, path, header=False, multi_line=True)
-
-
 def load_offline_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound rows of the in-shop log, as stored in a typed table by month."""
     return _load(spark, data_dir).table

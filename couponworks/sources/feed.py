@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from couponworks.functions.reuse import computed_once
 from couponworks.sources.logs import CSV_READ_OPTIONS
-from couponworks.sources.schemas import CSV_HEADERS, ONLINE_LOG
+from couponworks.sources.schemas import ONLINE_LOG, as_in_csv
 from couponworks.sources.sinks import write_under_header
 
 # Lines that are equal in these columns are copies of each other.
 LINE_KEY = ("file_id", "line_no")
 
-_HEADER_FIELDS = [CSV_HEADERS[name] for name in ONLINE_LOG.names]
+_HEADER_FIELDS = as_in_csv(ONLINE_LOG).names
 _PADDED_LINE = ", ".join(f"{name} string" for name in ("padding", *ONLINE_LOG.names, "malformed"))
 _MARK_MALFORMED = {"columnNameOfCorruptRecord": "malformed"}
 

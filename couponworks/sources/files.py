@@ -5,6 +5,7 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -21,16 +22,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def fingerprint(spark: SparkSession, path: str) -> list[int]:
-    """File count, bytes and last change of a file, folder or glob, without reading any data."""
-    file_system, location = _locate(spark, path)
-    file_count = size = changed = 0
-    for status in file_system.globStatus(location) or ():
-        summary = file_system.getContentSummary(status.getPath())
-        file_count += summary.getFileCount()
-        size += summary.getLength()
-        changed = max(changed, status.getModificationTime())
-    return [file_count, size, changed]
+def fingerprint(spark: SparkSession, path: str) -> int | None:
+    """A hash of the names, sizes and change times of the data files at a path, which must exist.
+
+    Spark lists the files in parallel and opens none of them.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:

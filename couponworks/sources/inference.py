@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couponworks.functions.text import INTEGER_PATTERN, NUMBER_PATTERN, matches
-from couponworks.sources.logs import read_csv, with_standard_names
+from couponworks.sources.logs import read_csv
 
 # The kinds of value from narrowest to widest. A column has the widest kind among its values.
 KINDS = ("integer", "decimal", "text")
@@ -43,12 +43,12 @@ def column_kinds(table: DataFrame) -> DataFrame:
 
 def describe_csv(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
     """``column_kinds`` of CSV files whose header names the columns."""
-    return column_kinds(with_standard_names(read_csv(spark, path, multi_line=multi_line)))
+    return column_kinds(read_csv(spark, path, multi_line=multi_line))
 
 
 def read_csv_inferred(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
     """Read CSV files with names from the header and the narrowest types that hold all rows."""
-    table = with_standard_names(read_csv(spark, path, multi_line=multi_line))
+    table = read_csv(spark, path, multi_line=multi_line)
     return table.select(
         [
             table[column.column_no - 1]

@@ -35,11 +35,13 @@ def read_csv(
     """Read CSV, untrimmed and with empty fields as null.
 
     With a schema, fields fill its columns by position and the header's wording is ignored.
-    Without one, the header names the columns and all are text. ``multi_line`` allows line breaks
-    inside quoted fields, at the price that one task reads a whole file.
+    Without one, the header names the columns, all are text, and all files must agree on it.
+    ``multi_line`` allows line breaks in quoted fields, but then one task reads a whole file.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS)
-    return reader.csv(path, schema=schema, header=header, multiLine=multi_line)
+    reader = spark.read.options(**CSV_READ_OPTIONS, header=header, multiLine=multi_line)
+    if schema is None:
+        return _as_text_log(reader.csv(path, enforceSchema=False))
+    return reader.csv(path, schemas.as_in_csv(schema)).toDF(*schema.names)
 
 
 def read_online_log(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
@@ -61,12 +63,12 @@ def read_offline_log(
     there it is the row's place in the scan, which holds as long as the files are split alike.
     """
     if is_parquet(path):
-        raw = spark.read.parquet(path)
+        log = _as_text_log(spark.read.parquet(path))
         row_key = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     else:
-        raw = read_csv(spark, path, multi_line=multi_line)
+        log = read_csv(spark, path, multi_line=multi_line)
         row_key = F.monotonically_increasing_id()
-    return _as_text_log(raw, *([row_key.alias(ROW_KEY)] if with_row_key else []))
+    return log.withColumn(ROW_KEY, row_key) if with_row_key else log
 
 
 def read_merchant_table(
@@ -90,15 +92,11 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, schemas.ONLINE_FEED)
 
 
-def with_standard_names(table: DataFrame) -> DataFrame:
-    """Rename the columns that are spelled as in the CSV headers, such as ``Date``."""
-    return table.toDF(*(_standard_name(name) for name in table.columns))
-
-
 def _standard_name(header: str) -> str:
     return _COLUMN_OF_HEADER.get(header.strip("\N{BYTE ORDER MARK} ").lower(), header)
 
 
-def _as_text_log(raw: DataFrame, *extra) -> DataFrame:
+def _as_text_log(raw: DataFrame) -> DataFrame:
+    """All columns as text, renamed where they are spelled as in CSV headers, such as ``Date``."""
     columns = [raw[f"`{name}`"].cast("string").alias(_standard_name(name)) for name in raw.columns]
-    return raw.select(*columns, *extra)
+    return raw.select(columns)

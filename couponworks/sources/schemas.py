@@ -63,3 +63,8 @@ CSV_HEADERS = {
     "date_used": "Date",
     "probability": "Probability",
 }
+
+
+def as_in_csv(schema: StructType) -> StructType:
+    """The schema with its columns spelled as CSV headers spell them."""
+    return StructType([StructField(CSV_HEADERS.get(f.name, f.name), f.dataType) for f in schema])

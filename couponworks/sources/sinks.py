@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from couponworks.sources.logs import CSV_READ_OPTIONS
-from couponworks.sources.schemas import CSV_HEADERS
+from couponworks.sources.schemas import as_in_csv
 
 # Spark trims values when it writes CSV unless told otherwise, which would merge ``7`` and ``7 ``.
 _CSV_WRITE_OPTIONS = {
@@ -30,7 +30,7 @@ def write_csv(
     table: DataFrame, path: str, *, header: bool = False, mode: str = "overwrite"
 ) -> None:
     """Write a folder of CSV files in parallel. By default it replaces an earlier one."""
-    writer = table.toDF(*_headers(table)).write.options(**_CSV_WRITE_OPTIONS)
+    writer = table.toDF(*as_in_csv(table.schema).names).write.options(**_CSV_WRITE_OPTIONS)
     writer.csv(path, mode, header=header, lineSep="\n")
 
 
@@ -44,7 +44,7 @@ def write_single_csv(table: DataFrame, path: str, *, mode: str = "overwrite") ->
     # A null line isn't written, but it brings the header about even if the table is empty.
     placeholder = table.sparkSession.sql("SELECT CAST(NULL AS STRING) AS line")
     in_one_task = lines.union(placeholder).repartition(1)
-    write_under_header(in_one_task, ",".join(_headers(table)), path, mode=mode)
+    write_under_header(in_one_task, ",".join(as_in_csv(table.schema).names), path, mode=mode)
 
 
 def write_under_header(lines: DataFrame, header: str, path: str, *, mode: str) -> None:
@@ -86,7 +86,3 @@ def read_saved_csv(
 def _has_line_breaks(table: DataFrame) -> bool:
     texts = F.concat_ws("", *(name for name, data_type in table.dtypes if data_type == "string"))
     return not table.where(texts.contains("\n")).isEmpty()
-
-
-def _headers(table: DataFrame) -> list[str]:
-    return [CSV_HEADERS.get(name, name) for name in table.columns]

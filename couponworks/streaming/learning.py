@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from couponworks.model.evaluation import model_quality
-from couponworks.model.examples import WEIGHT, add_examples, count_examples
+from couponworks.model.examples import WEIGHT, count_examples, pool_examples
 from couponworks.model.logistic import COEFFICIENT_COLUMNS, RedemptionModel
 from couponworks.model.training import CONVERGED_FIT, FitSettings, TrainingSet
 from couponworks.sources.stored_table import StoredTable
@@ -40,7 +40,7 @@ def keep_model(
             previous = RedemptionModel.load(spark, model_path(folder, version - 1))
             quality = model_quality(previous.score_inputs(examples), weight=WEIGHT)
             previous_auc = quality.select("auc").first().auc
-            examples = materialize(add_examples(table.read(version - 1), examples))
+            examples = materialize(pool_examples(table.read(version - 1), examples))
 
         training_set = TrainingSet(examples, calendar)
         model = training_set.fit(settings)

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from couponworks.sources import files
 from couponworks.sources.logs import CSV_READ_OPTIONS, is_parquet
+from couponworks.sources.schemas import as_in_csv
 from couponworks.sources.stored_table import StoredTable
 
 # A backlog is worked off in batches of this size, so that a stop loses little work.
@@ -37,19 +39,21 @@ def read_stream(
     As in batch, a path that ends in ``.parquet`` is Parquet and any other is CSV with a header.
     Files must appear whole, for example by a rename.
     """
-    reader = spark.readStream.schema(schema)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is nothing to stream from at {path}")
+    # Spark would otherwise skip a file that is a week older than the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
-    # Spark would otherwise skip a file that is a week older than the newest one.
-    reader = reader.option("maxFileAge", "36500d")
     # Given as a pattern, the path may be a single file as well as a folder.
     path = path.rstrip("/")
     pattern = f"{path[:-1]}[{path[-1]}]" if path[-1].isalnum() else path
     if is_parquet(path):
-        return reader.parquet(pattern)
-    return reader.options(**CSV_READ_OPTIONS).csv(pattern, header=True)
+        return reader.schema(schema).parquet(pattern)
+    rows = reader.options(**CSV_READ_OPTIONS).csv(pattern, as_in_csv(schema), header=True)
+    return rows.toDF(*schema.names)
 
 
 def append_rows(rows: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:

@@ -10,7 +10,7 @@ import pytest
 from couponworks import cli
 from couponworks.plans.full_run import JobFailed
 from couponworks.plans.outputs import read_output
-from couponworks.queries import coupons, jobs, merchants
+from couponworks.queries import coupons, jobs, logs, merchants
 from couponworks.queries.scoring import EXPORTED_PREDICTIONS_SQL
 from couponworks.sources.stored_table import StoredTable
 from tests import made_up
@@ -168,6 +168,10 @@ def test_score_uses_the_baseline_weights_without_a_model(spark, run, out, awkwar
     assert_matches_sql(written, EXPORTED_PREDICTIONS_SQL, awkward_dir)
 
 
+def test_unpack(run, awkward_dir):
+    assert_matches_sql(run("unpack FEED OUT"), logs.DELIVERED_ROWS_SQL, awkward_dir)
+
+
 def test_describe(run, csv_dir):
     found = run("describe", f"--csv={csv_dir}/merchant_history.csv").collect()
     assert [row.inferred_kind for row in found] == ["text", "integer", "integer", "integer"]

@@ -89,7 +89,6 @@ STATEMENTS = {
     jobs.job_top_merchants_from_log: merchants.TOP_ONLINE_MERCHANTS_SQL,
     jobs.text_sink: coupons.COUPON_USAGE_SQL,
     jobs.csv_sink: coupons.PERIOD_DISTRIBUTION_SQL,
-    jobs.merchant_table_reload: merchants.MERCHANT_TABLE_SQL,
     jobs.load_offline_log: jobs.LOADED_OFFLINE_LOG_SQL,
     jobs.offline_log_quarantine: jobs.REJECTED_OFFLINE_ROWS_SQL,
     jobs.merge_merchant_consumption: jobs.MERGED_MERCHANTS_SQL,

@@ -38,6 +38,13 @@ def test_offline_csv_is_bound_by_name_and_offers_stay_text(spark, tmp_path):
         assert rows_of(log) == [("20160105", "07", "20:05:00", "x")]
 
 
+def test_offline_files_whose_headers_disagree_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Coupon_id,Date\n7,20160105\n")
+    (tmp_path / "b.csv").write_text("Date,Coupon_id\n20160105,7\n")
+    with pytest.raises(Exception, match="CSV header does not conform|FAILED_READ_FILE"):
+        logs.read_offline_log(spark, str(tmp_path)).collect()
+
+
 def test_parquet_with_integer_columns_is_read_as_text(spark, tmp_path):
     path = str(tmp_path / "offline.parquet")
     made_up.table(spark, [(7, 20160105)], "Coupon_id bigint, Date int").write.parquet(path)

@@ -84,6 +84,11 @@ def test_state_is_off_the_heap_and_the_session_is_left_as_it_was(spark, tmp_path
     assert any(metric.startswith("rocksdb") for metric in state["customMetrics"])
 
 
+def test_a_mistyped_source_is_an_error_and_not_an_idle_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Inbox(spark, tmp_path, "online_log").stream()
+
+
 def online_row(merchant, used="20240105", received="20240101"):
     return ("u", merchant, "1", "7", "0.9", received, used)
 
