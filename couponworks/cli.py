@@ -5,30 +5,17 @@ An input path that ends in .parquet is read as Parquet, and any other as CSV wit
 
 import argparse
 import logging
-from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from couponworks.model.logistic import BASELINE_MODEL, RedemptionModel
-from couponworks.operators.quality import dataset_profile
-from couponworks.plans import loading, merging, outputs, prediction, runs
-from couponworks.plans.full_run import JobFailed, run_all_jobs
-from couponworks.queries import inputs
+from couponworks import commands
+from couponworks.plans.full_run import JobFailed
 from couponworks.queries.catalog import all_queries
-from couponworks.sources import logs, schemas
-from couponworks.sources.feed import unpack_feed
-from couponworks.sources.inference import describe_csv
-from couponworks.sources.stored_table import StoredTable
-from couponworks.sources.views import run_sql
-from couponworks.streaming import ingest, learning, reports, scoring
-from couponworks.streaming.runner import read_stream
 
 logger = logging.getLogger("couponworks")
 
-Command = Callable[[SparkSession, Namespace], DataFrame | None]
-
 # The master, the memory and the shuffle partitions are left to ``spark-submit`` and the cluster.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,179 +23,82 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Each streaming job with the layout of the files it reads.
-_STREAMS = {
-    "ingest-feed": (ingest.ingest_feed, schemas.ONLINE_FEED),
-    "coupon-usage": (reports.keep_coupon_usage, schemas.ONLINE_LOG),
-    "merchant-consumption": (reports.keep_merchant_consumption, schemas.ONLINE_LOG),
-    "top-merchants": (reports.keep_top_merchants, schemas.ONLINE_LOG),
-    "daily-consumption": (reports.keep_daily_consumption, schemas.ONLINE_LOG),
-    "period-distribution": (reports.keep_period_distribution, schemas.OFFLINE_TRAIN),
-    "update-model": (learning.keep_model, schemas.OFFLINE_TRAIN),
-    "score": (scoring.score_arrivals, schemas.OFFLINE_TEST),
-}
-
-_PATHS = {
-    "--online-log": "the online log",
-    "--offline-train": "the in-shop log with purchase dates",
-    "--offline-test": "the in-shop coupons whose outcome is unknown",
-    "--merchant-table": "a merchant table: an id and three counts per row",
-    "--feed": "delivered lines of the online log",
-    "--csv": "a CSV file with a header, or a folder of them",
-    "--source": "the folder in which files arrive",
-    "--data": "a folder with tables named NAME.parquet or NAME.csv",
-    "--table": "the folder of the stored table",
-    "--quarantine": "the folder for rejected rows",
-    "--model": "the JSON file of a model",
-    "--out": "the output folder",
+# Each command with its arguments; those in brackets are optional.
+_USAGE = {
+    commands.run_all: "--online-log --offline-train --offline-test --out [--multi-line] [--parts]",
+    commands.online_reports: "--online-log --out [--multi-line]",
+    commands.period_and_ranking_reports: (
+        "--offline-train --merchant-table --out [--multi-line] [--no-header]"
+    ),
+    commands.coupon_usage: "--online-log --out [--multi-line]",
+    commands.merchant_consumption: "--online-log --out [--multi-line]",
+    commands.period_distribution: "--offline-train --out [--multi-line]",
+    commands.top_merchants: "--merchant-table --out [--multi-line] [--no-header]",
+    commands.top_merchants_from_log: "--online-log --out [--multi-line]",
+    commands.features: "--offline-log --out [--multi-line] [--calendar]",
+    commands.predict: "--offline-train --offline-test --out [--multi-line] [--calendar] [--parts]",
+    commands.tune: "--offline-train --model [--multi-line] [--calendar]",
+    commands.score: "--offline-test --out [--model] [--multi-line] [--parts]",
+    commands.load: "--offline-train --table --quarantine [--multi-line]",
+    commands.merge_merchants: (
+        "--table --online-log --delivery [--merchant-table] [--multi-line] [--no-header]"
+    ),
+    commands.merge_coupons: "--table --feed [--online-log] [--multi-line]",
+    commands.stream: "job --source --out [--every] [--model]",
+    commands.unpack: "--feed --out",
+    commands.describe: "--csv [--multi-line]",
+    commands.show: "--table [--out]",
+    commands.sql: "statement --data [--out]",
+    commands.query: "name --data [--out]",
 }
-_SWITCHES = {
-    "--multi-line": "quoted CSV fields may hold line breaks; files can then not be split",
-    "--no-header": "the CSV merchant table has no header, as when this program saved it",
-    "--calendar": "derive the features and the label by the calendar rules",
-    "--parts": "write each export as many files in parallel instead of one",
-}
-
-
-def online_reports(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write the coupon ranking and the merchant table."""
-    log = logs.read_online_log(spark, args.online_log, multi_line=args.multi_line)
-    return runs.run_online_reports(log, args.out)
-
-
-def period_and_ranking_reports(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write the time-of-month report and the top ten merchants."""
-    log = logs.read_offline_log(spark, args.offline_train, multi_line=args.multi_line)
-    return runs.run_period_and_ranking_reports(log, _merchant_table(spark, args), args.out)
-
-
-def predict(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Fit and validate the model, and write the predictions, the submission and the model."""
-    test = logs.read_offline_log(spark, args.offline_test, multi_line=args.multi_line)
-    options = {"calendar": args.calendar, "single_file": not args.parts}
-    return prediction.prediction_job(_training_log(spark, args), test, args.out, **options).table
-
-
-def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write the four reports and both exports, keeping those that are finished."""
-    paths = (args.online_log, args.offline_train, args.offline_test, args.out)
-    return run_all_jobs(spark, *paths, multi_line=args.multi_line, single_file=not args.parts)
-
-
-def tune(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Choose the model's penalty by cross-validation and save the best model."""
-    train = _training_log(spark, args)
-    return prediction.tuning_job(train, args.model, calendar=args.calendar).results
-
-
-def score(spark: SparkSession, args: Namespace) -> None:
-    """Write the predictions of a saved model, or of the baseline weights."""
-    test = logs.read_offline_log(spark, args.offline_test, multi_line=args.multi_line)
-    path = f"{args.out}/{outputs.PREDICTIONS}"
-    prediction.write_predictions(_model(spark, args), test, path, single_file=not args.parts)
-
-
-def load(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load the in-shop log into a typed table by month, setting bad rows aside."""
-    log = logs.read_offline_log(spark, args.offline_train, multi_line=args.multi_line)
-    stored = loading.load_offline_log(log, args.table, args.quarantine)
-    return dataset_profile({"table": stored.table, "quarantine": stored.quarantine})
-
-
-def merge_merchants(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge an online log, once per path, into stored counts that start from a merchant table."""
-    table = StoredTable(spark, args.table)
-    if args.merchant_table:
-        merging.start_merchant_table(table, _merchant_table(spark, args))
-    log = logs.read_online_log(spark, args.online_log, multi_line=args.multi_line)
-    merging.merge_merchant_consumption(table, log, args.delivery or args.online_log.rstrip("/"))
-    return table.read().groupBy("merge_action").count()
-
 
-def merge_coupons(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Add the new files of a feed to stored usage counts that start from an online log."""
-    table = StoredTable(spark, args.table)
-    if args.online_log:
-        log = logs.read_online_log(spark, args.online_log, multi_line=args.multi_line)
-        merging.start_coupon_usage(table, log)
-    merging.merge_coupon_usage(table, logs.read_feed(spark, args.feed))
-    return table.read().groupBy().sum()
 
-
-def stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job; started again on the same output folder, it resumes."""
-    job, schema = _STREAMS[args.job]
-    options = {"model": _model(spark, args)} if job is scoring.score_arrivals else {}
-    rows = read_stream(spark, args.source, schema)
-    job(rows, args.out, every=args.every, **options).awaitTermination()
-
-
-def unpack(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Turn the delivered lines of a feed into CSV files that serve as an online log."""
-    unpack_feed(logs.read_feed(spark, args.feed), args.out)
-    return logs.read_online_log(spark, args.out)
-
-
-def describe(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show the column names of CSV files, and the kind of values found in all their rows."""
-    return describe_csv(spark, args.csv, multi_line=args.multi_line)
-
-
-def sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run SQL over the tables of a data folder, which are views under their names."""
-    result = run_sql(spark, args.statement, inputs.available_tables(spark, args.data))
-    return _saved(result, args.out)
-
-
-def query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a named query over the tables of a data folder."""
-    return _saved(all_queries()[args.name](spark, args.data), args.out)
+def _path(meaning: str) -> dict:
+    return {"metavar": "PATH", "help": meaning}
+
+
+def _switch(meaning: str) -> dict:
+    return {"action": "store_true", "help": meaning}
+
+
+_ARGUMENTS = {
+    "--online-log": _path("the online log"),
+    "--offline-log": _path("an in-shop log"),
+    "--offline-train": _path("the in-shop log with purchase dates"),
+    "--offline-test": _path("the in-shop coupons whose outcome is unknown"),
+    "--merchant-table": _path("a merchant table: an id and three counts per row"),
+    "--feed": _path("delivered lines of the online log"),
+    "--csv": _path("a CSV file with a header, or a folder of them"),
+    "--source": _path("the folder in which files arrive"),
+    "--data": _path("a folder with tables named NAME.parquet or NAME.csv"),
+    "--table": _path("the folder of the stored table"),
+    "--quarantine": _path("the folder for rejected rows"),
+    "--model": _path("the JSON file of a model"),
+    "--out": _path("the output folder"),
+    "--multi-line": _switch("quoted CSV fields may hold line breaks; files can then not be split"),
+    "--no-header": _switch("the CSV merchant table has no header, as when this program saved it"),
+    "--calendar": _switch("derive the features and the label by the calendar rules"),
+    "--parts": _switch("write each export as many files in parallel instead of one"),
+    "--delivery": {"metavar": "NAME", "help": "a log is skipped if this name was merged before"},
+    "--every": {"metavar": "TIME", "help": "keep running, with a batch every '1 minute', say"},
+    "job": {"choices": list(commands.STREAMS)},
+    "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "statement": {"help": "a Spark SQL statement"},
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="couponworks", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    def add(command: Command, required: str, optional: str = "") -> argparse.ArgumentParser:
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for command, usage in _USAGE.items():
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
-        subparser = commands.add_parser(name, help=purpose, description=purpose)
+        subparser = subparsers.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(run=command)
-        for flag in required.split():
-            subparser.add_argument(flag, required=True, metavar="PATH", help=_PATHS[flag])
-        for flag in optional.split():
-            if flag in _SWITCHES:
-                subparser.add_argument(flag, action="store_true", help=_SWITCHES[flag])
-            else:
-                subparser.add_argument(flag, metavar="PATH", help=_PATHS[flag])
-        return subparser
-
-    add(online_reports, "--online-log --out", "--multi-line")
-    add(
-        period_and_ranking_reports,
-        "--offline-train --merchant-table --out",
-        "--multi-line --no-header",
-    )
-    add(predict, "--offline-train --offline-test --out", "--multi-line --calendar --parts")
-    add(run_all, "--online-log --offline-train --offline-test --out", "--multi-line --parts")
-    add(tune, "--offline-train --model", "--multi-line --calendar")
-    add(score, "--offline-test --out", "--model --multi-line --parts")
-    add(load, "--offline-train --table --quarantine", "--multi-line")
-    merge = add(
-        merge_merchants, "--table --online-log", "--merchant-table --multi-line --no-header"
-    )
-    merge.add_argument("--delivery", help="the name of the delivery, if its path doesn't tell it")
-    add(merge_coupons, "--table --feed", "--online-log --multi-line")
-
-    streaming = add(stream, "--source --out", "--model")
-    streaming.add_argument("job", choices=_STREAMS)
-    streaming.add_argument("--every", help="keep running, with a batch every '1 minute', say")
-    add(unpack, "--feed --out")
-    add(describe, "--csv", "--multi-line")
-    add(sql, "--data", "--out").add_argument("statement")
-    names = sorted(all_queries())
-    named = add(query, "--data", "--out")
-    named.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
+        for word in usage.split():
+            argument = word.strip("[]")
+            required = {"required": True} if word.startswith("--") else {}
+            subparser.add_argument(argument, **_ARGUMENTS[argument], **required)
     return parser
 
 
@@ -219,7 +109,7 @@ def execute(spark: SparkSession, argv: Sequence[str]) -> DataFrame | None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command, print its result, and return the exit status."""
+    """Run a command, print the first rows of its result, and return the exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
@@ -233,26 +123,3 @@ def main(argv: Sequence[str] | None = None) -> int:
     if result is not None:
         result.show(truncate=80)
     return 0
-
-
-def _training_log(spark: SparkSession, args: Namespace) -> DataFrame:
-    path = args.offline_train
-    return logs.read_offline_log(spark, path, multi_line=args.multi_line, with_row_key=True)
-
-
-def _merchant_table(spark: SparkSession, args: Namespace) -> DataFrame:
-    return logs.read_merchant_table(
-        spark, args.merchant_table, header=not args.no_header, multi_line=args.multi_line
-    )
-
-
-def _model(spark: SparkSession, args: Namespace) -> RedemptionModel:
-    return RedemptionModel.load(spark, args.model) if args.model else BASELINE_MODEL
-
-
-def _saved(result: DataFrame, path: str | None) -> DataFrame:
-    """The result, written as Parquet to a new folder first if one is named."""
-    if path is None:
-        return result
-    result.write.parquet(path)
-    return result.sparkSession.read.parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from couponworks.operators.features import MODEL_INPUTS, add_label, add_model_inputs
+from couponworks.operators.redemptions import receipts
 from couponworks.operators.tables import stack
 from couponworks.sources.logs import ROW_KEY
 
@@ -47,8 +48,13 @@ def assemble_features(inputs: DataFrame) -> DataFrame:
 
 
 def count_examples(log: DataFrame, *keys: str, calendar: bool = False) -> DataFrame:
-    """The distinct combinations of ``keys``, inputs and label, with their rows as ``weight``."""
-    groups = labelled_inputs(log, calendar).groupBy(*keys, *MODEL_INPUTS, "label")
+    """The distinct combinations of ``keys``, inputs and label, with their rows as ``weight``.
+
+    By the digit rules every row is an example, also a purchase without a coupon. By the calendar
+    rules only real receipts are, as the others are easy negatives that flatter a validation.
+    """
+    rows = receipts(log) if calendar else log
+    groups = labelled_inputs(rows, calendar).groupBy(*keys, *MODEL_INPUTS, "label")
     return groups.agg(F.count("*").alias(WEIGHT))
 
 

@@ -89,8 +89,11 @@ class TrainingSet:
         sizes = [abs(weight) * spread for weight, spread in zip(model.weights, self.spreads)]
         lasso, ridge = sum(sizes), sum(size * size for size in sizes) / 2
         penalty = settings.penalty * (settings.l1_share * lasso + (1 - settings.l1_share) * ridge)
-        quality = model_quality(model.score_inputs(self.examples), weight=WEIGHT)
-        return (quality.select("log_loss").first()[0] or 0.0) + penalty
+        # Taken from the margin, the loss stays exact where the probability is rounded to 0 or 1.
+        against = (1 - 2 * F.col("label")) * F.col("margin")
+        loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+        total_loss = model.score_inputs(self.examples).agg(F.sum(loss * F.col(WEIGHT))).first()[0]
+        return penalty + (total_loss / self.row_count if self.row_count else 0.0)
 
     @cached_property
     def _standardized(self) -> DataFrame:

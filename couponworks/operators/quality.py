@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from couponworks.functions.consumption import FIXED_PRICE
 from couponworks.functions.dates import to_day, year_month
-from couponworks.functions.reuse import computed_once
+from couponworks.functions.reuse import built_once, computed_once
 from couponworks.functions.text import NULL_TOKEN, as_text, is_present, matches, null_if_missing
 from couponworks.operators.features import MODEL_INPUTS, add_model_inputs
 from couponworks.operators.redemptions import DISTANCE_STEPS
@@ -94,18 +94,18 @@ def feature_drift(train: DataFrame, test: DataFrame, calendar: bool = False) ->
 def _column_faults(log: DataFrame) -> DataFrame:
     """One scan gives each value a fault number; a single aggregate row counts the numbers."""
     faults = log.select([_fault_number(name).alias(name) for name in log.columns])
-    rows = F.count("*").alias("row_count")
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            rows,
-            *(F.count_if(faults[name] == i).alias(fault) for i, fault in enumerate(_FAULTS)),
-        )
-        for name in log.columns
-    ]
-    return faults.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    columns = F.array([_count_faults(name) for name in log.columns])
+    return faults.agg(columns.alias("columns")).select(F.inline("columns"))
+
+
+@built_once
+def _count_faults(name: str) -> Column:
+    number = F.col(name)
+    counts = (F.count_if(number == i).alias(fault) for i, fault in enumerate(_FAULTS))
+    return F.struct(F.lit(name).alias("column_name"), F.count("*").alias("row_count"), *counts)
 
 
+@built_once
 def _fault_number(name: str) -> Column:
     """The position in ``_FAULTS`` of what is wrong with a value; null if nothing is."""
     value = as_text(name)

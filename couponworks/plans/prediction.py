@@ -9,7 +9,6 @@ from couponworks.model.logistic import RedemptionModel
 from couponworks.model.predictions import prediction_summary, prediction_table, submission_table
 from couponworks.model.selection import Tuning, tune
 from couponworks.model.training import QUICK_FIT, FitSettings, fit_with_holdout
-from couponworks.operators.redemptions import receipts
 from couponworks.plans import outputs
 from couponworks.sources.logs import ROW_KEY
 from couponworks.sources.sinks import write_csv, write_single_csv
@@ -36,12 +35,8 @@ class Prediction(ValidatedModel):
 def train_model(
     log: DataFrame, settings: FitSettings = QUICK_FIT, *, calendar: bool = False
 ) -> ValidatedModel:
-    """Fit on 80% of the labelled log and validate on the rest.
-
-    By the digit rules every row is an example, also a purchase without a coupon. By the calendar
-    rules only real receipts are, as the others are easy negatives that flatter the validation.
-    """
-    holdout = fit_with_holdout(receipts(log) if calendar else log, settings, calendar=calendar)
+    """Fit on 80% of the labelled log and validate on the rest."""
+    holdout = fit_with_holdout(log, settings, calendar=calendar)
     validation = holdout.validate().first()
     unit, columns = "receipts" if calendar else "rows", log.drop(ROW_KEY).columns
     logger.info("Training log: %d %s, columns %s", validation.total_rows, unit, columns)

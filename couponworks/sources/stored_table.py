@@ -40,6 +40,10 @@ class StoredTable:
             raise FileNotFoundError(f"The table at {self.path} has not been started")
         return version
 
+    def versions(self) -> list[int]:
+        """The numbers of the committed versions that haven't been expired."""
+        return list(filter(self.has_version, self._numbers()))
+
     def has_version(self, version: int) -> bool:
         """Whether this version was committed."""
         return files.read_record(self.spark, self._commit_path(version)) is not None

@@ -72,6 +72,6 @@ def model_history(spark: SparkSession, folder: str) -> DataFrame:
     ``previous_auc`` is the AUC of the version before on the rows that came in between.
     """
     table = StoredTable(spark, folder)
-    versions = [{"version": n, **table.notes(n)} for n in range(table.current_version() + 1)]
+    versions = [{"version": n, **table.notes(n)} for n in table.versions()]
     facts = "version int, row_count bigint, positive_count bigint, previous_auc double"
     return small_table(spark, versions, f"{facts}, {COEFFICIENT_COLUMNS}")

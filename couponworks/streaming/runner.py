@@ -126,8 +126,12 @@ def _is_replay(table: StoredTable, rows: DataFrame, batch: int) -> bool:
 def _start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
 ) -> StreamingQuery:
+    checkpoint = f"{folder}/_checkpoint"
+    # New batches would be numbered from 0 again, and be mistaken for those already stored.
+    if not files.exists(spark, checkpoint) and files.child_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty and has no checkpoint to resume from")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger)
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
     settings = {key: spark.conf.get(key, value) for key, value in STREAM_DEFAULTS.items()}
     with starting_with(spark, settings):
         return writer.start()

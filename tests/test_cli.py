@@ -1,6 +1,7 @@
 """The command line, on CSV logs as their owners have them."""
 
 import csv
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -10,9 +11,9 @@ import pytest
 from couponworks import cli
 from couponworks.plans.full_run import JobFailed
 from couponworks.plans.outputs import read_output
-from couponworks.queries import coupons, jobs, logs, merchants
+from couponworks.queries import coupons, features, jobs, logs, merchants
+from couponworks.queries.catalog import all_queries
 from couponworks.queries.scoring import EXPORTED_PREDICTIONS_SQL
-from couponworks.sources.stored_table import StoredTable
 from tests import made_up
 from tests.compare import assert_matches_sql, parts, rows_of, sql_rows, written_lines
 from tests.stops import stop_at_record
@@ -93,14 +94,38 @@ def test_run_all_writes_what_the_single_commands_write(run, out, tmp_path, row_c
     assert dict(rows_of(run("run-all ONLINE TRAIN NEW OUT"))) == row_counts
 
     single = tmp_path / "single"
-    saved_table = f"--merchant-table={single}/merchant_consumption"
-    run("online-reports ONLINE", f"--out={single}")
-    run("period-and-ranking-reports TRAIN --no-header", saved_table, f"--out={single}")
+    run("coupon-usage ONLINE", f"--out={single}")
+    run("top-merchants-from-log ONLINE", f"--out={single}")
+    run("period-distribution TRAIN", f"--out={single}")
     run("predict TRAIN NEW", f"--out={single}")
     for name in row_counts:
         assert written_lines(out / name) == written_lines(single / name), name
 
 
+@pytest.mark.parametrize("ranking", ["top-merchants", "period-and-ranking-reports TRAIN"])
+def test_a_saved_merchant_table_can_be_ranked_later(spark, run, out, awkward_dir, ranking):
+    run("merchant-consumption ONLINE OUT")
+    run(f"{ranking} OUT --no-header", f"--merchant-table={out}/merchant_consumption")
+    reloaded = spark.table("online_consumption_table")
+    assert_matches_sql(reloaded, merchants.MERCHANT_TABLE_SQL, awkward_dir)
+    top = read_output(spark, str(out), "top_merchants")
+    assert_matches_sql(top, merchants.TOP_ONLINE_MERCHANTS_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("log", "statement"),
+    [
+        ("offline_train", features.TRAIN_FEATURES_SQL),
+        ("offline_test", features.NEW_COUPON_FEATURES_SQL),
+    ],
+    ids=["labelled", "new"],
+)
+def test_features(run, csv_dir, awkward_dir, log, statement):
+    built = run("features OUT", f"--offline-log={csv_dir}/{log}.csv")
+    empty_as_null = f"WITH {log} AS (SELECT nullif(COLUMNS(*), '') FROM main.{log})"
+    assert_matches_sql(built, f"{empty_as_null} {statement}", awkward_dir)
+
+
 def test_run_all_keeps_finished_outputs_and_redoes_the_others(run, out, row_counts):
     def rewritten():
         before = {name: parts(out / name) for name in row_counts}
@@ -187,19 +212,19 @@ def test_load(run, tmp_path, awkward_dir):
 @pytest.mark.parametrize(
     ("line", "statement"),
     [
-        ("merge-merchants TABLE HISTORY ONLINE", jobs.MERGED_MERCHANTS_SQL),
+        ("merge-merchants TABLE HISTORY ONLINE --delivery=october", jobs.MERGED_MERCHANTS_SQL),
         ("merge-coupons TABLE ONLINE FEED", jobs.MERGED_COUPON_USAGE_SQL),
     ],
     ids=["merchants", "coupons"],
 )
-def test_a_merge_command_can_be_repeated(spark, run, out, awkward_dir, line, statement):
+def test_a_merge_command_can_be_repeated(run, awkward_dir, line, statement):
     assert sorted(rows_of(run(line))) == sorted(rows_of(run(line)))
-    assert_matches_sql(StoredTable(spark, str(out)).read(), statement, awkward_dir)
+    assert_matches_sql(run("show TABLE"), statement, awkward_dir)
 
 
-def test_stream(spark, run, out, csv_dir, awkward_dir):
+def test_stream(run, csv_dir, awkward_dir):
     run("stream coupon-usage OUT", f"--source={csv_dir}/online_log.csv")
-    assert_matches_sql(StoredTable(spark, str(out)).read(), coupons.COUPON_USAGE_SQL, awkward_dir)
+    assert_matches_sql(run("show TABLE"), coupons.COUPON_USAGE_SQL, awkward_dir)
 
 
 def test_sql_and_named_queries(spark, run, out, awkward_dir):
@@ -209,3 +234,11 @@ def test_sql_and_named_queries(spark, run, out, awkward_dir):
     assert_matches_sql(run("sql DATA", statement), statement, awkward_dir)
     run("query top_coupons DATA OUT")
     assert_matches_sql(spark.read.parquet(str(out)), coupons.TOP_COUPONS_SQL, awkward_dir)
+
+
+def test_every_command_and_query_is_documented():
+    root = Path(cli.__file__).parents[1]
+    documents = (root / "README.md").read_text() + (root / "docs" / "queries.md").read_text()
+    commands = re.findall(r"^    ([a-z-]+)", cli.build_parser().format_help(), re.MULTILINE)
+    assert len(commands) > 10
+    assert [name for name in [*commands, *all_queries()] if f"`{name}" not in documents] == []

@@ -33,16 +33,12 @@ def shuffles(plan):
 
 
 @pytest.mark.parametrize("query", DECLARED)
-def test_plan_stays_in_the_jvm_and_scans_each_table_once(plan_of, query):
+def test_each_table_is_scanned_once_in_the_jvm_and_reduced_before_a_shuffle(plan_of, query):
     plan = plan_of(query)
     assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop|Broadcast", plan)
     scanned = re.findall(r"/(\w+)\.parquet\]", plan)
     assert len(scanned) == len(set(scanned))
-
-
-@pytest.mark.parametrize("query", DECLARED)
-def test_rows_are_reduced_before_their_first_shuffle(plan_of, query):
-    for above_a_scan in plan_of(query).split("FileScan parquet")[:-1]:
+    for above_a_scan in plan.split("FileScan parquet")[:-1]:
         if "Exchange " in above_a_scan:
             assert "Aggregate" in above_a_scan.rsplit("Exchange ", 1)[1]
 

@@ -34,6 +34,10 @@ class Inbox:
         return read_stream(self.spark, str(self.path), self.schema, files_per_batch=1)
 
 
+def online_row(merchant, used="20240105"):
+    return ("u", merchant, "1", "7", "0.9", "20240101", used)
+
+
 def shuffled_thirds(data_dir, table):
     rows = made_up.read_rows(data_dir, table)
     random.Random(3).shuffle(rows)
@@ -89,8 +93,12 @@ def test_a_mistyped_source_is_an_error_and_not_an_idle_stream(spark, tmp_path):
         Inbox(spark, tmp_path, "online_log").stream()
 
 
-def online_row(merchant, used="20240105", received="20240101"):
-    return ("u", merchant, "1", "7", "0.9", received, used)
+def test_a_table_without_its_checkpoint_is_not_continued(spark, tmp_path):
+    inbox, folder = Inbox(spark, tmp_path, "online_log"), str(tmp_path / "out")
+    inbox.deliver([online_row("m")])
+    StoredTable(spark, folder).replace(0, spark.range(1))
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        reports.keep_coupon_usage(inbox.stream(), folder)
 
 
 def test_a_late_row_in_an_old_file_corrects_only_its_own_day(spark, tmp_path):

@@ -118,6 +118,15 @@ def test_a_log_without_both_labels_gives_its_base_rate(spark, caplog, rows, expe
     assert 0 < scored.prob < 1 and scored.prediction == expected
 
 
+def test_objective_counts_the_whole_loss_of_a_far_outlier(spark):
+    rows = [USED, UNUSED, (*USED[:4], "900", *USED[5:])]
+    model = RedemptionModel(0.5, (0.0, -0.25, 0.0, 0.0, 0.0, 0.0))
+    training_set = training.whole_log(made_up.table(spark, rows, OFFLINE_TRAIN))
+    x, y = brute_force.design(rows), brute_force.labels(rows)
+    expected = brute_force.objective(x, y, model.intercept, model.weights)
+    assert training_set.objective(model, training.QUICK_FIT) == pytest.approx(expected)
+
+
 def test_absurd_numbers_do_not_break_the_fit_or_the_scores(spark):
     absurd = [
         (*USED[:3], "1e-300:1e300:0", "-1e308", *USED[5:]),
