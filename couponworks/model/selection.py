@@ -5,7 +5,7 @@ Each job scans the log once. All of its fits then share the counted examples.
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import product
 from typing import Any
 
@@ -41,6 +41,9 @@ from couponworks.workspace import materialize
 PENALTIES = (0.001, 0.01, 0.1)
 L1_SHARES = (0.0, 0.5, 1.0)
 
+# Further iterations would move an AUC only in its fifth decimal.
+TRIAL_FIT = FitSettings(max_iterations=100, tolerance=1e-4)
+
 # A fit is a chain of short Spark jobs, so several run side by side.
 _CONCURRENT_FITS = 8
 
@@ -60,7 +63,7 @@ def tune(
     l1_shares: Sequence[float] = L1_SHARES,
     *,
     folds: int = 3,
-    max_iterations: int = 100,
+    solver: FitSettings = TRIAL_FIT,
     calendar: bool = False,
     seed: int = SEED,
 ) -> Tuning:
@@ -68,7 +71,10 @@ def tune(
     spark = log.sparkSession
     in_folds = assign_folds(log, folds, seed)
     examples = materialize(count_examples(in_folds, "fold", calendar=calendar))
-    grid = [FitSettings(*pair, max_iterations) for pair in product(penalties, l1_shares)]
+    grid = [
+        replace(solver, penalty=penalty, l1_share=l1_share)
+        for penalty, l1_share in product(penalties, l1_shares)
+    ]
 
     def without_fold(fold: int) -> TrainingSet:
         other_folds = pool_examples(examples.where(F.col("fold") != fold))

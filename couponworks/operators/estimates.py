@@ -41,7 +41,7 @@ def approx_merchant_reach(*logs: DataFrame, precision_bits: int = 13) -> DataFra
 def approx_frequent_coupons(
     log: DataFrame, share: float = 0.002, error: float = 0.001
 ) -> DataFrame:
-    """The coupons that hold a notable share of all N redemptions, without a shuffle by coupon.
+    """The coupons that hold a notable share of all N redemptions, from one small sketch per task.
 
     Every coupon with ``share`` of N is reported, none with less than ``share - error`` is, and
     each ``usage_estimate`` is within ``error`` times N.

@@ -5,5 +5,5 @@ writes files does so in a new folder under ``spark.checkpoint.dir``; call the jo
 ``streaming`` to choose the place.
 
 Where plain SQL can state a result, a ``*_SQL`` constant beside the query does so in DuckDB's
-dialect. The library never runs these statements; the tests compare the queries with them.
+dialect. The tests compare the queries with these statements.
 """

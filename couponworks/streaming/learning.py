@@ -52,7 +52,8 @@ def keep_model(
         }
         table.replace(version, examples, notes=facts | model.coefficients())
 
-    return for_each_batch(log, learn, folder, every=every)
+    # Spark doesn't prune columns through a batch handler, so the unused ones go before it.
+    return for_each_batch(log.drop("user_id", "merchant_id"), learn, folder, every=every)
 
 
 def model_path(folder: str, version: int) -> str:

@@ -100,6 +100,15 @@ def test_converged_fit_reaches_the_lowest_objective(spark, request, data):
     assert objective == pytest.approx(brute_force.objective(truth.x, truth.y, *truth.fit), rel=1e-5)
 
 
+def test_after_one_scan_the_log_is_not_needed_again(spark, tmp_path):
+    path = tmp_path / "log.parquet"
+    made_up.write_parquet(path, [USED, UNUSED] * 100, OFFLINE_TRAIN)
+    holdout = training.fit_with_holdout(read_offline_log(spark, str(path), with_row_key=True))
+    made_up.write_parquet(path, [], OFFLINE_TRAIN)
+    result = holdout.validate().first()
+    assert (result.total_rows, result.auc) == (200, 1.0)
+
+
 def test_counted_examples_fit_like_rows_when_one_example_dominates(spark):
     near_but_unused, far_but_used = (*USED[:6], None), (*UNUSED[:6], "20240107")
     rows = [UNUSED] * 900 + [USED] * 60 + [near_but_unused] * 30 + [far_but_used] * 10
