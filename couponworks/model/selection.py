@@ -1,19 +1,20 @@
 """Choosing and testing models: cross-validation, a backtest by month, and a non-linear rival.
 
-Each job scans the log once. All of its fits then share the counted examples.
+Each job scans the log once. All of its fits then share the counted examples, and run side by side,
+as each is only a chain of short Spark jobs.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from itertools import product
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from couponworks.concurrency import side_by_side
 from couponworks.functions.dates import to_day, year_month
 from couponworks.model.evaluation import model_quality
 from couponworks.model.examples import (
@@ -44,9 +45,6 @@ L1_SHARES = (0.0, 0.5, 1.0)
 # Further iterations would move an AUC only in its fifth decimal.
 TRIAL_FIT = FitSettings(max_iterations=100, tolerance=1e-4)
 
-# A fit is a chain of short Spark jobs, so several run side by side.
-_CONCURRENT_FITS = 8
-
 
 @dataclass(frozen=True)
 class Tuning:
@@ -80,13 +78,13 @@ def tune(
         other_folds = pool_examples(examples.where(F.col("fold") != fold))
         return TrainingSet(materialize(other_folds), calendar)
 
-    training_sets = _side_by_side(spark, without_fold, range(folds))
+    training_sets = side_by_side(spark, [partial(without_fold, fold) for fold in range(folds)])
 
-    def fit_trial(trial: tuple[int, int]) -> dict[str, Any]:
-        setting, fold = trial
+    def fit_trial(setting: int, fold: int) -> dict[str, Any]:
         return {"setting": setting, "fold": fold, **asdict(training_sets[fold].fit(grid[setting]))}
 
-    trials = _side_by_side(spark, fit_trial, product(range(len(grid)), range(folds)))
+    pairs = product(range(len(grid)), range(folds))
+    trials = side_by_side(spark, [partial(fit_trial, *pair) for pair in pairs])
     scored = _score_with_each(examples, trials, on="fold", key_columns="setting int, fold int")
     per_fold = model_quality(scored, by=["setting", "fold"], weight=WEIGHT)
     mean_auc = dict(per_fold.groupBy("setting").agg(F.avg("auc")).collect())
@@ -119,7 +117,7 @@ def backtest(
             **asdict(earlier.fit(settings)),
         }
 
-    models = _side_by_side(log.sparkSession, fit_before, months[1:])
+    models = side_by_side(log.sparkSession, [partial(fit_before, month) for month in months[1:]])
     key_columns = "test_month string, train_rows bigint, learned boolean"
     scored = _score_with_each(examples, models, on="test_month", key_columns=key_columns)
     quality = model_quality(scored, by=["test_month", "train_rows", "learned"], weight=WEIGHT)
@@ -182,10 +180,3 @@ def _score_with_each(
     paired = examples.join(F.broadcast(small_table(examples.sparkSession, models, columns)), on)
     terms = (F.col(name) * F.col("weights")[i] for i, name in enumerate(MODEL_INPUTS))
     return add_scores(paired, sum(terms, F.col("intercept")))
-
-
-def _side_by_side(spark: SparkSession, work: Callable[[Any], Any], items: Iterable) -> list:
-    """``work`` for each item, on threads that keep the caller's job group and tags."""
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in running]

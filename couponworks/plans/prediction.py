@@ -2,9 +2,11 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
+from couponworks.concurrency import side_by_side
 from couponworks.model.logistic import RedemptionModel
 from couponworks.model.predictions import prediction_summary, prediction_table, submission_table
 from couponworks.model.selection import Tuning, tune
@@ -75,12 +77,17 @@ def prediction_job(
     """Fit and validate a model, and write it with both exports into a folder.
 
     Scoring is a few operations per row, so each export scores afresh rather than from a cache.
+    The exports run side by side, as each may end in a single writing task.
     """
     trained = train_model(log, calendar=calendar)
     model = trained.model
     model.save(log.sparkSession, f"{folder}/{outputs.MODEL}")
-    summary = write_predictions(model, new_coupons, f"{folder}/{outputs.PREDICTIONS}", single_file)
-    write_submission(model, new_coupons, f"{folder}/{outputs.SUBMISSION}", single_file)
+    writers = {outputs.PREDICTIONS: write_predictions, outputs.SUBMISSION: write_submission}
+    exports = [
+        partial(write, model, new_coupons, f"{folder}/{name}", single_file)
+        for name, write in writers.items()
+    ]
+    summary, _ = side_by_side(log.sparkSession, exports)
     table = prediction_table(model.score(new_coupons))
     return Prediction(model, trained.validation, table, summary)
 
