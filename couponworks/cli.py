@@ -73,7 +73,7 @@ _ARGUMENTS = {
     "--data": _path("a folder with tables named NAME.parquet or NAME.csv"),
     "--table": _path("the folder of the stored table"),
     "--quarantine": _path("the folder for rejected rows"),
-    "--model": _path("the JSON file of a model"),
+    "--model": _path("the JSON file of a model; for scoring also the folder of update-model"),
     "--out": _path("the output folder"),
     "--multi-line": _switch("quoted CSV fields may hold line breaks; files can then not be split"),
     "--no-header": _switch("the CSV merchant table has no header, as when this program saved it"),

@@ -194,7 +194,11 @@ def _merchant_table(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _model(spark: SparkSession, args: Namespace) -> RedemptionModel:
-    return RedemptionModel.load(spark, args.model) if args.model else BASELINE_MODEL
+    if args.model is None:
+        return BASELINE_MODEL
+    if StoredTable(spark, args.model).latest_version() is not None:
+        return learning.latest_model(spark, args.model)
+    return RedemptionModel.load(spark, args.model)
 
 
 def _saved(result: DataFrame, path: str | None) -> DataFrame:

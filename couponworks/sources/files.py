@@ -31,6 +31,11 @@ def fingerprint(spark: SparkSession, path: str) -> int | None:
     return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a path, which must exist, holds a data file that isn't empty."""
+    return fingerprint(spark, path) is not None
+
+
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Write a JSON object to a file, creating its folder if need be."""
     file_system, location = _locate(spark, path)

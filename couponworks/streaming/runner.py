@@ -12,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from couponworks.sources import files
-from couponworks.sources.logs import CSV_READ_OPTIONS, is_parquet
-from couponworks.sources.schemas import as_in_csv
+from couponworks.sources.logs import CSV_READ_OPTIONS, is_parquet, read_csv
+from couponworks.sources.schemas import OFFLINE_TEST, OFFLINE_TRAIN, as_in_csv
 from couponworks.sources.stored_table import StoredTable
 
 # A backlog is worked off in batches of this size, so that a stop loses little work.
@@ -37,7 +37,8 @@ def read_stream(
     """The files that are or will be at a path, with a declared schema.
 
     As in batch, a path that ends in ``.parquet`` is Parquet and any other is CSV with a header.
-    Files must appear whole, for example by a rename.
+    An in-shop CSV log takes the order of its columns from the files that are there at the start,
+    if any. Files must appear whole, for example by a rename.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is nothing to stream from at {path}")
@@ -52,8 +53,10 @@ def read_stream(
     pattern = f"{path[:-1]}[{path[-1]}]" if path[-1].isalnum() else path
     if is_parquet(path):
         return reader.schema(schema).parquet(pattern)
-    rows = reader.options(**CSV_READ_OPTIONS).csv(pattern, as_in_csv(schema), header=True)
-    return rows.toDF(*schema.names)
+    by_header = schema in (OFFLINE_TRAIN, OFFLINE_TEST) and files.has_data(spark, path)
+    layout = read_csv(spark, path).schema if by_header else schema
+    rows = reader.options(**CSV_READ_OPTIONS).csv(pattern, as_in_csv(layout), header=True)
+    return rows.toDF(*layout.names).select(schema.names)
 
 
 def append_rows(rows: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:

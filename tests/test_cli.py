@@ -14,7 +14,7 @@ from couponworks.plans.outputs import read_output
 from couponworks.queries import coupons, features, jobs, logs, merchants
 from couponworks.queries.catalog import all_queries
 from couponworks.queries.scoring import EXPORTED_PREDICTIONS_SQL
-from tests import made_up
+from tests import brute_force, made_up
 from tests.compare import assert_matches_sql, parts, rows_of, sql_rows, written_lines
 from tests.stops import stop_at_record
 
@@ -227,6 +227,18 @@ def test_stream(run, csv_dir, awkward_dir):
     assert_matches_sql(run("show TABLE"), coupons.COUPON_USAGE_SQL, awkward_dir)
 
 
+def test_a_streamed_model_scores_later_coupons(spark, run, out, tmp_path, csv_dir, awkward_dir):
+    models = tmp_path / "models"
+    run("stream update-model", f"--source={csv_dir}/offline_train.csv", f"--out={models}")
+    run("score NEW OUT", f"--model={models}")
+
+    train, new = (made_up.read_rows(awkward_dir, log) for log in ("offline_train", "offline_test"))
+    fit = brute_force.converged_fit(brute_force.design(train), brute_force.labels(train))
+    expected = brute_force.probabilities(brute_force.design(new), *fit)
+    written = [row.probability for row in read_output(spark, str(out), "submission").collect()]
+    assert sorted(written) == pytest.approx(sorted(expected), abs=1e-4)
+
+
 def test_sql_and_named_queries(spark, run, out, awkward_dir):
     statement = """
         SELECT count(*) AS n FROM online_log

@@ -88,6 +88,19 @@ def test_state_is_off_the_heap_and_the_session_is_left_as_it_was(spark, tmp_path
     assert any(metric.startswith("rocksdb") for metric in state["customMetrics"])
 
 
+def test_an_in_shop_csv_stream_follows_its_header(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+    schema = made_up.SCHEMAS["offline_train"]
+    assert read_stream(spark, str(inbox), schema).schema == schema
+
+    header = "Date,Date_received,Distance,Discount_rate,Coupon_id,Merchant_id,User_id"
+    (inbox / "first.csv").write_text(f"{header}\n20240125,20240105,1,0.9,7,m,u\n")
+    log = read_stream(spark, str(inbox), schema)
+    reports.keep_period_distribution(log, folder).awaitTermination()
+    assert rows_of(StoredTable(spark, folder).read()) == [("7", 0.0, 0.0, 1.0, 1)]
+
+
 def test_a_mistyped_source_is_an_error_and_not_an_idle_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Inbox(spark, tmp_path, "online_log").stream()
