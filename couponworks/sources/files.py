@@ -42,16 +42,21 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return fingerprint(spark, path) is not None
 
 
-def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
-    """Write a JSON object to a file, creating its folder if need be."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating its folder if need be."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(record).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
+    """Write a JSON object to a file, creating its folder if need be."""
+    write_bytes(spark, path, json.dumps(record).encode())
+
+
 def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The JSON object in a file, or None if the file is absent or was cut short.
 
