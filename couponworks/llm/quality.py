@@ -47,10 +47,10 @@ class SparseRows(NamedTuple):
 class Ftrl:
     """The settings of FTRL-Proximal (McMahan et al., 2013)."""
 
-    alpha: float = 0.5
+    alpha: float = 4.0
     beta: float = 0.5
-    l1: float = 0.02
-    l2: float = 1.0
+    l1: float = 0.3
+    l2: float = 0.05
     epochs: int = 4
 
     def fit(self, examples: list[tuple[np.ndarray, np.ndarray, float]]) -> np.ndarray:
