@@ -1,19 +1,20 @@
 """The online feed: CSV files of the online log, delivered line by line and at times twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from couponworks.functions.reuse import computed_once
-from couponworks.sources.logs import CSV_READ_OPTIONS
+from couponworks.functions.csv_lines import field_value, join_line, split_line
+from couponworks.functions.reuse import built_once, computed_once
 from couponworks.sources.schemas import ONLINE_LOG, as_in_csv
 from couponworks.sources.sinks import write_under_header
 
 # Lines that are equal in these columns are copies of each other.
 LINE_KEY = ("file_id", "line_no")
 
+# Up to this many file ids, of 8 bytes each, are broadcast. More are joined through a shuffle.
+BROADCAST_FILES = 4_000_000
+
 _HEADER_FIELDS = as_in_csv(ONLINE_LOG).names
-_PADDED_LINE = ", ".join(f"{name} string" for name in ("padding", *ONLINE_LOG.names, "malformed"))
-_MARK_MALFORMED = {"columnNameOfCorruptRecord": "malformed"}
 
 
 def body_lines(feed: DataFrame) -> DataFrame:
@@ -24,29 +25,45 @@ def body_lines(feed: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the seven log columns and ``reason``, which is null unless the line is no log row.
 
-    The reasons are ``wrong_field_count`` and ``repeated_header``. Fields stay untrimmed, and
-    empty ones are null.
+    The reasons are ``wrong_field_count`` and ``repeated_header``. Fields stay untrimmed, empty
+    and absent ones are null, and no line has any effect on another.
     """
-    # A leading empty field stops the parser from dropping a byte order mark, which it would do
-    # only in the first line of each task.
-    padded = F.concat(F.lit(","), "raw_line")
-    fields = F.from_csv(padded, _PADDED_LINE, CSV_READ_OPTIONS | _MARK_MALFORMED)
-    reason = F.when(F.col("fields.malformed").isNotNull(), "wrong_field_count").when(
-        F.col("fields.user_id") == _HEADER_FIELDS[0], "repeated_header"
-    )
-    return lines.withColumn("fields", computed_once(fields)).select(
-        *lines.columns, *(f"fields.{name}" for name in ONLINE_LOG.names), reason.alias("reason")
+    split = lines.withColumn("fields", computed_once(split_line(F.col("raw_line"))))
+    columns = {name: _field(number) for number, name in enumerate(ONLINE_LOG.names)}
+    reason = F.when(F.size("fields") != len(columns), "wrong_field_count").when(
+        F.col("user_id") == _HEADER_FIELDS[0], "repeated_header"
     )
+    return split.withColumns(columns).withColumn("reason", reason).drop("fields")
 
 
 def unpack_feed(feed: DataFrame, path: str) -> None:
     """Write the delivered lines, once each, as CSV files that ``read_online_log`` accepts.
 
-    The lines are not parsed. Deliveries differ widely in length, so they are repacked into files
-    of even size, each under one header. The folder must be new.
+    Each line keeps its first seven fields, so none can make a CSV reader fail. Deliveries differ
+    widely in length, so they are repacked into files of even size, each under one header. The
+    folder must be new.
     """
-    line = F.col("raw_line")
-    # The CSV reader skips a line of only tabs and the like; an empty last field keeps it a row.
-    line = F.when(line.rlike(r"^[\x00-\x20]*\z"), F.concat(line, F.lit(","))).otherwise(line)
-    lines = body_lines(feed).distinct().select(line.alias("line"))
+    rows = parse_lines(body_lines(feed).distinct())
+    lines = rows.select(join_line(map(F.col, ONLINE_LOG.names)).alias("line"))
     write_under_header(lines, ",".join(_HEADER_FIELDS), path, mode="errorifexists")
+
+
+def line_block() -> Column:
+    """Which run of 64 lines of its file a line is in."""
+    return F.shiftright("line_no", 6)
+
+
+def line_bit() -> Column:
+    """The bit that stands for a line within its block."""
+    return F.expr("shiftleft(1L, CAST(line_no & 63 AS INT))")
+
+
+def as_bits(lines: DataFrame) -> DataFrame:
+    """Which lines there are, copies aside, as the ``bits`` of each ``file_id`` and ``block``."""
+    blocks = lines.groupBy("file_id", line_block().alias("block"))
+    return blocks.agg(F.bit_or(line_bit()).alias("bits"))
+
+
+@built_once
+def _field(number: int) -> Column:
+    return field_value(F.get("fields", number))

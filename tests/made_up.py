@@ -59,6 +59,8 @@ BROKEN_LINES = [
     '"","","","","","",""',
     ",2,1,7,0.9,20240101,20240102",
     "x," * 25_000,
+    "u,m,1,7,0.9\uffff,20240101,20240102",
+    "\0u,m,1,\0,0.9,20240101,20240102",
 ]
 
 
