@@ -14,13 +14,17 @@ from couponworks.operators.consumption import filter_redeemed
 from couponworks.operators.coupons import coupon_usage_counts
 from couponworks.operators.merchants import merchant_consumption, sum_per_merchant
 from couponworks.operators.tables import stack_named
-from couponworks.sources.feed import LINE_KEY, body_lines, parse_lines
+from couponworks.sources.feed import BROADCAST_FILES, LINE_KEY, as_bits, body_lines, parse_lines
 from couponworks.sources.stored_table import StoredTable
 from couponworks.sources.views import small_table
 
 logger = logging.getLogger(__name__)
 
 
+class FileHasGrown(RuntimeError):
+    """A file that was merged before has come again with lines that would be lost."""
+
+
 def start_merchant_table(table: StoredTable, history: DataFrame) -> None:
     """Store a merchant table, summed per merchant, unless the table was started before."""
     if table.latest_version() is None:
@@ -59,29 +63,34 @@ def start_coupon_usage(table: StoredTable, online_log: DataFrame) -> None:
 def merge_coupon_usage(table: StoredTable, feed: DataFrame) -> bool:
     """Add the redemptions in the feed's new files. Returns False if every file is in already.
 
-    A file is applied once, so the feed must hold its files whole. ``added_count`` is the part of
+    A file is applied once, so the feed must hold its files whole: if a known file comes with more
+    lines than it had, the merge fails and changes nothing. ``added_count`` is the part of
     ``usage_count`` that came from feeds.
 
     The next version's list of files is written before its counts, and only the list of the
     version in force is ever read. A stop between the two therefore applies nothing.
     """
     version = table.current_version()
-    applied = applied_files(table, version)
-    unseen = feed.select("file_id").distinct().join(applied, "file_id", "left_anti")
-    listed = applied.unionByName(unseen.withColumn("version", F.lit(version + 1)))
+    applied = applied_files(table, version).select("file_id", "version", "line_count")
+    delivered = as_bits(feed).groupBy("file_id").agg(F.sum(F.bit_count("bits")).alias("delivered"))
+    listed = applied.join(delivered, "file_id", "full").select(
+        "file_id",
+        F.coalesce("version", F.lit(version + 1)).alias("version"),
+        F.coalesce("line_count", "delivered").alias("line_count"),
+        (F.col("delivered") > F.col("line_count")).alias("has_grown"),
+    )
     _file_lists(table).replace(version + 1, listed)
-    new_files = applied_files(table, version + 1).where(F.col("version") > version)
-    if new_files.isEmpty():
+    listed, is_new = applied_files(table, version + 1), F.col("version") > version
+    grown = F.min(F.when(F.col("has_grown"), F.col("file_id")))
+    new_count, grown_file = listed.agg(F.count_if(is_new), grown).first()
+    if grown_file is not None:
+        raise FileHasGrown(f"File {grown_file} has more lines than when it was merged")
+    if new_count == 0:
         logger.info("The feed has no new files")
         return False
 
-    rows = parse_lines(body_lines(feed)).where(F.col("reason").isNull())
-    redemptions = filter_redeemed(rows).select(*LINE_KEY, "coupon_id").distinct()
-    # Counting comes first, so that a very long file is no hot key of the join. Spark moves the
-    # join down to the scan when the list of files is small enough to broadcast.
-    per_file = redemptions.groupBy("file_id", "coupon_id").agg(F.count("*").alias("added_count"))
-    added = per_file.join(new_files, "file_id", "left_semi").select(
-        "coupon_id", F.col("added_count").alias("usage_count"), "added_count"
+    added = redemptions_in_files(feed, listed.where(is_new), new_count).select(
+        "coupon_id", F.lit(1).alias("usage_count"), F.lit(1).alias("added_count")
     )
     sums = [F.sum(name).alias(name) for name in ("usage_count", "added_count")]
     merged = table.read(version).unionByName(added).groupBy("coupon_id").agg(*sums)
@@ -89,10 +98,24 @@ def merge_coupon_usage(table: StoredTable, feed: DataFrame) -> bool:
     return True
 
 
+def redemptions_in_files(feed: DataFrame, files: DataFrame, file_count: int) -> DataFrame:
+    """The redemptions on the lines of some files, once each. No other line is parsed."""
+    lines, wanted = body_lines(feed), files.select("file_id")
+    if file_count <= BROADCAST_FILES:
+        lines = lines.join(F.broadcast(wanted), "file_id", "left_semi")
+    else:
+        # The shuffle goes by stretches of lines, so that a very long file is no hot key.
+        lines = lines.withColumn("stretch", F.shiftright("line_no", 16))
+        stretches = lines.select("file_id", "stretch").distinct().join(wanted, "file_id")
+        lines = lines.join(stretches, ["file_id", "stretch"], "left_semi")
+    rows = parse_lines(lines).where(F.col("reason").isNull())
+    return filter_redeemed(rows).select(*LINE_KEY, "coupon_id").distinct()
+
+
 def applied_files(table: StoredTable, version: int) -> DataFrame:
-    """The ``file_id`` of each file in a version of the usage counts, and the version it entered."""
+    """The files in a version of the usage counts, with their lines and the version they entered."""
     if version == 0:
-        return small_table(table.spark, [], "file_id bigint, version int")
+        return small_table(table.spark, [], "file_id bigint, version int, line_count bigint")
     return _file_lists(table).read(version)
 
 

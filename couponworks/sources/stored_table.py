@@ -1,5 +1,6 @@
 """A Parquet table that jobs can change without readers ever seeing half a change."""
 
+from collections.abc import Callable
 from functools import reduce
 from typing import Any
 
@@ -68,6 +69,20 @@ class StoredTable:
         base = self._commit(version - 1)["base"] if version > 0 else 0
         self._write(version, rows, base=base, keys=[], notes={})
 
+    def fold_in(
+        self, version: int, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Commit ``rows`` in addition to the stored rows, for a table that every batch reads.
+
+        Like the carries of a binary counter, ``fold`` merges the rows with the newest folders. So
+        after n versions a reader opens log2(n) folders, and no row was written more often.
+        """
+        numbers = self._needed(self._commit(version - 1)) if version > 0 else []
+        n_kept = len(numbers) - (version ^ (version + 1)).bit_length() + 1
+        if folded := [self._folder(number) for number in numbers[n_kept:]]:
+            rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(*folded))
+        self._write(version, fold(rows), earlier=numbers[:n_kept], base=version, keys=[], notes={})
+
     def upsert(self, version: int, rows: DataFrame, keys: list[str]) -> None:
         """Commit ``rows`` in place of the stored rows with the same keys; null matches null."""
         if version == 0:
@@ -81,8 +96,9 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that the latest version no longer needs, for a retention job to expire."""
-        base = self._commit(None)["base"]
-        return [self._folder(number) for number in self._numbers() if number < base]
+        commit = self._commit(None)
+        unneeded = sorted(set(self._numbers()) - set(self._needed(commit)))
+        return [self._folder(number) for number in unneeded if number < commit["version"]]
 
     def _write(self, version: int, rows: DataFrame, **commit: Any) -> None:
         rows.write.mode("overwrite").parquet(self._folder(version))
@@ -104,7 +120,11 @@ class StoredTable:
         return self.spark.read.schema(StructType.fromJson(commit["schema"]))
 
     def _folders(self, commit: dict[str, Any]) -> list[str]:
-        return [self._folder(version) for version in range(commit["base"], commit["version"] + 1)]
+        return [self._folder(version) for version in self._needed(commit)]
+
+    @staticmethod
+    def _needed(commit: dict[str, Any]) -> list[int]:
+        return [*commit.get("earlier", []), *range(commit["base"], commit["version"] + 1)]
 
     def _numbers(self) -> list[int]:
         names = files.child_names(self.spark, self.path)

@@ -2,25 +2,31 @@
 
 A line may be delivered again at any time, so no watermark can end the memory of it, and
 ``dropDuplicates`` would keep a state entry for every line ever seen. Lines are numbered, though,
-so this job remembers them as single bits, 64 to a row, in a Parquet table.
+so this job remembers them as single bits, 64 to a row, in a Parquet table. That table is kept in a
+few folders and sorted by file, so a batch reads only the row groups that hold its files.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from couponworks.sources.feed import LINE_KEY, body_lines, parse_lines
+from couponworks.sources.feed import (
+    BROADCAST_FILES,
+    LINE_KEY,
+    as_bits,
+    body_lines,
+    line_bit,
+    line_block,
+    parse_lines,
+)
 from couponworks.sources.schemas import ONLINE_FEED, ONLINE_LOG
 from couponworks.sources.stored_table import StoredTable
 from couponworks.streaming.runner import for_each_batch
 
 _ACCEPTED, _QUARANTINE, _SEEN = "accepted", "quarantine", "seen"
 
-# Up to this many file ids, of 8 bytes each, are broadcast. More are joined through a shuffle.
-BROADCAST_FILES = 4_000_000
-
 
 def ingest_feed(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Store each delivered line once: parsed if it is a log row, else with its text and reason."""
@@ -43,24 +49,26 @@ def _load_batch(folder: str, delivered: DataFrame, batch: int) -> None:
     What is new depends only on earlier batches, so a batch that is run again finds the same.
     """
     spark = delivered.sparkSession
-    lines = body_lines(delivered).distinct()
+    lines, memory = body_lines(delivered).distinct(), StoredTable(spark, f"{folder}/{_SEEN}")
     if batch > 0:
-        seen = _of_same_files(StoredTable(spark, f"{folder}/{_SEEN}").read(batch - 1), delivered)
-        same_block = (lines["file_id"] == seen["file_id"]) & (_block() == seen["block"])
-        lines = lines.join(seen, same_block & (seen["bits"].bitwiseAND(_bit()) != 0), "left_anti")
+        seen = _of_same_files(memory.read(batch - 1), delivered)
+        same_block = (lines["file_id"] == seen["file_id"]) & (line_block() == seen["block"])
+        is_seen = seen["bits"].bitwiseAND(line_bit()) != 0
+        lines = lines.join(seen, same_block & is_seen, "left_anti")
 
     broken = F.col("reason").isNotNull()
     parsed = parse_lines(lines).withColumn("raw_line", F.when(broken, F.col("raw_line"))).persist()
     additions = {
         _ACCEPTED: parsed.where(~broken).select(*LINE_KEY, *ONLINE_LOG.names),
         _QUARANTINE: parsed.where(broken).select(*ONLINE_FEED.names, "reason"),
-        _SEEN: _as_bits(parsed),
     }
     try:
         for name, rows in additions.items():
             table = StoredTable(spark, f"{folder}/{name}")
             if not table.has_version(batch):
                 table.append(batch, rows)
+        if not memory.has_version(batch):
+            memory.fold_in(batch, as_bits(parsed), _compacted)
     finally:
         parsed.unpersist()
 
@@ -68,18 +76,15 @@ def _load_batch(folder: str, delivered: DataFrame, batch: int) -> None:
 def _of_same_files(seen: DataFrame, delivered: DataFrame) -> DataFrame:
     """The rows of ``seen`` that concern a batch, so that the others needn't be shuffled."""
     file_ids = delivered.select(F.col("file_id").alias("delivered_id")).distinct()
-    if file_ids.count() <= BROADCAST_FILES:
+    count, lowest, highest = file_ids.agg(
+        F.count("*"), F.min("delivered_id"), F.max("delivered_id")
+    ).first()
+    if count <= BROADCAST_FILES:
         file_ids = F.broadcast(file_ids)
-    return seen.join(file_ids, F.col("file_id") == F.col("delivered_id"), "left_semi")
-
-
-def _as_bits(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("file_id", _block().alias("block")).agg(F.bit_or(_bit()).alias("bits"))
-
-
-def _block() -> Column:
-    return F.shiftright("line_no", 6)
+    in_range = seen.where(F.col("file_id").between(F.lit(lowest), F.lit(highest)))
+    return in_range.join(file_ids, F.col("file_id") == F.col("delivered_id"), "left_semi")
 
 
-def _bit() -> Column:
-    return F.expr("shiftleft(1L, CAST(line_no & 63 AS INT))")
+def _compacted(seen: DataFrame) -> DataFrame:
+    blocks = seen.repartitionByRange("file_id", "block").groupBy("file_id", "block")
+    return blocks.agg(F.bit_or("bits").alias("bits")).sortWithinPartitions("file_id", "block")

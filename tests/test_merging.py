@@ -41,10 +41,11 @@ def test_an_old_merchant_delivery_is_still_known_after_a_newer_one(spark, small_
     assert twice == 2 * once > 0
 
 
-@pytest.mark.parametrize("broadcast_bytes", ["10MB", "-1"])
+@pytest.mark.parametrize(("broadcast_bytes", "broadcast_files"), [("10MB", 100), ("-1", 0)])
 def test_feed_files_count_once_in_any_grouping(
-    spark, settings, awkward_dir, table, broadcast_bytes
+    spark, settings, monkeypatch, awkward_dir, table, broadcast_bytes, broadcast_files
 ):
+    monkeypatch.setattr(merging, "BROADCAST_FILES", broadcast_files)
     feed = inputs.online_feed(spark, awkward_dir)
     first, second, third = (row.file_id for row in feed.select("file_id").distinct().collect())
     merging.start_coupon_usage(table, inputs.online_log(spark, awkward_dir))
@@ -54,7 +55,7 @@ def test_feed_files_count_once_in_any_grouping(
             assert merging.merge_coupon_usage(table, feed.where(feed.file_id.isin(delivered)))
         assert not merging.merge_coupon_usage(table, feed)
     assert_matches_sql(table.read(), jobs.MERGED_COUPON_USAGE_SQL, awkward_dir)
-    applied = merging.applied_files(table, table.latest_version())
+    applied = merging.applied_files(table, table.latest_version()).select("file_id", "version")
     assert dict(rows_of(applied)) == {third: 1, first: 2, second: 3}
 
 
@@ -69,6 +70,25 @@ def test_feed_merge_resumes_after_a_stop(spark, awkward_dir, table, record, afte
     assert_matches_sql(table.read(), jobs.MERGED_COUPON_USAGE_SQL, awkward_dir)
 
 
+def test_a_known_file_that_has_grown_fails_the_merge(spark, awkward_dir, table):
+    feed = inputs.online_feed(spark, awkward_dir)
+    merging.start_coupon_usage(table, inputs.online_log(spark, awkward_dir))
+    first_lines = feed.where("line_no <= 20")
+    assert merging.merge_coupon_usage(table, first_lines)
+    assert not merging.merge_coupon_usage(table, first_lines.union(first_lines))
+    with pytest.raises(merging.FileHasGrown, match=str(2**40)):
+        merging.merge_coupon_usage(table, feed)
+    assert table.latest_version() == 1
+
+
+@pytest.mark.parametrize("file_count", [1, merging.BROADCAST_FILES + 1])
+def test_only_the_lines_of_new_files_are_parsed(spark, small_dir, capsys, file_count):
+    feed, files = inputs.online_feed(spark, small_dir), spark.range(1).toDF("file_id")
+    merging.redemptions_in_files(feed, files, file_count).explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("regexp_extract_all") < plan.index("LeftSemi")
+
+
 def test_a_table_must_be_started_before_a_merge(spark, small_dir, table):
     with pytest.raises(FileNotFoundError, match="not been started"):
         merging.merge_coupon_usage(table, inputs.online_feed(spark, small_dir))

@@ -47,3 +47,12 @@ def test_a_table_without_versions_cannot_be_read(spark, tmp_path):
     assert table.latest_version() is None
     with pytest.raises(FileNotFoundError):
         table.read()
+
+
+def test_folding_keeps_few_folders_over_40_versions(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for version in range(40):
+        table.fold_in(version, spark.range(version, version + 1), lambda rows: rows.coalesce(1))
+        assert len(table.read().inputFiles()) == (version + 1).bit_count()
+    assert sorted(row.id for row in table.read().collect()) == list(range(40))
+    assert len(table.superseded_folders()) == 38
