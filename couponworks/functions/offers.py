@@ -39,7 +39,7 @@ def face_value(offer: ColumnOrName) -> Column:
     """A number gives itself, ``a:b`` gives b, ``a:b:c`` gives b/a if a > 0; otherwise null."""
     parts = part_count(offer)
     divisor = F.when(parts <= 2, 1.0).when(parts == 3, _spend_or_zero(offer))
-    return F.try_divide(to_number(amount_part(offer)), divisor)
+    return _quotient(to_number(amount_part(offer)), divisor)
 
 
 @built_once
@@ -48,7 +48,7 @@ def fraction_saved(offer: ColumnOrName) -> Column:
     parts = part_count(offer)
     amount = to_number(amount_part(offer))
     divisor = F.when(parts == 1, 1.0).when(parts <= 3, _spend_or_zero(offer))
-    return F.try_divide(F.when(parts == 1, 1 - amount).otherwise(amount), divisor)
+    return _quotient(F.when(parts == 1, 1 - amount).otherwise(amount), divisor)
 
 
 @built_once
@@ -80,6 +80,12 @@ def is_whole_amount_off(offer: ColumnOrName) -> Column:
     return matches(offer, r"(?!0+:)[0-9]{1,9}:[0-9]{1,9}(?::[^:]*)?")
 
 
+def _quotient(amount: Column, divisor: Column) -> Column:
+    """Null for a divisor of 0, and for a quotient too large for a double."""
+    quotient = F.try_divide(amount, divisor)
+    return F.nullif(F.nullif(quotient, F.lit(float("inf"))), F.lit(float("-inf")))
+
+
 def _spend_or_zero(offer: ColumnOrName) -> Column:
-    """The spend if it is a positive number, else 0, which ``try_divide`` turns into null."""
+    """The spend if it is a positive number, else 0, which gives no quotient."""
     return F.greatest(to_number(spend_part(offer)), F.lit(0.0))

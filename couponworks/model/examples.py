@@ -58,9 +58,9 @@ def count_examples(log: DataFrame, *keys: str, calendar: bool = False) -> DataFr
     return groups.agg(F.count("*").alias(WEIGHT))
 
 
-def pool_examples(*counted: DataFrame) -> DataFrame:
+def pool_examples(*counted: DataFrame, inputs: tuple[str, ...] = MODEL_INPUTS) -> DataFrame:
     """Counted examples added up, over several tables and over whatever else they were keyed by."""
-    return stack(counted).groupBy(*MODEL_INPUTS, "label").agg(F.sum(WEIGHT).alias(WEIGHT))
+    return stack(counted).groupBy(*inputs, "label").agg(F.sum(WEIGHT).alias(WEIGHT))
 
 
 def _draw(log: DataFrame, seed: int) -> Column:

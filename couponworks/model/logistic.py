@@ -27,16 +27,20 @@ COEFFICIENT_COLUMNS = ", ".join(f"{name} double" for name in ("intercept", *WEIG
 
 @dataclass(frozen=True)
 class RedemptionModel:
-    """An intercept and six weights for the unscaled inputs.
+    """An intercept and a weight for each of the unscaled ``inputs``, by default the six usual.
 
     ``calendar`` says by which rules the inputs are derived, so a saved model can't be applied to
-    the wrong ones. Scoring is a column expression, for batch and streaming tables alike.
+    the wrong ones. A fitted model also has the ``penalty`` and ``l1_share`` of its fit. Scoring is
+    a column expression, for batch and streaming tables alike.
     """
 
     intercept: float
     weights: tuple[float, ...]
     calendar: bool = False
     iterations: int = 0
+    penalty: float | None = None
+    l1_share: float | None = None
+    inputs: tuple[str, ...] = MODEL_INPUTS
 
     def score(self, log: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add the model inputs, ``margin``, ``prob`` and ``prediction`` to in-shop log rows."""
@@ -46,14 +50,16 @@ class RedemptionModel:
         """Add ``margin``, ``prob`` and ``prediction`` to rows that have the model inputs."""
         terms = (
             F.col(name) * weight
-            for name, weight in zip(MODEL_INPUTS, self.weights, strict=True)
+            for name, weight in zip(self.inputs, self.weights, strict=True)
             if weight != 0
         )
         return add_scores(inputs, sum(terms, F.lit(float(self.intercept))), threshold)
 
     def coefficients(self) -> dict[str, float]:
         """The intercept and the weights under their report names."""
-        return {"intercept": self.intercept, **dict(zip(WEIGHT_NAMES, self.weights))}
+        usual = dict(zip(MODEL_INPUTS, WEIGHT_NAMES))
+        names = (usual.get(name, f"weight_{name}") for name in self.inputs)
+        return {"intercept": self.intercept, **dict(zip(names, self.weights))}
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as one JSON file, replacing any earlier one."""
@@ -65,7 +71,7 @@ class RedemptionModel:
         record = files.read_record(spark, path)
         if record is None:
             raise FileNotFoundError(f"There is no complete model at {path}")
-        return cls(**{**record, "weights": tuple(record["weights"])})
+        return cls(**{key: tuple(v) if isinstance(v, list) else v for key, v in record.items()})
 
 
 # Fixed weights for scoring before a model has been fitted, and as a yardstick for fitted ones.

@@ -28,6 +28,7 @@ from couponworks.model.examples import (
 from couponworks.model.logistic import RedemptionModel, add_scores
 from couponworks.model.predictions import from_mllib
 from couponworks.model.training import (
+    CONVERGED_FIT,
     QUICK_FIT,
     FitSettings,
     HoldoutFit,
@@ -41,9 +42,7 @@ from couponworks.workspace import materialize
 
 PENALTIES = (0.001, 0.01, 0.1)
 L1_SHARES = (0.0, 0.5, 1.0)
-
-# Further iterations would move an AUC only in its fifth decimal.
-TRIAL_FIT = FitSettings(max_iterations=100, tolerance=1e-4)
+TRIAL_FIT = FitSettings(max_iterations=100)
 
 
 @dataclass(frozen=True)
@@ -95,8 +94,9 @@ def tune(
         for number, settings in enumerate(grid)
     ]
     columns = "penalty double, l1_share double, mean_auc double, is_best boolean"
-    model = TrainingSet(examples, calendar).fit(grid[best])
-    return Tuning(small_table(spark, rows, columns), grid[best], model)
+    final = replace(CONVERGED_FIT, penalty=grid[best].penalty, l1_share=grid[best].l1_share)
+    model = TrainingSet(materialize(pool_examples(examples)), calendar).fit(final)
+    return Tuning(small_table(spark, rows, columns), final, model)
 
 
 def backtest(
@@ -109,7 +109,8 @@ def backtest(
     months = sorted(row.test_month for row in examples.select("test_month").distinct().collect())
 
     def fit_before(month: str) -> dict[str, Any]:
-        earlier = TrainingSet(examples.where(F.col("test_month") < month), calendar)
+        pooled = pool_examples(examples.where(F.col("test_month") < month))
+        earlier = TrainingSet(materialize(pooled), calendar)
         return {
             "test_month": month,
             "train_rows": earlier.row_count,

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from couponworks.model.evaluation import model_quality
@@ -44,23 +44,18 @@ class TrainingSet:
     fit on the rows.
     """
 
-    def __init__(self, examples: DataFrame, calendar: bool = False):
-        self.calendar = calendar
+    def __init__(
+        self, examples: DataFrame, calendar: bool = False, inputs: tuple[str, ...] = MODEL_INPUTS
+    ):
+        self.calendar, self.inputs = calendar, inputs
         weight = F.col(WEIGHT)
-        moments = [
-            F.struct(
-                (F.min(name) < F.max(name)).alias("varies"),
-                F.sum(weight.cast("double") * F.col(name)).alias("total"),
-                F.sum(weight * F.pow(name, 2)).alias("squares"),
-            )
-            for name in MODEL_INPUTS
-        ]
         sizes = (F.count("*"), F.sum(weight), F.sum(weight * F.col("label")))
-        distinct, rows, positives, *moments = examples.agg(*sizes, *moments).first()
+        ranges = (F.struct(F.min(name), F.max(name)) for name in inputs)
+        distinct, rows, positives, *ranges = examples.agg(*sizes, *ranges).first()
         self.row_count: int = rows or 0
         self.positive_count: int = positives or 0
-        self.spreads = tuple(self._sample_stddev(*moment) for moment in moments)
         self.examples = examples.coalesce(distinct // _EXAMPLES_PER_TASK + 1)
+        self.spreads = self._sample_stddevs(ranges)
 
     @property
     def has_both_labels(self) -> bool:
@@ -70,7 +65,7 @@ class TrainingSet:
     def fit(self, settings: FitSettings = QUICK_FIT) -> RedemptionModel:
         """Fit a model. An input that never varies gets the weight 0."""
         if not self.has_both_labels:
-            return self._base_rate_model()
+            return self._model(settings, self._base_log_odds(), (0.0,) * len(self.inputs), 0)
         fitted = LogisticRegression(
             weightCol=WEIGHT,
             standardization=False,
@@ -81,8 +76,7 @@ class TrainingSet:
         ).fit(self._standardized)
         pairs = zip(fitted.coefficients.toArray().tolist(), self.spreads)
         weights = tuple(value / spread if spread else 0.0 for value, spread in pairs)
-        iterations = fitted.summary.totalIterations
-        return RedemptionModel(fitted.intercept, weights, self.calendar, iterations)
+        return self._model(settings, fitted.intercept, weights, fitted.summary.totalIterations)
 
     def objective(self, model: RedemptionModel, settings: FitSettings) -> float:
         """What the fit minimizes: the mean log loss plus the elastic-net penalty."""
@@ -97,26 +91,36 @@ class TrainingSet:
 
     @cached_property
     def _standardized(self) -> DataFrame:
-        pairs = zip(MODEL_INPUTS, self.spreads)
+        pairs = zip(self.inputs, self.spreads)
         values = F.array([F.col(name) / spread if spread else F.lit(0.0) for name, spread in pairs])
         return self.examples.select(array_to_vector(values).alias("features"), "label", WEIGHT)
 
-    def _sample_stddev(self, varies: bool | None, total: float, squares: float) -> float:
-        if not varies:
-            return 0.0
-        if not math.isfinite(squares):
-            logger.warning("An input has values too large to standardize, and is left out")
-            return 0.0
-        return math.sqrt(max(squares - total / self.row_count * total, 0) / (self.row_count - 1))
-
-    def _base_rate_model(self) -> RedemptionModel:
+    def _sample_stddevs(self, ranges: list[Row]) -> tuple[float, ...]:
+        """Each input's spread, in units of its largest magnitude so that no square overflows."""
+        weight, rows, spreads = F.col(WEIGHT), self.row_count, []
+        for name, (lowest, highest) in zip(self.inputs, ranges):
+            if lowest == highest:
+                spreads.append(F.lit(0.0))
+                continue
+            unit = float(max(-lowest, highest))
+            value = F.col(name) / unit
+            squares = F.sum(weight * value * value) - F.pow(F.sum(weight * value), 2) / rows
+            spreads.append(F.sqrt(F.greatest(squares, F.lit(0.0)) / (rows - 1)) * unit)
+        return tuple(self.examples.agg(*spreads).first())
+
+    def _model(
+        self, settings: FitSettings, intercept: float, weights: tuple[float, ...], iterations: int
+    ) -> RedemptionModel:
+        setting = (settings.penalty, settings.l1_share)
+        return RedemptionModel(intercept, weights, self.calendar, iterations, *setting, self.inputs)
+
+    def _base_log_odds(self) -> float:
         logger.warning(
             "%d of %d training rows are redeemed, so the model can only give their base rate",
             self.positive_count,
             self.row_count,
         )
-        odds = (self.positive_count + 0.5) / (self.row_count - self.positive_count + 0.5)
-        return RedemptionModel(math.log(odds), (0.0,) * len(MODEL_INPUTS), self.calendar)
+        return math.log((self.positive_count + 0.5) / (self.row_count - self.positive_count + 0.5))
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from couponworks.queries import sql_terms as sql
 _PARTS = "len(string_split(discount_rate, ':'))"
 _A = sql.number("split_part(discount_rate, ':', 1)")
 _B = sql.number("split_part(discount_rate, ':', 2)")
-_B_OVER_A = f"CASE WHEN {_A} > 0 THEN {_B} / {_A} END"
+_B_OVER_A = f"CASE WHEN {_A} > 0 AND isfinite({_B} / {_A}) THEN {_B} / {_A} END"
 _DIGITS = "CAST(CASE WHEN date_received SIMILAR TO '[0-9]{8}' THEN date_received END AS INT)"
 
 _DISCOUNT = f"CASE {_PARTS} WHEN 1 THEN {_A} WHEN 2 THEN {_B} WHEN 3 THEN {_B_OVER_A} END"

@@ -45,7 +45,7 @@ def discount(offer, calendar=False):
     if len(parts) == 2 and not calendar:
         return parts[1]
     if len(parts) in (2, 3) and None not in parts[:2] and parts[0] > 0:
-        return parts[1] / parts[0]
+        return number(str(parts[1] / parts[0]))
     return None
 
 
