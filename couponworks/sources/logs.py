@@ -4,13 +4,16 @@ A path that ends in ``.parquet`` is read as Parquet, and any other as CSV. Eithe
 or a folder of files. All readers return the column names of ``schemas``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from couponworks.sources import schemas
+from couponworks.sources import files, schemas
 
-# Quotes are doubled inside quoted fields. A broken line yields the fields it has, however many.
+# Quotes are doubled inside quoted fields, and a broken line yields the fields it has. Spark's
+# parser needs a bound on them, and fails the read beyond it; ``feed`` takes lines of any length.
 CSV_READ_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
 
 # The column that tells rows apart by their place in the input, even if their values are equal.
@@ -40,14 +43,14 @@ def read_csv(
     """
     reader = spark.read.options(**CSV_READ_OPTIONS, header=header, multiLine=multi_line)
     if schema is None:
-        return _as_text_log(reader.csv(path, enforceSchema=False))
+        return as_text_log(reader.csv(path, enforceSchema=False))
     return reader.csv(path, schemas.as_in_csv(schema)).toDF(*schema.names)
 
 
 def read_online_log(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
     """The online log as seven text columns; CSV has a header and is bound by position."""
     if is_parquet(path):
-        return _as_text_log(spark.read.parquet(path))
+        return as_text_log(spark.read.parquet(path))
     return read_csv(spark, path, schemas.ONLINE_LOG, multi_line=multi_line)
 
 
@@ -59,12 +62,13 @@ def read_offline_log(
     Types are not inferred: that takes a second pass and turns offers like ``20:5`` into times.
 
     ``with_row_key`` adds the column on which random splits are drawn. For Parquet it comes from
-    the file's name and the row's index, so it is the same on any cluster. CSV rows have no index;
-    there it is the row's place in the scan, which holds as long as the files are split alike.
+    the file's path within the table and the row's index, so it is the same on any cluster and for
+    a copy of the table. CSV rows have no index; there it is the row's place in the scan, which
+    holds as long as the files are split alike.
     """
     if is_parquet(path):
-        log = _as_text_log(spark.read.parquet(path))
-        row_key = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        log = as_text_log(spark.read.parquet(path))
+        row_key = F.xxhash64(_path_within(spark, path), "_metadata.row_index")
     else:
         log = read_csv(spark, path, multi_line=multi_line)
         row_key = F.monotonically_increasing_id()
@@ -92,11 +96,19 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, schemas.ONLINE_FEED)
 
 
-def _standard_name(header: str) -> str:
-    return _COLUMN_OF_HEADER.get(header.strip("\N{BYTE ORDER MARK} ").lower(), header)
-
-
-def _as_text_log(raw: DataFrame) -> DataFrame:
+def as_text_log(raw: DataFrame) -> DataFrame:
     """All columns as text, renamed where they are spelled as in CSV headers, such as ``Date``."""
     columns = [raw[f"`{name}`"].cast("string").alias(_standard_name(name)) for name in raw.columns]
     return raw.select(columns)
+
+
+def _path_within(spark: SparkSession, table_path: str) -> Column:
+    """The path of a row's file below the table, or below the first wildcard of a pattern."""
+    root = re.sub(r"/?[^/]*[*?\[{].*", "", table_path) or "."
+    depth = files.full_uri(spark, root).replace(":///", ":/").rstrip("/").count("/")
+    path = F.col("_metadata.file_path")
+    return F.substr(path, F.length(F.substring_index(path, "/", depth + 1)) + 1)
+
+
+def _standard_name(header: str) -> str:
+    return _COLUMN_OF_HEADER.get(header.strip("\N{BYTE ORDER MARK} ").lower(), header)
