@@ -13,7 +13,10 @@ from couponworks.operators.coupons import sum_per_coupon
 from couponworks.operators.merchants import sum_per_merchant
 from couponworks.plans import outputs, prediction, reports
 from couponworks.sources import files
-from couponworks.sources.logs import is_parquet, read_offline_log, read_online_log
+from couponworks.sources.logs import read_offline_log, read_online_log
+from couponworks.sources.schemas import MERCHANT_TABLE
+from couponworks.sources.sinks import read_saved_csv
+from couponworks.sources.views import small_table
 from couponworks.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -29,11 +32,11 @@ class JobFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Job:
-    """An output, the paths it is made from, and the function that writes it to a given path."""
+    """An output, the paths it is made from, and what writes it to a path and counts its rows."""
 
     output: str
     inputs: list[str]
-    write: Callable[[str], None]
+    write: Callable[[str], int]
 
 
 def run_all_jobs(
@@ -46,7 +49,7 @@ def run_all_jobs(
     multi_line: bool = False,
     single_file: bool = True,
 ) -> DataFrame:
-    """Write all six outputs from the paths of the three logs, and count the rows in their files.
+    """Write all six outputs from the paths of the three logs, and count the rows of each.
 
     After a stop or a failure, the same call keeps the finished outputs and writes the others.
     """
@@ -68,16 +71,15 @@ class _Attempt:
     _fingerprints: dict[str, int | None] = field(default_factory=dict, init=False, repr=False)
 
     def run(self) -> DataFrame:
-        jobs = self._jobs()
-        for job in jobs:
+        counts = []
+        for job in self._jobs():
             try:
-                self._run_unless_finished(job)
+                row_count = self._run_unless_finished(job)
             except Exception as error:
                 raise JobFailed(job.output, error) from error
-        logs = (self.online_log, self.offline_train, self.offline_test)
-        may_break_lines = self.multi_line or any(map(is_parquet, logs))
-        tables = [job.output for job in jobs if job.output != outputs.MODEL]
-        return outputs.count_outputs(self.spark, self.folder, tables, may_break_lines)
+            if job.output != outputs.MODEL:
+                counts.append({"output_name": job.output, "row_count": row_count})
+        return small_table(self.spark, counts, outputs.ROW_COUNTS)
 
     def _jobs(self) -> list[Job]:
         merchant_table = f"{self.folder}/{outputs.MERCHANT_CONSUMPTION}"
@@ -92,8 +94,8 @@ class _Attempt:
             Job(outputs.SUBMISSION, [model, self.offline_test], self._submission),
         ]
 
-    def _run_unless_finished(self, job: Job) -> None:
-        """An output is finished if its record fits its files, its inputs and the options.
+    def _run_unless_finished(self, job: Job) -> int:
+        """The rows of an output, which is finished if its record fits files, inputs and options.
 
         The record is written last, so a half-written output never has one that fits.
         """
@@ -104,14 +106,16 @@ class _Attempt:
             "multi_line": self.multi_line,
             "single_file": self.single_file,
         }
-        record = files.read_record(self.spark, record_path)
-        if record and files.exists(self.spark, path):
+        record = files.read_record(self.spark, record_path) or {}
+        row_count = record.pop("row_count", None)
+        if row_count is not None and files.exists(self.spark, path):
             if record == made_from | {"output": files.fingerprint(self.spark, path)}:
                 logger.info("Keeping %s, which is finished", job.output)
-                return
+                return row_count
         logger.info("Writing %s", job.output)
-        job.write(path)
-        files.write_record(self.spark, record_path, made_from | {"output": self._fingerprint(path)})
+        record = {"row_count": job.write(path), "output": self._fingerprint(path)}
+        files.write_record(self.spark, record_path, made_from | record)
+        return record["row_count"]
 
     def _fingerprint(self, path: str) -> int | None:
         """The fingerprint of a log or of a finished output, taken once per run."""
@@ -119,28 +123,34 @@ class _Attempt:
             self._fingerprints[path] = files.fingerprint(self.spark, path)
         return self._fingerprints[path]
 
-    def _coupon_usage(self, path: str) -> None:
-        reports.save_coupon_ranking(sum_per_coupon(self._online_counts), path, replace=True)
+    def _coupon_usage(self, path: str) -> int:
+        usage = sum_per_coupon(self._online_counts)
+        return reports.save_coupon_ranking(usage, path, replace=True).row_count
 
-    def _merchant_consumption(self, path: str) -> None:
-        reports.save_merchant_table(sum_per_merchant(self._online_counts), path)
+    def _merchant_consumption(self, path: str) -> int:
+        return reports.save_merchant_table(sum_per_merchant(self._online_counts), path).row_count
 
-    def _top_merchants(self, path: str) -> None:
-        saved = outputs.read_output(self.spark, self.folder, outputs.MERCHANT_CONSUMPTION)
-        reports.top_merchants_job(saved, path)
+    def _top_merchants(self, path: str) -> int:
+        table_path = f"{self.folder}/{outputs.MERCHANT_CONSUMPTION}"
+        saved = read_saved_csv(self.spark, table_path, MERCHANT_TABLE)
+        return reports.top_merchants_job(saved, path).row_count
 
-    def _period_distribution(self, path: str) -> None:
-        reports.period_distribution_job(self._read_offline(self.offline_train), path)
+    def _period_distribution(self, path: str) -> int:
+        log = self._read_offline(self.offline_train)
+        return reports.period_distribution_job(log, path).row_count
 
-    def _fit(self, path: str) -> None:
+    def _fit(self, path: str) -> int:
         log = self._read_offline(self.offline_train, with_row_key=True)
         prediction.train_model(log).model.save(self.spark, path)
+        return 1
 
-    def _predictions(self, path: str) -> None:
-        prediction.write_predictions(self._saved_model, self._new_coupons, path, self.single_file)
+    def _predictions(self, path: str) -> int:
+        model, coupons = self._saved_model, self._new_coupons
+        return prediction.write_predictions(model, coupons, path, self.single_file).total_count
 
-    def _submission(self, path: str) -> None:
-        prediction.write_submission(self._saved_model, self._new_coupons, path, self.single_file)
+    def _submission(self, path: str) -> int:
+        model, coupons = self._saved_model, self._new_coupons
+        return prediction.write_submission(model, coupons, path, self.single_file)
 
     @cached_property
     def _online_counts(self) -> DataFrame:

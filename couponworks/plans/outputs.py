@@ -1,15 +1,8 @@
-"""The results that the batch jobs save: their folder names, and how to read them again."""
-
-from collections.abc import Iterable
+"""The results that the batch jobs save: their folder names, and how to read the ranking again."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponworks.functions.text import to_integer
-from couponworks.operators.tables import stack_named
-from couponworks.sources import schemas
-from couponworks.sources.sinks import read_saved_csv
-
 COUPON_USAGE = "coupon_usage"
 MERCHANT_CONSUMPTION = "merchant_consumption"
 TOP_MERCHANTS = "top_merchants"
@@ -18,39 +11,18 @@ PREDICTIONS = "predictions"
 SUBMISSION = "submission"
 MODEL = "model.json"
 
-_REPORT_LAYOUTS = {
-    MERCHANT_CONSUMPTION: schemas.MERCHANT_TABLE,
-    TOP_MERCHANTS: schemas.MERCHANT_RATIOS,
-    PERIOD_DISTRIBUTION: schemas.PERIOD_DISTRIBUTION,
-}
-_EXPORT_LAYOUTS = {PREDICTIONS: schemas.PREDICTIONS, SUBMISSION: schemas.SUBMISSION}
+# The columns of the table in which a run lists what it wrote.
+ROW_COUNTS = "output_name string, row_count bigint"
 
 
 def read_coupon_ranking(spark: SparkSession, path: str) -> DataFrame:
-    """A saved coupon ranking. Its ids are unquoted, so the count is what follows the last comma."""
+    """A saved coupon ranking in which no id holds a line break.
+
+    Its ids are unquoted, so the count is what follows the last comma.
+    """
     line = F.col("value")
     count = F.substring_index(line, ",", -1)
-    ranking = spark.read.text(path, lineSep="\n").select(
+    return spark.read.text(path, lineSep="\n").select(
         line.substr(F.lit(1), F.length(line) - F.length(count) - 1).alias("coupon_id"),
-        to_integer(F.when(line.contains(","), count)).alias("usage_count"),
+        count.cast("bigint").alias("usage_count"),
     )
-    return ranking.where(F.col("usage_count").isNotNull())
-
-
-def read_output(spark: SparkSession, folder: str, name: str, multi_line: bool = True) -> DataFrame:
-    """The result of that name in an output folder, with typed columns."""
-    path = f"{folder}/{name}"
-    if name == COUPON_USAGE:
-        return read_coupon_ranking(spark, path)
-    layout = {**_REPORT_LAYOUTS, **_EXPORT_LAYOUTS}[name]
-    header = name in _EXPORT_LAYOUTS
-    return read_saved_csv(spark, path, layout, header=header, multi_line=multi_line)
-
-
-def count_outputs(
-    spark: SparkSession, folder: str, names: Iterable[str], multi_line: bool = True
-) -> DataFrame:
-    """Per ``output_name``, the ``row_count`` found in its files."""
-    rows = F.count("*").alias("row_count")
-    counts = {name: read_output(spark, folder, name, multi_line).agg(rows) for name in names}
-    return stack_named(counts, "output_name")

@@ -4,16 +4,19 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from couponworks.concurrency import side_by_side
 from couponworks.model.logistic import RedemptionModel
-from couponworks.model.predictions import prediction_summary, prediction_table, submission_table
+from couponworks.model.predictions import prediction_table, submission_table
 from couponworks.model.selection import Tuning, tune
 from couponworks.model.training import QUICK_FIT, FitSettings, fit_with_holdout
 from couponworks.plans import outputs
 from couponworks.sources.logs import ROW_KEY
-from couponworks.sources.sinks import write_csv, write_single_csv
+from couponworks.sources.sinks import Written, write_csv, write_single_csv
+from couponworks.sources.stored_table import StoredTable
+from couponworks.streaming.learning import latest_model
 
 logger = logging.getLogger(__name__)
 
@@ -51,9 +54,10 @@ def write_predictions(
     model: RedemptionModel, new_coupons: DataFrame, path: str, single_file: bool = True
 ) -> Row:
     """Export each new coupon's probability and prediction, and return their summary."""
-    table = prediction_table(model.score(new_coupons))
-    _export(table, path, single_file)
-    summary = prediction_summary(table).first()
+    positives = F.count_if(F.col("prediction") == 1).alias("positive_count")
+    written = _export(prediction_table(model.score(new_coupons)), path, single_file, positives)
+    rows, positive = written["row_count"], written["positive_count"]
+    summary = Row(total_count=rows, positive_count=positive, positive_ratio=positive / (rows or 1))
     logger.info("New coupons: %d rows, columns %s", summary.total_count, new_coupons.columns)
     logger.info("Scored %d coupons; %d are predicted to be redeemed, a ratio of %.4f", *summary)
     return summary
@@ -61,9 +65,9 @@ def write_predictions(
 
 def write_submission(
     model: RedemptionModel, new_coupons: DataFrame, path: str, single_file: bool = True
-) -> None:
-    """Export the same probabilities in the four columns of the submission file."""
-    _export(submission_table(model.score(new_coupons)), path, single_file)
+) -> int:
+    """Export the same probabilities in the four columns of the submission file, and count them."""
+    return _export(submission_table(model.score(new_coupons)), path, single_file)["row_count"]
 
 
 def prediction_job(
@@ -100,9 +104,23 @@ def tuning_job(train: DataFrame, model_path: str, *, calendar: bool = False) ->
     return tuning
 
 
-def _export(table: DataFrame, path: str, single_file: bool) -> None:
+def load_model(spark: SparkSession, path: str) -> RedemptionModel:
+    """The model in a JSON file, or the newest one in the folder of the model's stream."""
+    if StoredTable(spark, path).latest_version() is not None:
+        return latest_model(spark, path)
+    return RedemptionModel.load(spark, path)
+
+
+def score_with_saved_model(new_coupons: DataFrame, model_path: str) -> DataFrame:
+    """The predictions of a saved model, with its setting. No training log is read."""
+    model = load_model(new_coupons.sparkSession, model_path)
+    setting = {"penalty": model.penalty, "l1_share": model.l1_share}
+    table = prediction_table(model.score(new_coupons))
+    return table.withColumns({name: F.lit(value).cast("double") for name, value in setting.items()})
+
+
+def _export(table: DataFrame, path: str, single_file: bool, *totals: Column) -> Written:
     """Write CSV with a header in place of any earlier export."""
     if single_file:
-        write_single_csv(table, path)
-    else:
-        write_csv(table, path, header=True)
+        return write_single_csv(table, path, totals=totals)
+    return write_csv(table, path, header=True, totals=totals)

@@ -3,14 +3,14 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from couponworks.functions.ratios import SHARE_PLACES
 from couponworks.operators import coupons, merchants
 from couponworks.operators.ranking import TOP_K, first_by_id, sort_by_id
 from couponworks.sources import files
-from couponworks.sources.sinks import save_csv, write_csv, write_text
+from couponworks.sources.sinks import read_saved_csv, write_csv, write_text
 from couponworks.sources.views import MERCHANT_VIEW, OFFLINE_VIEW
 from couponworks.workspace import materialize
 
@@ -19,25 +19,26 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Report:
-    """A saved result and its first rows. Reading ``table`` doesn't scan the input again."""
+    """A saved result, its first rows and its length. ``table`` doesn't scan the input again."""
 
     table: DataFrame
     head: list[Row]
+    row_count: int
 
 
 @dataclass(frozen=True)
-class CouponRanking(Report):
-    """The saved coupon ranking, with the number of redemptions that it adds up to."""
+class OnlineReport(Report):
+    """A saved report on the online log, with the number of redemptions that it adds up to."""
 
     redemptions: int
 
 
-def coupon_usage_job(online_log: DataFrame, path: str) -> CouponRanking:
+def coupon_usage_job(online_log: DataFrame, path: str) -> OnlineReport:
     """Rank all online coupons by their redemptions, into a folder that must be new."""
     return save_coupon_ranking(coupons.coupon_usage_counts(online_log), path)
 
 
-def merchant_consumption_job(online_log: DataFrame, path: str) -> Report:
+def merchant_consumption_job(online_log: DataFrame, path: str) -> OnlineReport:
     """Build the merchant table from the online log, save it and offer it to SQL."""
     return save_merchant_table(merchants.merchant_consumption(online_log), path)
 
@@ -46,8 +47,10 @@ def period_distribution_job(offline_log: DataFrame, path: str) -> Report:
     """Save, as sorted CSV, when in the month each coupon is used, and offer the log to SQL."""
     offline_log.createOrReplaceTempView(OFFLINE_VIEW)
     shares = coupons.coupon_period_distribution(offline_log).drop("use_count")
-    saved = save_csv(sort_by_id(shares, "coupon_id"), path)
-    return Report(saved, _show("First coupons by id", first_by_id(saved, "coupon_id")))
+    written = write_csv(sort_by_id(shares, "coupon_id"), path)
+    saved = read_saved_csv(shares.sparkSession, path, shares.schema)
+    head = _show("First coupons by id", first_by_id(saved, "coupon_id"))
+    return Report(saved, head, written["row_count"])
 
 
 def top_merchants_job(merchant_table: DataFrame, path: str, k: int = TOP_K) -> Report:
@@ -55,8 +58,9 @@ def top_merchants_job(merchant_table: DataFrame, path: str, k: int = TOP_K) -> R
     merchant_table.createOrReplaceTempView(MERCHANT_VIEW)
     top = materialize(merchants.top_merchants_by_ratio(merchant_table, k))
     with_all_decimals = F.format_string(f"%.{SHARE_PLACES}f", "positive_ratio")
-    write_csv(top.withColumn("positive_ratio", with_all_decimals), path)
-    return Report(top, _show("Merchants with the highest share of coupon purchases", top))
+    written = write_csv(top.withColumn("positive_ratio", with_all_decimals), path)
+    head = _show("Merchants with the highest share of coupon purchases", top)
+    return Report(top, head, written["row_count"])
 
 
 def top_merchants_from_log_job(online_log: DataFrame, table_path: str, path: str) -> Report:
@@ -64,7 +68,7 @@ def top_merchants_from_log_job(online_log: DataFrame, table_path: str, path: str
     return top_merchants_job(merchant_consumption_job(online_log, table_path).table, path)
 
 
-def save_coupon_ranking(usage: DataFrame, path: str, replace: bool = False) -> CouponRanking:
+def save_coupon_ranking(usage: DataFrame, path: str, replace: bool = False) -> OnlineReport:
     """Write usage counts as ``coupon_id,usage_count`` lines, the highest first.
 
     A ranking that exists is left as it is and the job fails, unless ``replace`` is set.
@@ -73,17 +77,23 @@ def save_coupon_ranking(usage: DataFrame, path: str, replace: bool = False) -> C
         require_new_folder(usage.sparkSession, path)
     usage = materialize(usage)
     ranking = coupons.coupons_by_usage(usage)
-    write_text(ranking, path, mode="overwrite" if replace else "errorifexists")
-    redemptions = usage.agg(F.sum("usage_count")).first()[0] or 0
-    logger.info("Redemptions: %d", redemptions)
-    return CouponRanking(usage, _show("Most used coupons", ranking.limit(TOP_K)), redemptions)
+    mode = "overwrite" if replace else "errorifexists"
+    written = write_text(ranking, path, mode=mode, totals=_redemptions("usage_count"))
+    logger.info("Redemptions: %d", written["redemptions"])
+    if written["broken_count"]:
+        logger.warning("%d coupon ids hold line breaks and span lines", written["broken_count"])
+    head = _show("Most used coupons", ranking.limit(TOP_K))
+    return OnlineReport(usage, head, written["row_count"], written["redemptions"])
 
 
-def save_merchant_table(merchant_table: DataFrame, path: str) -> Report:
+def save_merchant_table(merchant_table: DataFrame, path: str) -> OnlineReport:
     """Write a merchant table as sorted CSV without a header, and offer the saved table to SQL."""
-    saved = save_csv(sort_by_id(merchant_table, "merchant_id"), path)
+    ordered = sort_by_id(merchant_table, "merchant_id")
+    written = write_csv(ordered, path, totals=_redemptions("positive_count"))
+    saved = read_saved_csv(ordered.sparkSession, path, ordered.schema)
     saved.createOrReplaceTempView(MERCHANT_VIEW)
-    return Report(saved, _show("First merchants by id", first_by_id(saved, "merchant_id")))
+    head = _show("First merchants by id", first_by_id(saved, "merchant_id"))
+    return OnlineReport(saved, head, written["row_count"], written["redemptions"])
 
 
 def require_new_folder(spark: SparkSession, path: str) -> None:
@@ -92,6 +102,10 @@ def require_new_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} exists already")
 
 
+def _redemptions(column: str) -> list[Column]:
+    return [F.coalesce(F.sum(column), F.lit(0)).alias("redemptions")]
+
+
 def _show(title: str, few_rows: DataFrame) -> list[Row]:
     rows = few_rows.collect()
     lines = ("\t".join(map(str, values)) for values in [few_rows.columns, *rows])

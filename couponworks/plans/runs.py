@@ -1,47 +1,45 @@
 """Runs of two report jobs into one output folder, as the command line offers them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from couponworks.operators.consumption import consumption_by_merchant_and_coupon
 from couponworks.operators.coupons import sum_per_coupon
 from couponworks.operators.merchants import sum_per_merchant
-from couponworks.operators.tables import stack_named
 from couponworks.plans import outputs, reports
-from couponworks.plans.outputs import count_outputs, read_output
+from couponworks.sources.views import small_table
 from couponworks.workspace import materialize
 
 
 def run_online_reports(online_log: DataFrame, folder: str) -> DataFrame:
     """Write the coupon ranking and the merchant table from one scan of the online log.
 
-    Returns the rows and the redemptions that each output's files hold. The run fails, writing
-    nothing, if the folder has a coupon ranking already.
+    Returns the rows and the redemptions that went into each output's files. The run fails,
+    writing nothing, if the folder has a coupon ranking already.
     """
     spark = online_log.sparkSession
     ranking_path = f"{folder}/{outputs.COUPON_USAGE}"
     reports.require_new_folder(spark, ranking_path)
     counts = materialize(consumption_by_merchant_and_coupon(online_log))
-    reports.save_coupon_ranking(sum_per_coupon(counts), ranking_path)
-    merchants_path = f"{folder}/{outputs.MERCHANT_CONSUMPTION}"
-    reports.save_merchant_table(sum_per_merchant(counts), merchants_path)
-
-    columns = {outputs.COUPON_USAGE: "usage_count", outputs.MERCHANT_CONSUMPTION: "positive_count"}
-    totals = {
-        name: read_output(spark, folder, name).agg(
-            F.count("*").alias("row_count"),
-            F.coalesce(F.sum(redemptions), F.lit(0)).alias("redemptions"),
-        )
-        for name, redemptions in columns.items()
-    }
-    return stack_named(totals, "output_name")
+    table_path = f"{folder}/{outputs.MERCHANT_CONSUMPTION}"
+    ranking = reports.save_coupon_ranking(sum_per_coupon(counts), ranking_path)
+    table = reports.save_merchant_table(sum_per_merchant(counts), table_path)
+    totals = [
+        {"output_name": name, "row_count": report.row_count, "redemptions": report.redemptions}
+        for name, report in [(outputs.COUPON_USAGE, ranking), (outputs.MERCHANT_CONSUMPTION, table)]
+    ]
+    return small_table(spark, totals, f"{outputs.ROW_COUNTS}, redemptions bigint")
 
 
 def run_period_and_ranking_reports(
     offline_log: DataFrame, merchant_table: DataFrame, folder: str
 ) -> DataFrame:
-    """Write the time-of-month report and the top merchants, and count the rows in their files."""
-    names = (outputs.PERIOD_DISTRIBUTION, outputs.TOP_MERCHANTS)
-    reports.period_distribution_job(offline_log, f"{folder}/{outputs.PERIOD_DISTRIBUTION}")
-    reports.top_merchants_job(merchant_table, f"{folder}/{outputs.TOP_MERCHANTS}")
-    return count_outputs(offline_log.sparkSession, folder, names)
+    """Write the time-of-month report and the top merchants, and count the rows written."""
+    jobs = [
+        (outputs.PERIOD_DISTRIBUTION, reports.period_distribution_job, offline_log),
+        (outputs.TOP_MERCHANTS, reports.top_merchants_job, merchant_table),
+    ]
+    counts = [
+        {"output_name": name, "row_count": job(table, f"{folder}/{name}").row_count}
+        for name, job, table in jobs
+    ]
+    return small_table(offline_log.sparkSession, counts, outputs.ROW_COUNTS)

@@ -7,8 +7,8 @@ from couponworks.plans import loading, merging, outputs, reports
 from couponworks.queries import inputs
 from couponworks.queries import sql_terms as sql
 from couponworks.queries.coupons import PERIOD_DISTRIBUTION_SQL
-from couponworks.queries.merchants import MERCHANT_TABLE_SQL
-from couponworks.sources.sinks import save_csv, write_text
+from couponworks.queries.merchants import MERCHANT_TABLE_SQL, top_merchants_by_ratio
+from couponworks.sources.sinks import save_csv, save_single_csv, write_text
 from couponworks.sources.stored_table import StoredTable
 from couponworks.workspace import new_folder
 
@@ -48,10 +48,14 @@ def job_top_merchants_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coupon ranking, written as unquoted text lines and read back."""
+    """The coupon ranking, written as unquoted text lines and read back.
+
+    It fails if an id holds a line break, as nothing in such lines tells where that id ends.
+    """
     path = new_folder(spark, outputs.COUPON_USAGE)
     usage = coupons.coupon_usage_counts(inputs.online_log(spark, data_dir))
-    write_text(coupons.coupons_by_usage(usage), path)
+    if broken := write_text(coupons.coupons_by_usage(usage), path)["broken_count"]:
+        raise ValueError(f"{broken} coupon ids hold line breaks, which unquoted lines can't keep")
     return outputs.read_coupon_ranking(spark, path)
 
 
@@ -61,6 +65,12 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_csv(shares, new_folder(spark, outputs.PERIOD_DISTRIBUTION))
 
 
+def csv_sink_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top ten online merchants, written as one CSV file with a header and read back."""
+    top = top_merchants_by_ratio(spark, data_dir)
+    return save_single_csv(top, new_folder(spark, outputs.TOP_MERCHANTS))
+
+
 def load_offline_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound rows of the in-shop log, as stored in a typed table by month."""
     return _load(spark, data_dir).table

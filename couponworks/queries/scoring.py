@@ -8,7 +8,7 @@ from couponworks.operators.features import add_label
 from couponworks.queries import inputs
 from couponworks.queries import sql_terms as sql
 from couponworks.queries.features import FILLED_INPUTS, LABEL
-from couponworks.sources.sinks import save_single_csv
+from couponworks.sources.sinks import as_saved, write_single_csv
 from couponworks.workspace import new_folder
 
 _IDS = ("user_id", "merchant_id", "coupon_id", "date_received")
@@ -39,21 +39,15 @@ def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
 PREDICTIONS_SQL = f"SELECT {', '.join(_IDS)}, prob, prediction FROM {_SCORED_NEW}"
 
 
-def csv_sink_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions, written as one CSV file with a header and read back."""
-    return save_single_csv(prediction_table(spark, data_dir), new_folder(spark, "predictions"))
-
-
-EXPORTED_PREDICTIONS_SQL = f"""
-SELECT nullif(COLUMNS('_id$|^date'), ''), prob, prediction FROM ({PREDICTIONS_SQL})"""
-
-
 def submission_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content of the four-column submission file, which this query writes."""
     submission = predictions.submission_table(_scored_new(spark, data_dir))
-    return save_single_csv(submission, new_folder(spark, "submission"))
+    write_single_csv(submission, new_folder(spark, "submission"))
+    return as_saved(submission)
 
 
+EXPORTED_PREDICTIONS_SQL = f"""
+SELECT nullif(COLUMNS('_id$|^date'), ''), prob, prediction FROM ({PREDICTIONS_SQL})"""
 SUBMISSION_SQL = f"""
 SELECT user_id, coupon_id, date_received, prob AS probability FROM ({EXPORTED_PREDICTIONS_SQL})"""
 

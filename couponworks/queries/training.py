@@ -52,6 +52,13 @@ def tune_redemption_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.tuning_job(_keyed_log(spark, data_dir), path).results
 
 
+def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new coupons as scored from the file in which tuning has saved its best model."""
+    path = f"{new_folder(spark, 'tuned')}/model.json"
+    prediction.tuning_job(_keyed_log(spark, data_dir), path)
+    return prediction.score_with_saved_model(inputs.offline_test(spark, data_dir), path)
+
+
 def backtest_redemption_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's AUC under a model fitted only on the coupons received earlier."""
     return selection.backtest(inputs.offline_train(spark, data_dir))

@@ -1,12 +1,22 @@
-"""Writers for text and CSV results. Sorted tables stay sorted across their numbered files."""
+"""Writers for text and CSV results. Sorted tables stay sorted across their numbered files.
 
-from pyspark.sql import DataFrame, SparkSession
+A writer returns what it saw of the rows on their way into the files: ``row_count``, and any
+``totals``, which are aggregates with aliases. So nothing has to be read again to be counted.
+"""
+
+from collections.abc import Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from couponworks.functions.text import null_if_empty
 from couponworks.sources.logs import CSV_READ_OPTIONS
 from couponworks.sources.schemas import as_in_csv
 
+Written = dict[str, Any]
+
 # Spark trims values when it writes CSV unless told otherwise, which would merge ``7`` and ``7 ``.
 _CSV_WRITE_OPTIONS = {
     "escape": '"',
@@ -19,32 +29,66 @@ _IDS_PER_TASK = 2**33
 
 
 def write_text(
-    table: DataFrame, path: str, *, separator: str = ",", mode: str = "errorifexists"
-) -> None:
-    """Write one unquoted line per row, without a header. By default the folder must be new."""
+    table: DataFrame,
+    path: str,
+    *,
+    separator: str = ",",
+    mode: str = "errorifexists",
+    totals: Sequence[Column] = (),
+) -> Written:
+    """Write one unquoted line per row, without a header. By default the folder must be new.
+
+    ``broken_count`` says how many rows hold a line break, and so can't be read back as they were.
+    """
     fields = [F.coalesce(table[name].cast("string"), F.lit("")) for name in table.columns]
-    table.select(F.concat_ws(separator, *fields)).write.mode(mode).text(path)
+    line = F.concat_ws(separator, *fields)
+    rows, seen = _observed(table, F.count_if(line.contains("\n")).alias("broken_count"), *totals)
+    rows.select(line).write.mode(mode).text(path)
+    return seen.get
 
 
 def write_csv(
-    table: DataFrame, path: str, *, header: bool = False, mode: str = "overwrite"
-) -> None:
-    """Write a folder of CSV files in parallel. By default it replaces an earlier one."""
-    writer = table.toDF(*as_in_csv(table.schema).names).write.options(**_CSV_WRITE_OPTIONS)
-    writer.csv(path, mode, header=header, lineSep="\n")
-
-
-def write_single_csv(table: DataFrame, path: str, *, mode: str = "overwrite") -> None:
+    table: DataFrame,
+    path: str,
+    *,
+    header: bool = False,
+    replace: bool = True,
+    totals: Sequence[Column] = (),
+) -> Written:
+    """Write a folder of CSV files in parallel. Without ``replace``, the folder must be new."""
+
+    def write(rows: DataFrame, mode: str, quote_all: bool) -> None:
+        writer = rows.toDF(*as_in_csv(table.schema).names).write.options(**_CSV_WRITE_OPTIONS)
+        writer.csv(path, mode, header=header, lineSep="\n", quoteAll=quote_all)
+
+    is_marked = table[0].cast("string").startswith("\N{BYTE ORDER MARK}")
+    rows, seen = _observed(table, F.count_if(is_marked).alias("marked_count"), *totals)
+    write(rows, "overwrite" if replace else "errorifexists", quote_all=False)
+    # Readers drop a byte order mark where they start to read, unless it is in quotes. Spark can't
+    # be told to quote just those values, so a table that has one is written again with all quoted.
+    if seen.get["marked_count"]:
+        write(table, "overwrite", quote_all=True)
+    return seen.get
+
+
+def write_single_csv(
+    table: DataFrame, path: str, *, mode: str = "overwrite", totals: Sequence[Column] = ()
+) -> Written:
     """Write a folder with exactly one CSV file, which has a header.
 
     One file needs one writer. The rows are still computed and formatted by all tasks, and the
     writer only streams finished lines out. Use ``write_csv`` where a folder of files will do.
+    The ``totals`` may use the table's integer columns.
     """
-    lines = table.select(F.to_csv(F.struct(*table.columns), _CSV_WRITE_OPTIONS).alias("line"))
+    line = F.to_csv(F.struct(*table.columns), _CSV_WRITE_OPTIONS).alias("line")
+    lines = table.select(line, *(name for name, kind in table.dtypes if kind.endswith("int")))
     # A null line isn't written, but it brings the header about even if the table is empty.
     placeholder = table.sparkSession.sql("SELECT CAST(NULL AS STRING) AS line")
-    in_one_task = lines.union(placeholder).repartition(1)
-    write_under_header(in_one_task, ",".join(as_in_csv(table.schema).names), path, mode=mode)
+    in_one_task = lines.unionByName(placeholder, allowMissingColumns=True).repartition(1)
+    # The count is taken in the writing task, as earlier tasks count twice if they are run again.
+    rows, seen = _observed(in_one_task, *totals, counted="line")
+    write_under_header(rows, ",".join(as_in_csv(table.schema).names), path, mode=mode)
+    return seen.get
 
 
 def write_under_header(lines: DataFrame, header: str, path: str, *, mode: str) -> None:
@@ -61,28 +105,26 @@ def save_csv(table: DataFrame, path: str) -> DataFrame:
 
 
 def save_single_csv(table: DataFrame, path: str) -> DataFrame:
-    """Write one CSV file with a header, and return the same rows as read from that file."""
+    """Write a short table as one CSV file with a header, and return it as read from that file."""
     write_single_csv(table, path)
-    spark, multi_line = table.sparkSession, _has_line_breaks(table)
-    return read_saved_csv(spark, path, table.schema, header=True, multi_line=multi_line)
+    return read_saved_csv(table.sparkSession, path, table.schema, header=True)
 
 
 def read_saved_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    *,
-    header: bool = False,
-    multi_line: bool = True,
+    spark: SparkSession, path: str, schema: StructType, *, header: bool = False
 ) -> DataFrame:
-    """Read files of these writers with every value as it was, except that '' has become null.
-
-    Switch ``multi_line`` off if no value holds a line break; many tasks can then share one file.
-    """
+    """Read files of these writers, one task for each, with every value as ``as_saved`` has it."""
     reader = spark.read.options(**CSV_READ_OPTIONS)
-    return reader.csv(path, schema, header=header, multiLine=multi_line, lineSep="\n")
+    return reader.csv(path, schema, header=header, multiLine=True, lineSep="\n")
+
+
+def as_saved(table: DataFrame) -> DataFrame:
+    """The rows as a CSV file holds them: unchanged, except that '' has become null."""
+    return table.withColumns({n: null_if_empty(n) for n, kind in table.dtypes if kind == "string"})
 
 
-def _has_line_breaks(table: DataFrame) -> bool:
-    texts = F.concat_ws("", *(name for name, data_type in table.dtypes if data_type == "string"))
-    return not table.where(texts.contains("\n")).isEmpty()
+def _observed(
+    rows: DataFrame, *totals: Column, counted: str = "*"
+) -> tuple[DataFrame, Observation]:
+    seen = Observation()
+    return rows.observe(seen, F.count(counted).alias("row_count"), *totals), seen

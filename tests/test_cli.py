@@ -10,10 +10,11 @@ import pytest
 
 from couponworks import cli
 from couponworks.plans.full_run import JobFailed
-from couponworks.plans.outputs import read_output
 from couponworks.queries import coupons, features, jobs, logs, merchants
 from couponworks.queries.catalog import all_queries
 from couponworks.queries.scoring import EXPORTED_PREDICTIONS_SQL
+from couponworks.sources import schemas
+from couponworks.sources.sinks import read_saved_csv
 from tests import brute_force, made_up
 from tests.compare import assert_matches_sql, parts, rows_of, sql_rows, written_lines
 from tests.stops import stop_at_record
@@ -108,7 +109,7 @@ def test_a_saved_merchant_table_can_be_ranked_later(spark, run, out, awkward_dir
     run(f"{ranking} OUT --no-header", f"--merchant-table={out}/merchant_consumption")
     reloaded = spark.table("online_consumption_table")
     assert_matches_sql(reloaded, merchants.MERCHANT_TABLE_SQL, awkward_dir)
-    top = read_output(spark, str(out), "top_merchants")
+    top = read_saved_csv(spark, f"{out}/top_merchants", schemas.MERCHANT_RATIOS)
     assert_matches_sql(top, merchants.TOP_ONLINE_MERCHANTS_SQL, awkward_dir)
 
 
@@ -189,7 +190,7 @@ def test_predict_writes_two_single_files_and_a_model_that_scores_alike(run, out,
 
 def test_score_uses_the_baseline_weights_without_a_model(spark, run, out, awkward_dir):
     run("score NEW OUT")
-    written = read_output(spark, str(out), "predictions")
+    written = read_saved_csv(spark, f"{out}/predictions", schemas.PREDICTIONS, header=True)
     assert_matches_sql(written, EXPORTED_PREDICTIONS_SQL, awkward_dir)
 
 
@@ -235,7 +236,8 @@ def test_a_streamed_model_scores_later_coupons(spark, run, out, tmp_path, csv_di
     train, new = (made_up.read_rows(awkward_dir, log) for log in ("offline_train", "offline_test"))
     fit = brute_force.converged_fit(brute_force.design(train), brute_force.labels(train))
     expected = brute_force.probabilities(brute_force.design(new), *fit)
-    written = [row.probability for row in read_output(spark, str(out), "submission").collect()]
+    submission = read_saved_csv(spark, f"{out}/submission", schemas.SUBMISSION, header=True)
+    written = [row.probability for row in submission.collect()]
     assert sorted(written) == pytest.approx(sorted(expected), abs=1e-4)
 
 

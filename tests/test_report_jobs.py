@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from couponworks.plans import loading, reports
+from couponworks.plans import loading, reports, runs
 from couponworks.queries import coupons, inputs, jobs, merchants
 from couponworks.sources.schemas import MERCHANT_TABLE, OFFLINE_TRAIN, ONLINE_LOG
 from tests import made_up
@@ -84,6 +84,33 @@ def test_ids_with_line_breaks_survive_the_jobs(spark, tmp_path):
     assert [row.merchant_id for row in top.head] == sorted(ids)
 
 
+def test_an_id_that_looks_like_two_lines_is_counted_once(spark, tmp_path):
+    rows = [("u", "m", "1", coupon, "0.9", None, "20240101") for coupon in ("a,5\nb", "7")]
+    data_dir = made_up.write_tables(tmp_path, {"online_log": rows})
+    totals = runs.run_online_reports(inputs.online_log(spark, data_dir), str(tmp_path / "out"))
+    assert rows_of(totals) == [("coupon_usage", 2, 2), ("merchant_consumption", 1, 2)]
+    with pytest.raises(ValueError, match="1 coupon ids hold line breaks"):
+        jobs.text_sink(spark, data_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        jobs.job_merchant_consumption,
+        jobs.job_top_merchants_from_log,
+        jobs.job_period_distribution,
+        jobs.csv_sink,
+    ],
+)
+def test_a_first_id_keeps_its_byte_order_mark(spark, tmp_path, query):
+    marked = "\N{BYTE ORDER MARK}7"
+    tables = {
+        "online_log": [("u", marked, "1", "7", "0.9", None, "20240101")],
+        "offline_train": [("u", "m", marked, "0.9", "1", None, "20240101")],
+    }
+    assert query(spark, made_up.write_tables(tmp_path, tables)).first()[0] == marked
+
+
 def test_load_sets_each_bad_row_aside_for_its_first_reason(spark, tmp_path):
     reasons = {
         ("", "m", "7", "0.9", "1", "202401", None): "no_id",

@@ -66,6 +66,20 @@ def test_split_holds_its_share_when_all_rows_are_copies(spark, tmp_path, name):
     assert draws[0] != draws[1]
 
 
+@pytest.mark.parametrize("n_folders", [100, 365])
+def test_files_of_one_name_are_drawn_apart_and_a_copy_alike(spark, log_rows, tmp_path, n_folders):
+    splits = []
+    for root in (tmp_path / "log.parquet", tmp_path / "another place" / "copy.parquet"):
+        for number in range(n_folders):
+            file = root / f"day={number}" / "part-0.parquet"
+            made_up.write_parquet(file, log_rows[number::n_folders], OFFLINE_TRAIN)
+        log = read_offline_log(spark, str(root), with_row_key=True)
+        splits.append(rows_of(examples.split_rows(log)))
+    share = np.mean([row[-1] == "train" for row in splits[0]])
+    assert share == pytest.approx(0.8, abs=0.002 + 2 / math.sqrt(len(log_rows)))
+    assert_same_rows(*splits)
+
+
 def test_quick_fit_comes_close_to_the_converged_one(spark, sample_dir, truth):
     fitted = queries.fit_redemption_model(spark, sample_dir)
     total_rows, iterations, intercept, *weights = fitted.first()
@@ -136,6 +150,20 @@ def test_objective_counts_the_whole_loss_of_a_far_outlier(spark):
     assert training_set.objective(model, training.QUICK_FIT) == pytest.approx(expected)
 
 
+def test_one_huge_offer_does_not_take_its_input_out_of_the_fit(spark):
+    def log_with(offer):
+        return [USED, UNUSED] * 20 + [(*UNUSED[:3], offer, "9", *USED[5:])]
+
+    training_set = training.whole_log(made_up.table(spark, log_with("1e200"), OFFLINE_TRAIN))
+    model = training_set.fit(training.CONVERGED_FIT)
+    assert training_set.spreads[0] == pytest.approx(1e200 / math.sqrt(41))
+    assert model.weights[0] > 0
+    # Once standardized, any offer that dwarfs the others gives the same objective.
+    truth = Truth(log_with("1e100"))
+    lowest = brute_force.objective(truth.x, truth.y, *truth.fit)
+    assert training_set.objective(model, training.CONVERGED_FIT) == pytest.approx(lowest, rel=1e-5)
+
+
 def test_absurd_numbers_do_not_break_the_fit_or_the_scores(spark):
     absurd = [
         (*USED[:3], "1e-300:1e300:0", "-1e308", *USED[5:]),
@@ -192,7 +220,15 @@ def test_tuning_scores_every_setting_and_saves_the_best(spark, sample_dir, log_r
         truth = Truth(log_rows, penalty=row.penalty, l1_share=row.l1_share)
         assert row.mean_auc == pytest.approx(truth.auc(log_rows), abs=0.01)
         if row.is_best:
-            assert saved.weights == pytest.approx(truth.fit[1], abs=0.01)
+            assert saved.weights == pytest.approx(truth.fit[1], abs=1e-3)
+            expected = truth.probabilities(made_up.read_rows(sample_dir, "offline_test"))
+
+    new_coupons = inputs.offline_test(spark, sample_dir)
+    scored = prediction.score_with_saved_model(new_coupons, path).collect()
+    assert {row[-2:] for row in scored} == {(best.penalty, best.l1_share)}
+    chances = [row.prob for row in scored]
+    assert chances == [row.prob for row in tuning.model.score(new_coupons).collect()]
+    assert np.abs(chances - expected).mean() < 1e-3
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "small_dir"])
