@@ -70,8 +70,8 @@ def stream_period_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live online class counts per day, late rows included."""
-    folder = _run(spark, data_dir, "online_log", reports.keep_daily_consumption)
-    return StoredTable(spark, folder).read()
+    job, partitions = reports.keep_daily_consumption, reports.DAY_PARTITIONS
+    return StoredTable(spark, _run(spark, data_dir, "online_log", job, partitions)).read()
 
 
 DAILY_CONSUMPTION_SQL = f"""
@@ -94,10 +94,14 @@ def stream_update_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(
-    spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, str], StreamingQuery]
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    job: Callable[[DataFrame, str], StreamingQuery],
+    partitions: int | None = None,
 ) -> str:
     """Run a streaming job over the files that a table has now, and return its output folder."""
-    folder = new_folder(spark, f"{table}_stream")
-    rows = read_stream(spark, inputs.table_path(spark, data_dir, table), _SCHEMAS[table])
+    path, folder = inputs.table_path(spark, data_dir, table), new_folder(spark, f"{table}_stream")
+    rows = read_stream(spark, path, _SCHEMAS[table], partitions=partitions)
     job(rows, folder).awaitTermination()
     return folder

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from couponworks.operators.consumption import daily_consumption
 from couponworks.operators.coupons import coupon_period_distribution, coupon_usage_counts
 from couponworks.operators.merchants import merchant_consumption, top_merchants_by_ratio
-from couponworks.streaming.runner import replace_result, starting_with, upsert_counts
+from couponworks.streaming.runner import replace_result, upsert_counts
 
-# The days don't grow with the log, and every partition of the state costs a commit per batch.
-_DAY_PARTITIONS = 4
+# The partitions to read the daily report's stream with. The days don't grow with the log, and
+# every partition of the state costs a commit per batch.
+DAY_PARTITIONS = 4
 
 
 def keep_coupon_usage(log: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -42,5 +43,4 @@ def keep_period_distribution(
 
 def keep_daily_consumption(log: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the online class counts per day current; a late row corrects its own day."""
-    with starting_with(log.sparkSession, {"spark.sql.shuffle.partitions": str(_DAY_PARTITIONS)}):
-        return upsert_counts(daily_consumption(log), folder, ["log_day"], every=every)
+    return upsert_counts(daily_consumption(log), folder, ["log_day"], every=every)

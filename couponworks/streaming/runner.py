@@ -4,15 +4,14 @@ A stream runs a batch ``every`` interval, such as ``1 minute``. Without one it w
 that are there and ends.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from couponworks.sources import files
-from couponworks.sources.logs import CSV_READ_OPTIONS, is_parquet, read_csv
+from couponworks.sources.logs import CSV_READ_OPTIONS, as_text_log, is_parquet
 from couponworks.sources.schemas import OFFLINE_TEST, OFFLINE_TRAIN, as_in_csv
 from couponworks.sources.stored_table import StoredTable
 
@@ -32,18 +31,27 @@ STREAM_DEFAULTS = {
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    *,
+    files_per_batch: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The files that are or will be at a path, with a declared schema.
 
     As in batch, a path that ends in ``.parquet`` is Parquet and any other is CSV with a header.
-    An in-shop CSV log takes the order of its columns from the files that are there at the start,
-    if any. Files must appear whole, for example by a rename.
+    An in-shop CSV log takes its header from the files that are there at the start, or else has
+    the usual one, and a file with another header fails the stream. Files must appear whole, for
+    example by a rename.
+
+    The stream gets a session of its own, so its settings, among them the number of ``partitions``
+    of its state, never reach the caller's other jobs.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is nothing to stream from at {path}")
     # Spark would otherwise skip a file that is a week older than the newest one.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = _stream_session(spark, partitions).readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -53,10 +61,12 @@ def read_stream(
     pattern = f"{path[:-1]}[{path[-1]}]" if path[-1].isalnum() else path
     if is_parquet(path):
         return reader.schema(schema).parquet(pattern)
-    by_header = schema in (OFFLINE_TRAIN, OFFLINE_TEST) and files.has_data(spark, path)
-    layout = read_csv(spark, path).schema if by_header else schema
-    rows = reader.options(**CSV_READ_OPTIONS).csv(pattern, as_in_csv(layout), header=True)
-    return rows.toDF(*layout.names).select(schema.names)
+    reader, header = reader.options(**CSV_READ_OPTIONS, header=True), as_in_csv(schema)
+    if schema not in (OFFLINE_TRAIN, OFFLINE_TEST):
+        return reader.csv(pattern, header).toDF(*schema.names)
+    if files.has_data(spark, path):
+        header = spark.read.options(**CSV_READ_OPTIONS).csv(path, header=True).schema
+    return as_text_log(reader.csv(pattern, header, enforceSchema=False)).select(schema.names)
 
 
 def append_rows(rows: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:
@@ -102,20 +112,14 @@ def replace_result(result: DataFrame, folder: str, *, every: str | None = None)
     return for_each_batch(result, publish, folder, every=every, mode="complete")
 
 
-@contextmanager
-def starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a moment. A stream that starts meanwhile keeps its own copy of them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def _stream_session(spark: SparkSession, partitions: int | None) -> SparkSession:
+    """A new session with the caller's settings on top of the defaults for streams."""
+    session, settings = spark.newSession(), STREAM_DEFAULTS | spark.conf.getAll
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    for key, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
 
 
 def _is_replay(table: StoredTable, rows: DataFrame, batch: int) -> bool:
@@ -134,7 +138,4 @@ def _start(
     if not files.exists(spark, checkpoint) and files.child_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty and has no checkpoint to resume from")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-    settings = {key: spark.conf.get(key, value) for key, value in STREAM_DEFAULTS.items()}
-    with starting_with(spark, settings):
-        return writer.start()
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

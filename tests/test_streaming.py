@@ -4,8 +4,10 @@ import os
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from couponworks.model.logistic import BASELINE_MODEL, RedemptionModel
+from couponworks.plans.prediction import load_model
 from couponworks.queries import coupons, merchants, streams
 from couponworks.queries.scoring import PREDICTIONS_SQL
 from couponworks.sources.stored_table import StoredTable
@@ -88,6 +90,15 @@ def test_state_is_off_the_heap_and_the_session_is_left_as_it_was(spark, tmp_path
     assert any(metric.startswith("rocksdb") for metric in state["customMetrics"])
 
 
+def test_a_stream_has_its_own_session_with_the_callers_settings(spark, settings, tmp_path):
+    with settings({"spark.sql.session.timeZone": "Pacific/Apia"}):
+        log = read_stream(spark, str(tmp_path), made_up.SCHEMAS["online_log"], partitions=3)
+    own = log.sparkSession.conf
+    assert own.get("spark.sql.session.timeZone") == "Pacific/Apia"
+    assert own.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_an_in_shop_csv_stream_follows_its_header(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
@@ -101,6 +112,24 @@ def test_an_in_shop_csv_stream_follows_its_header(spark, tmp_path):
     assert rows_of(StoredTable(spark, folder).read()) == [("7", 0.0, 0.0, 1.0, 1)]
 
 
+@pytest.mark.parametrize("files_at_the_start", [0, 1, 2])
+def test_a_streamed_file_with_another_header_is_refused(spark, tmp_path, files_at_the_start):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+    schema = made_up.SCHEMAS["offline_train"]
+    row = ("u", "m", "7", "0.9", "1", "20240105", "20240125")
+    deliveries = [("usual.csv", [row], schema), ("turned.csv", [row[::-1]], schema[::-1])]
+
+    for name, *content in deliveries[:files_at_the_start]:
+        made_up.write_csv_log(inbox / name, *content)
+    log = read_stream(spark, str(inbox), schema)
+    for name, *content in deliveries[files_at_the_start:]:
+        made_up.write_csv_log(inbox / name, *content)
+    with pytest.raises(StreamingQueryException, match=r"(usual|turned)\.csv"):
+        reports.keep_period_distribution(log, folder).awaitTermination()
+    assert StoredTable(spark, folder).latest_version() is None
+
+
 def test_a_mistyped_source_is_an_error_and_not_an_idle_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Inbox(spark, tmp_path, "online_log").stream()
@@ -199,4 +228,4 @@ def test_each_model_version_is_the_fit_on_all_rows_so_far(spark, small_dir, tmp_
         assert (published.row_count, published.positive_count) == (len(y), y.sum())
         lowest = brute_force.objective(x, y, *brute_force.converged_fit(x, y))
         assert brute_force.objective(x, y, model.intercept, model.weights) < lowest * 1.0001
-    assert learning.latest_model(spark, folder) == model
+    assert learning.latest_model(spark, folder) == load_model(spark, folder) == model
