@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from couponworks import commands
 from couponworks.plans.full_run import JobFailed
+from couponworks.plans.merging import FileHasGrown
 from couponworks.queries.catalog import all_queries
 
 logger = logging.getLogger("couponworks")
@@ -23,6 +24,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These end a command with their message and status 1, without a traceback.
+_EXPECTED_ERRORS = (JobFailed, FileHasGrown, AnalysisException, FileExistsError, FileNotFoundError)
+
 # Each command with its arguments; those in brackets are optional.
 _USAGE = {
     commands.run_all: "--online-log --offline-train --offline-test --out [--multi-line] [--parts]",
@@ -37,6 +41,7 @@ _USAGE = {
     commands.top_merchants_from_log: "--online-log --out [--multi-line]",
     commands.features: "--offline-log --out [--multi-line] [--calendar]",
     commands.predict: "--offline-train --offline-test --out [--multi-line] [--calendar] [--parts]",
+    commands.predict_from_history: "--offline-train --offline-test --out [--multi-line]",
     commands.tune: "--offline-train --model [--multi-line] [--calendar]",
     commands.score: "--offline-test --out [--model] [--multi-line] [--parts]",
     commands.load: "--offline-train --table --quarantine [--multi-line]",
@@ -117,7 +122,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = builder.config(map=SESSION_SETTINGS).getOrCreate()
     try:
         result = args.run(spark, args)
-    except (JobFailed, AnalysisException, FileExistsError, FileNotFoundError) as error:
+    except _EXPECTED_ERRORS as error:
         logger.error("%s", error)
         return 1
     if result is not None:

@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from couponworks.model.logistic import BASELINE_MODEL, RedemptionModel
 from couponworks.operators.features import build_features
 from couponworks.operators.quality import dataset_profile
-from couponworks.plans import full_run, loading, merging, outputs, prediction, reports, runs
+from couponworks.plans import (
+    full_run,
+    history_prediction,
+    loading,
+    merging,
+    outputs,
+    prediction,
+    reports,
+    runs,
+)
 from couponworks.queries import inputs
 from couponworks.queries.catalog import all_queries
 from couponworks.sources import logs, schemas
@@ -100,6 +109,12 @@ def predict(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.table
 
 
+def predict_from_history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit a model that knows each user's and merchant's record, and write its scores as Parquet."""
+    past, new = (_offline_log(spark, log, args) for log in (args.offline_train, args.offline_test))
+    return _saved(history_prediction.predict_from_history(past, new).table, args.out)
+
+
 def tune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Choose the model's penalty by cross-validation and save the best model."""
     log = _training_log(spark, args)
@@ -143,7 +158,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job; started again on the same output folder, it resumes."""
     job, schema = STREAMS[args.job]
     options = {"model": _model(spark, args)} if job is scoring.score_arrivals else {}
-    rows = read_stream(spark, args.source, schema)
+    partitions = live_reports.DAY_PARTITIONS if job is live_reports.keep_daily_consumption else None
+    rows = read_stream(spark, args.source, schema, partitions=partitions)
     job(rows, args.out, every=args.every, **options).awaitTermination()
 
 
@@ -194,11 +210,7 @@ def _merchant_table(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _model(spark: SparkSession, args: Namespace) -> RedemptionModel:
-    if args.model is None:
-        return BASELINE_MODEL
-    if StoredTable(spark, args.model).latest_version() is not None:
-        return learning.latest_model(spark, args.model)
-    return RedemptionModel.load(spark, args.model)
+    return prediction.load_model(spark, args.model) if args.model else BASELINE_MODEL
 
 
 def _saved(result: DataFrame, path: str | None) -> DataFrame:

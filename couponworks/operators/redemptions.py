@@ -96,6 +96,30 @@ def lag_distribution(uses_by_channel: Mapping[str, DataFrame]) -> DataFrame:
     return counts.withColumn("cumulative_share", uses.over(up_to_lag) / uses.over(any_lag))
 
 
+def merchant_lag_trend(log: DataFrame) -> DataFrame:
+    """Per merchant and month of use, the mean lag against that of all its earlier months.
+
+    The window holds one row per month of a merchant.
+    """
+    months = (
+        coupon_uses(log.where(is_present("merchant_id")))
+        .groupBy("merchant_id", year_month("date_used").alias("use_month"))
+        .agg(F.count("*").alias("use_count"), F.sum("lag_days").alias("days"))
+    )
+    timeline = Window.partitionBy("merchant_id").orderBy("use_month")
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    means = months.withColumns(
+        {
+            "mean_lag_days": F.col("days") / F.col("use_count"),
+            "earlier_count": F.zeroifnull(F.sum("use_count").over(earlier)),
+            "earlier_mean_days": F.sum("days").over(earlier) / F.sum("use_count").over(earlier),
+        }
+    )
+    change = F.col("mean_lag_days") - F.col("earlier_mean_days")
+    trend = F.when(change < 0, "sooner").when(change > 0, "later").when(change == 0, "same")
+    return means.drop("days").withColumns({"change_days": change, "trend": trend})
+
+
 def daily_open_coupons(log: DataFrame, days: int = REDEMPTION_DAYS) -> DataFrame:
     """Per merchant and day, the coupons received, redeemed and expired, and those still open.
 

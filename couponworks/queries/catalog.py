@@ -14,12 +14,14 @@ from couponworks.queries import (
     redemptions,
     scoring,
     streams,
+    timelines,
     training,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (logs, coupons, merchants, redemptions, features, scoring, training, jobs, streams)
+_REPORTS = (logs, coupons, merchants, redemptions, timelines)
+_MODULES = (*_REPORTS, features, scoring, training, jobs, streams)
 
 
 def all_queries() -> dict[str, Query]:

@@ -111,6 +111,28 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_lag_quantiles(inputs.offline_train(spark, data_dir))
 
 
+def merchant_lag_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each shop's coupons are used sooner or later, month by month, than before."""
+    return redemptions.merchant_lag_trend(inputs.offline_train(spark, data_dir))
+
+
+MERCHANT_LAG_TREND_SQL = f"""
+WITH uses AS (
+    SELECT merchant_id, left(date_used, 6) AS used_in, {sql.LAG_DAYS} AS lag_days
+    FROM offline_train
+    WHERE {sql.present("merchant_id")} AND {sql.present("coupon_id")} AND lag_days >= 0
+)
+SELECT merchant_id, use_month,
+       count(*) FILTER (used_in = use_month) AS use_count,
+       sum(lag_days) FILTER (used_in = use_month) / use_count AS mean_lag_days,
+       count(*) FILTER (used_in < use_month) AS earlier_count,
+       sum(lag_days) FILTER (used_in < use_month) / earlier_count AS earlier_mean_days,
+       mean_lag_days - earlier_mean_days AS change_days,
+       ['sooner', 'same', 'later'][sign(change_days) + 2] AS trend
+FROM (SELECT DISTINCT merchant_id, used_in AS use_month FROM uses) JOIN uses USING (merchant_id)
+GROUP BY merchant_id, use_month"""
+
+
 def daily_open_coupons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shop and day, the coupons received, redeemed, expired and still open."""
     return redemptions.daily_open_coupons(inputs.offline_train(spark, data_dir))

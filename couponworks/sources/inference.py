@@ -4,6 +4,8 @@ Spark's own inference takes a column of offers such as ``20:05:00`` for times an
 number, so the kinds are worked out here, from all rows, in one aggregation.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +61,27 @@ def read_csv_inferred(spark: SparkSession, path: str, *, multi_line: bool = Fals
     )
 
 
+def spread_by_kind(typed: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Give each name the columns ``NAME_integer``, ``NAME_decimal`` and ``NAME_text``.
+
+    The one that fits its type holds the values, and none if the table lacks the name. Tables
+    whose types were inferred apart then have the same layout, and can be stacked.
+    """
+    kind_of_type = {"double": "decimal", "string": "text"}
+    found = {name: kind_of_type.get(data_type, "integer") for name, data_type in typed.dtypes}
+
+    def values(name: str, kind: str) -> Column:
+        return typed[name] if found.get(name) == kind else F.lit(None)
+
+    return typed.select(
+        [
+            values(name, kind).try_cast(data_type).alias(f"{name}_{kind}")
+            for name in names
+            for kind, data_type in zip(KINDS, ("bigint", "double", "string"))
+        ]
+    )
+
+
 def _kind_index(value: Column) -> Column:
     is_decimal = matches(value, NUMBER_PATTERN) & (F.abs(value.try_cast("double")) < float("inf"))
     return (

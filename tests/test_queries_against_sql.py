@@ -11,6 +11,7 @@ from couponworks.queries import (
     redemptions,
     scoring,
     streams,
+    timelines,
 )
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
@@ -54,6 +55,10 @@ STATEMENTS = {
     redemptions.redemption_lag_distribution: redemptions.LAG_DISTRIBUTION_SQL,
     redemptions.daily_open_coupons: redemptions.DAILY_OPEN_COUPONS_SQL,
     redemptions.label_rule_audit: redemptions.LABEL_RULE_AUDIT_SQL,
+    redemptions.merchant_lag_trend: redemptions.MERCHANT_LAG_TREND_SQL,
+    timelines.online_to_shop_attribution: timelines.CREDITED_PURCHASES_SQL,
+    timelines.coupon_campaign_lift: timelines.CAMPAIGN_LIFT_SQL,
+    timelines.build_history_features: timelines.HISTORY_FEATURES_SQL,
     features.job_build_features: features.TRAIN_FEATURES_SQL,
     features.job_build_test_features: features.NEW_COUPON_FEATURES_SQL,
     features.build_calendar_features: features.CALENDAR_FEATURES_SQL,
@@ -71,7 +76,6 @@ STATEMENTS = {
     features.feature_drift: features.FEATURE_DRIFT_SQL,
     scoring.score_coupons: scoring.COUPON_SCORES_SQL,
     scoring.prediction_table: scoring.PREDICTIONS_SQL,
-    scoring.csv_sink_single_file: scoring.EXPORTED_PREDICTIONS_SQL,
     scoring.submission_table: scoring.SUBMISSION_SQL,
     scoring.filter_predicted_positive: scoring.PREDICTED_POSITIVE_SQL,
     scoring.prediction_summary: scoring.PREDICTION_SUMMARY_SQL,
@@ -88,6 +92,7 @@ STATEMENTS = {
     jobs.job_top_merchants: merchants.TOP_STORED_MERCHANTS_SQL,
     jobs.job_top_merchants_from_log: merchants.TOP_ONLINE_MERCHANTS_SQL,
     jobs.text_sink: coupons.COUPON_USAGE_SQL,
+    jobs.csv_sink_single_file: merchants.TOP_ONLINE_MERCHANTS_SQL,
     jobs.csv_sink: coupons.PERIOD_DISTRIBUTION_SQL,
     jobs.load_offline_log: jobs.LOADED_OFFLINE_LOG_SQL,
     jobs.offline_log_quarantine: jobs.REJECTED_OFFLINE_ROWS_SQL,

@@ -7,14 +7,16 @@ import hypothesis
 import pytest
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from couponworks.plans.outputs import read_coupon_ranking
+from couponworks.queries.catalog import all_queries
 from couponworks.sources import feed, files, inference, logs, schemas, sinks, views
 from tests import made_up
 from tests.compare import assert_same_rows, parts, rows_of, written_lines
 
 few_batches = hypothesis.settings(max_examples=6, deadline=None, database=None, derandomize=True)
-odd_texts = st.text(',"\\\'#\n\r\t é券𝒜a0', min_size=1, max_size=6)
+odd_texts = st.text(',"\\\'#\n\r\t é券𝒜a0\ufeff', min_size=1, max_size=6)
 
 
 def test_online_csv_is_bound_by_position(spark, tmp_path):
@@ -66,6 +68,10 @@ def test_inference_looks_at_every_row(spark, tmp_path):
     typed = inference.read_csv_inferred(spark, str(path))
     assert typed.columns[:5] == ["user_id", "coupon_id", "discount_rate", "distance", "date_used"]
     assert tuple(typed.tail(1)[0]) == (2, "null", "20:5", 2.5, None, Decimal(10**20), None, "NaN")
+    spread = inference.spread_by_kind(typed, ["user_id", "distance", "coupon_id", "absent"])
+    filled = {name: value for name, value in spread.first().asDict().items() if value is not None}
+    assert len(spread.columns) == 12
+    assert filled == {"user_id_integer": 1, "distance_decimal": 2.0, "coupon_id_text": "7"}
 
 
 @few_batches
@@ -77,6 +83,21 @@ def test_csv_round_trip_alters_nothing(spark, tmp_path_factory, texts):
         assert_same_rows(rows_of(save(table, str(tmp_path_factory.mktemp("csv")))), rows)
 
 
+@pytest.mark.parametrize("save", [sinks.save_csv, sinks.save_single_csv])
+def test_a_byte_order_mark_survives_in_the_first_row(spark, tmp_path, save):
+    rows = [("\ufeff7", 1), ("7", None), (None, 3)]
+    table = made_up.table(spark, rows, "merchant_id string, n bigint").coalesce(1)
+    assert rows_of(save(table, str(tmp_path))) == rows
+
+
+@pytest.mark.parametrize("write", [sinks.write_text, sinks.write_csv, sinks.write_single_csv])
+@pytest.mark.parametrize("n_rows", [0, 100])
+def test_a_writer_reports_what_it_wrote(spark, tmp_path, write, n_rows):
+    table = spark.range(0, n_rows, numPartitions=3).orderBy(F.desc("id"))
+    written = write(table, str(tmp_path / "out"), totals=[F.sum("id").alias("total")])
+    assert (written["row_count"], written["total"]) == (n_rows, sum(range(n_rows)) or None)
+
+
 def test_single_file_has_one_header_and_replaces_the_earlier_one(spark, settings, tmp_path):
     many = spark.range(0, 500, numPartitions=6).selectExpr("id AS user_id", "0.5D AS probability")
     with settings({"spark.sql.files.maxRecordsPerFile": "100"}):
@@ -110,6 +131,23 @@ def test_feed_lines_are_split_as_a_csv_reader_would(spark, awkward_dir):
     assert reasons == {None, "wrong_field_count", "repeated_header"}
 
 
+def test_no_feed_line_spoils_the_next_or_fails_a_job(spark, tmp_path):
+    clean = ("u", "m", "1", "7", "0.9", "20240101", "20240102")
+    odd, endless = ("u\uffff", *clean[1:]), "x," * 1_000_005
+    lines = [made_up.HEADER, ",".join(odd), ",".join(clean), endless, f'"x",{endless}']
+    delivered = [(1, number, line) for number, line in enumerate(lines, 1)]
+    made_up.write_parquet(tmp_path / "online_feed.parquet", delivered, schemas.ONLINE_FEED)
+    made_up.write_parquet(tmp_path / "online_log.parquet", [], schemas.ONLINE_LOG)
+    expected = {
+        "csv_scan_declared": [odd, clean, ("x",) * 7, ("x",) * 7],
+        "stream_ingest_feed": [(1, 2, *odd), (1, 3, *clean)],
+        "stream_feed_quarantine": [(*line, "wrong_field_count") for line in delivered[3:]],
+        "merge_coupon_usage": [("7", 2, 2)],
+    }
+    for name, rows in expected.items():
+        assert_same_rows(rows_of(all_queries()[name](spark, str(tmp_path))), rows)
+
+
 def test_a_long_delivery_is_unpacked_into_several_files(spark, settings, tmp_path):
     columns = ("5L AS file_id", "id AS line_no", "'1,2' AS raw_line")
     one_file = spark.range(1, 2001).selectExpr(*columns)
