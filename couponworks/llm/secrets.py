@@ -31,7 +31,7 @@ _LONG_RUN = (
 # Words near a candidate, or in its path, that speak for or against a real credential.
 _SECRET_WORDS = "token|secret|passw|pwd|key|credential|auth|bearer"
 _HARMLESS_WORDS = r"sha\d|md5|hash|checksum|digest|commit|revision|etag|uuid|(\b|_)id\b|public"
-_PLACEHOLDER_WORDS = r"example|sample|dummy|fake|placeholder|changeme|your[_-]|xxxx|\$\{|\*\*\*\*"
+_PLACEHOLDER_WORDS = r"example(?!\.\w)|sample|dummy|fake|placeholder|changeme|your_|xxxx|\$\{|\*{4}"
 _SAMPLE_PATHS = r"test|fixture|example|sample|(^|/)docs?/|\.md$|lock"
 _SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|\.(ya?ml|ini|properties|tf)$"
 
