@@ -1,5 +1,7 @@
 """Each corpus operator, with its production settings, over the tables of a data folder."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,6 +94,33 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+# The same groups in DuckDB's dialect, from all pairs that share a shingle.
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, regexp_extract_all(
+               translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+               '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), sets AS (
+    SELECT doc_id, list_distinct([array_to_string(words[i + 1 : i + 5], ' ')
+                                  FOR i IN range(greatest(len(words) - 4, sign(len(words))))]) AS s
+    FROM words
+), shingles AS (
+    SELECT doc_id, len(s) AS size, unnest(s) AS shingle FROM sets
+), links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other
+    FROM shingles AS a JOIN shingles AS b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS target FROM documents
+    UNION SELECT doc_id, other FROM reached JOIN links ON target = one
+)
+SELECT doc_id, len(s) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM sets
+JOIN (SELECT doc_id, min(target) AS component_id FROM reached GROUP BY 1) USING (doc_id)"""
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's license labels, and the exact places of the three base notices.
 
@@ -116,10 +145,13 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_and_digest_tokens(docs: DataFrame) -> DataFrame:
-    """Write token files to the shared folder, and give each document's place and checksum there."""
+def write_and_digest_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write token files, and give each document's place and checksum as read back from them.
+
+    They go to a new ``folder``, by default one within the shared folder.
+    """
     spark = docs.sparkSession
-    folder = new_folder(spark, "tokens")
+    folder = folder or new_folder(spark, "tokens")
     token_files.write_token_files(docs, tokenizer_path(TRAINING_TOKENIZER), folder, end_id=END_ID)
     written = token_files.read_token_files(spark, folder)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -3,10 +3,11 @@
 import random
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pytest
 
-from couponworks.llm import hyperminhash, linking, tables
+from couponworks.llm import hyperminhash, linking, queries, tables
 from couponworks.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, replaced, words_of
@@ -110,5 +111,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_same_rows(rows_of(kept.select("doc_id")), expected)
 
 
+def test_given_documents_have_the_groups_that_sql_finds(spark, sample_dir):
+    connection = duckdb.connect()
+    connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+    expected = connection.sql(queries.NEAR_DUPLICATE_GROUPS_SQL).fetchall()
+    assert_same_rows(rows_of(queries.near_duplicate_groups(spark, sample_dir)), expected)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
