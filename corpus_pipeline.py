@@ -5,8 +5,11 @@ that holds ``labels`` and ``benchmark``. All but the last return the columns tha
 whatever their names. An empty table stays empty through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from couponworks.cli import SESSION_SETTINGS
 from couponworks.llm import decontamination, mixing, near_duplicates, queries
 from couponworks.llm.tables import store
 
@@ -34,9 +37,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, mixing.cyclic_weights(queries.SOURCE_WEIGHTS))
 
 
-def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_files(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write every row, repeats too, and return its place in the files. A null text is empty."""
-    return queries.write_and_digest_tokens(docs)
+    return queries.write_and_digest_tokens(docs, folder)
 
 
 STAGES = [
@@ -48,9 +53,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
+
+    The token files go to ``token_folder``, which must be new, or else into the shared folder.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, (_, output) = STAGES
+    for _, stage in filters:
         docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return store(output(spark, docs, sf_dir, token_folder))
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how much it has written."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token files.")
+    parser.add_argument("data", help="a folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("out", help="a new folder for the token files")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName(parser.prog).config(map=SESSION_SETTINGS).getOrCreate()
+    written = run(spark, args.data, args.out)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
