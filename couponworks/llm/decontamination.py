@@ -115,6 +115,7 @@ def _overlaps(seeds: DataFrame, items: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("item", F.col("place").alias("item_place"))).alias("first"))
         .select("seed", "first.*")
     )
+    # Both joins are broadcast, so all steps share one stage and no seed copies its text's words.
     hits = seeds.join(F.broadcast(item_seeds), "seed").join(F.broadcast(items), "item")
     windows = hits.withColumn("lead", F.explode(F.sequence(F.lit(0), WINDOW - F.col("span"))))
 

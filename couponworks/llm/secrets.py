@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from couponworks.functions.reuse import computed_once
 from couponworks.llm.tables import bounded_sample, lookup, row_key, store
 from couponworks.workspace import new_folder
 
@@ -75,8 +76,8 @@ def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
         (F.length(gap) + F.length(value)).alias("advance"),
     )
     end = F.sum("advance").over(Window.partitionBy("key", "path").orderBy("place"))
-    once = found.repartition("key", "path").distinct()
-    return once.select("key.doc_id", (end - F.length("value")).alias("start"), *CANDIDATE)
+    start = (end - F.length("value")).alias("start")
+    return found.distinct().select("key.doc_id", start, *CANDIDATE)
 
 
 def corpus_dictionary(docs: DataFrame, max_words: int = 250_000) -> DataFrame:
@@ -93,16 +94,19 @@ def corpus_dictionary(docs: DataFrame, max_words: int = 250_000) -> DataFrame:
 
 def with_features(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add the inputs of the forest to the distinct candidates. Null texts count as empty."""
-    filled = candidates.fillna("", CANDIDATE).distinct()
+    filled = store(candidates.fillna("", CANDIDATE).distinct())
+    # The pieces carry a digest of their value, as a blob has many and would be copied for each.
+    keyed = filled.withColumn("digest", F.xxhash64("value"))
     pieces = F.regexp_extract_all("value", F.lit("[A-Z]?[a-z]+|[A-Z]+(?![a-z])"), 0)
+    values = keyed.select("digest", "value").distinct()
     covered = (
-        filled.withColumn("piece", F.explode_outer(pieces))
-        .join(dictionary, F.lower("piece") == F.col("word"), "left")
-        .groupBy(*filled.columns)
-        .agg(F.zeroifnull(F.sum(F.length("word"))).alias("covered"))
+        values.select("digest", F.explode(pieces).alias("piece"))
+        .join(dictionary, F.lower("piece") == F.col("word"))
+        .groupBy("digest")
+        .agg(F.sum(F.length("word")).alias("covered"))
     )
     features = (value.cast("double").alias(name) for name, value in _features().items())
-    return covered.select(*filled.columns, *features)
+    return keyed.join(lookup(covered), "digest", "left").select(*filled.columns, *features)
 
 
 def fit_secret_forest(
@@ -168,10 +172,10 @@ def find_secrets(
         "path",
         "start",
         (F.col("start") + F.length("value")).alias("end"),
-        forest.score().alias("score"),
+        computed_once(forest.score()).alias("score"),
         F.left("value", F.lit(4)).alias("hint"),
     )
-    return store(scored).where(F.col("score") >= threshold)
+    return scored.where(F.col("score") >= threshold)
 
 
 def _features() -> dict[str, Column]:
@@ -190,7 +194,7 @@ def _features() -> dict[str, Column]:
         "digit_share": share("[0-9]"),
         "upper_share": share("[A-Z]"),
         "symbol_share": share("[^A-Za-z0-9]"),
-        "dictionary_coverage": F.col("covered") / length,
+        "dictionary_coverage": F.zeroifnull("covered") / length,
         "has_issuer_prefix": value.rlike(_ISSUER_PREFIXES),
         "is_placeholder": F.lower(value).rlike(_PLACEHOLDER_WORDS),
         "in_sample_path": path.rlike(_SAMPLE_PATHS),
