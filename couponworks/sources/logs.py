@@ -12,9 +12,12 @@ from pyspark.sql.types import StructType
 
 from couponworks.sources import files, schemas
 
-# Quotes are doubled inside quoted fields, and a broken line yields the fields it has. Spark's
-# parser needs a bound on them, and fails the read beyond it; ``feed`` takes lines of any length.
-CSV_READ_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
+# Quotes are doubled inside quoted fields. Without the second option, NUL would be an escape too.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# A broken line yields the fields it has. Spark's parser needs a bound on them, and fails the read
+# beyond it. Delivered lines don't go through that parser, and may have any length.
+CSV_READ_OPTIONS = {**CSV_QUOTING, "mode": "PERMISSIVE", "maxColumns": "1000000"}
 
 # The column that tells rows apart by their place in the input, even if their values are equal.
 ROW_KEY = "row_key"

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from couponworks.functions.text import null_if_empty
-from couponworks.sources.logs import CSV_READ_OPTIONS
+from couponworks.sources.logs import CSV_QUOTING, CSV_READ_OPTIONS
 from couponworks.sources.schemas import as_in_csv
 
 Written = dict[str, Any]
 
 # Spark trims values when it writes CSV unless told otherwise, which would merge ``7`` and ``7 ``.
 _CSV_WRITE_OPTIONS = {
-    "escape": '"',
+    **CSV_QUOTING,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -16,7 +16,7 @@ from tests import made_up
 from tests.compare import assert_same_rows, parts, rows_of, written_lines
 
 few_batches = hypothesis.settings(max_examples=6, deadline=None, database=None, derandomize=True)
-odd_texts = st.text(',"\\\'#\n\r\t é券𝒜a0\ufeff', min_size=1, max_size=6)
+odd_texts = st.text(',"\\\'#\n\r\t é券𝒜a0\0\ufeff', min_size=1, max_size=6)
 
 
 def test_online_csv_is_bound_by_position(spark, tmp_path):
