@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from couponworks.functions.text import is_present
-from couponworks.operators.estimates import task_group
 
 SCORE_STEPS = 1_000_000
 
@@ -67,13 +66,19 @@ def approx_auc(scored: DataFrame, points: int = 1000) -> DataFrame:
     Each label's probabilities are summarized by evenly spaced quantiles, which then stand in for
     the rows. The bound holds however the probabilities are spread, also where they differ by
     less than a millionth.
+
+    The rows are counted per probability first. A sketch takes no weights, so each binary digit of
+    the counts has its own, and the window holds ``126 * points`` rows at most.
     """
     levels = F.expr(f"array({', '.join(f'{(i + 0.5) / points}D' for i in range(points))})")
     summaries = (
-        scored.select("label", "prob", task_group())
-        .groupBy("task_group", "label")
+        scored.groupBy("label", "prob")
+        .count()
+        .withColumn("digit", F.explode(F.sequence(F.lit(0), F.length(F.bin("count")) - 1)))
+        .where(F.bit_get("count", "digit") == 1)
+        .groupBy("label", "digit")
         .agg(
-            F.count("*").alias("rows"),
+            F.expr("shiftleft(count(*), digit)").alias("rows"),
             F.percentile_approx("prob", levels, 2 * points).alias("quantiles"),
         )
     )
