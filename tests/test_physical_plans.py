@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from couponworks.model.logistic import BASELINE_MODEL
+from couponworks.plans import prediction
 from couponworks.queries import coupons, features, logs, merchants, redemptions, scoring, training
 from couponworks.queries.catalog import all_queries
+from couponworks.queries.inputs import offline_test
 
 DECLARED_IN = {m.__name__ for m in (logs, coupons, merchants, redemptions, features, scoring)}
 DECLARED = [query for query in all_queries().values() if query.__module__ in DECLARED_IN]
@@ -81,3 +84,15 @@ def test_generated_methods_are_short_enough_for_the_jit(spark, settings, small_d
         query(spark, small_dir).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert 0 < max(map(int, sizes)) < 8000
+
+
+@pytest.mark.parametrize("export", [prediction.write_predictions, prediction.write_submission])
+def test_an_export_is_one_parallel_scan_and_one_writer(spark, awkward_dir, tmp_path, export):
+    two_files, tracker = offline_test(spark, awkward_dir), spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", export.__name__)
+    try:
+        export(BASELINE_MODEL, two_files, str(tmp_path))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, sorted(tracker.getJobIdsForGroup(export.__name__)))
+    assert [tracker.getStageInfo(max(job.stageIds)).numTasks for job in jobs] == [2 + 1, 1]
