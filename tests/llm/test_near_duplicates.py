@@ -111,11 +111,11 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_same_rows(rows_of(kept.select("doc_id")), expected)
 
 
-def test_given_documents_have_the_groups_that_sql_finds(spark, sample_dir):
+def test_given_documents_have_the_groups_that_sql_finds(spark, small_dir):
     connection = duckdb.connect()
-    connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+    connection.read_parquet(f"{small_dir}/documents.parquet").create_view("documents")
     expected = connection.sql(queries.NEAR_DUPLICATE_GROUPS_SQL).fetchall()
-    assert_same_rows(rows_of(queries.near_duplicate_groups(spark, sample_dir)), expected)
+    assert_same_rows(rows_of(queries.near_duplicate_groups(spark, small_dir)), expected)
 
 
 def test_an_empty_table_has_no_groups(spark):
