@@ -10,9 +10,10 @@ from couponworks.operators.tables import stack_named
 from couponworks.sources.schemas import OFFLINE_TEST
 from couponworks.workspace import materialize
 
+_EVENTS = ("receipts", "redemptions")
 PARTIES = ("user", "merchant")
 RATES = tuple(f"{party}_rate" for party in PARTIES)
-COUNTS = tuple(f"{party}_{event}" for party in PARTIES for event in ("receipts", "redemptions"))
+COUNTS = tuple(f"{party}_{event}" for party in PARTIES for event in _EVENTS)
 
 
 def daily_records(past: DataFrame, new: DataFrame) -> DataFrame:
@@ -22,13 +23,11 @@ def daily_records(past: DataFrame, new: DataFrame) -> DataFrame:
     Both become events on a timeline, counted per day, so a window holds one row for each day and
     no receipt is ever paired with another.
     """
-    is_past = F.col("source") == "train"
+    days = F.array("received_on", F.when(F.col("redeemed"), F.col("used_on")))
     events = _all_receipts(past, new).select(
-        is_past.alias("is_past"),
+        (F.col("source") == "train").alias("is_past"),
         F.posexplode(F.array(*(f"{party}_id" for party in PARTIES))).alias("party", "id"),
-        F.posexplode(F.array("received_on", F.when(F.col("redeemed"), F.col("used_on")))).alias(
-            "event", "day"
-        ),
+        F.posexplode(days).alias("event", "day"),
     )
     is_receipt = F.col("event") == 0
     per_day = (
@@ -41,7 +40,7 @@ def daily_records(past: DataFrame, new: DataFrame) -> DataFrame:
         )
     )
     timeline = Window.partitionBy("party", "id").orderBy("day")
-    before = {name: F.sum(name).over(timeline) - F.col(name) for name in ("receipts", "redemptions")}
+    before = {name: F.sum(name).over(timeline) - F.col(name) for name in _EVENTS}
     # Stored, the records serve both joins, and Spark may split the hot keys of their other side.
     return materialize(per_day.withColumns(before).where("is_asked").drop("is_asked"))
 
@@ -50,7 +49,7 @@ def add_records(log: DataFrame, records: DataFrame) -> DataFrame:
     """Add the four ``COUNTS``, which are null for a missing id and for a row that is no receipt."""
     rows = log.withColumn("day", F.when(is_present("coupon_id"), to_day("date_received")))
     for number, party in enumerate(PARTIES):
-        names = {name: f"{party}_{name}" for name in ("id", "receipts", "redemptions")}
+        names = {name: f"{party}_{name}" for name in ("id", *_EVENTS)}
         own = records.where(F.col("party") == number).drop("party").withColumnsRenamed(names)
         rows = rows.join(own, [f"{party}_id", "day"], "left")
     return rows.select(*log.columns, *COUNTS)
@@ -60,7 +59,7 @@ def add_rates(log: DataFrame, records: DataFrame) -> DataFrame:
     """Add the two ``RATES``: (redemptions + 1) / (receipts + 2), which is 0.5 without a record."""
 
     def rate(party: str) -> Column:
-        redeemed, received = (F.zeroifnull(f"{party}_{n}") for n in ("redemptions", "receipts"))
+        received, redeemed = (F.zeroifnull(f"{party}_{event}") for event in _EVENTS)
         return (redeemed + 1) / (received + 2)
 
     return add_records(log, records).withColumns(dict(zip(RATES, map(rate, PARTIES)))).drop(*COUNTS)
