@@ -26,9 +26,10 @@ def test_each_stage_removes_what_was_planted_for_it(spark, small_dir):
     good = {row["doc_id"] for row in given_rows(small_dir, "labels") if row["quality"]}
     texts = {r["text"] for r in given_rows(small_dir, "documents") if r["doc_id"] in good}
     longest, item = max(texts, key=len), given_rows(small_dir, "benchmark")[0]["text"]
-    # These four are made up from the given rows: junk, a copy, a near copy and a leak.
+    # These four are made up from the given rows: junk that shouts and repeats itself, as the
+    # labelled junk does, then a copy, a near copy and a leak.
     planted = {
-        1001: " ".join(f"{word}!!" for word in longest.upper().split()),
+        1001: " ".join(f"{word}!!" for word in longest.upper().split()[:40] * 5),
         1002: longest,
         1003: replaced(longest, 10, 200),
         1004: f"{' '.join(reversed(longest.split()))} {item}",
