@@ -3,7 +3,7 @@
 1. Each text's set of shingles gets a HyperMinHash sketch, and equal sets are reduced to one.
 2. Sets that agree in a band of registers share a bucket.
 3. Within buckets, the collision-corrected estimate joins the sets into clusters of candidates.
-4. Within clusters, links are confirmed on the full sets. Only these sets are ever shuffled.
+4. Within clusters, links are confirmed on the full sets, which a second scan builds for them.
 
 No bucket or cluster is capped; ``linking`` says how large ones are split.
 """
