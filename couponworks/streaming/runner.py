@@ -113,12 +113,13 @@ def replace_result(result: DataFrame, folder: str, *, every: str | None = None)
 
 
 def _stream_session(spark: SparkSession, partitions: int | None) -> SparkSession:
-    """A new session with the caller's settings on top of the defaults for streams."""
-    session, settings = spark.newSession(), STREAM_DEFAULTS | spark.conf.getAll
+    """A copy of the session, with the defaults for streams where it has no setting of its own."""
+    # ``newSession`` would lose settings that can't be set again, such as the checkpoint folder.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, default in STREAM_DEFAULTS.items():
+        session.conf.set(key, spark.conf.get(key, default))
     if partitions:
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
-    for key, value in settings.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
     return session
 
 
