@@ -1,8 +1,8 @@
 """Encoding batches of texts with a given tokenizer, piece by piece.
 
-No token of the usual tokenizers reaches from a word into the white space after it. Texts are cut
-at those boundaries, so the tokenizer never holds a long text at once, and a piece that comes
-again isn't encoded again. The ids are those of the whole text.
+No token of the usual tokenizers reaches from a word into the white space, full stop or comma after
+it. Texts are cut at those boundaries, so the tokenizer never holds a long text at once, and a
+piece that comes again isn't encoded again. The ids are those of the whole text.
 """
 
 import os
@@ -22,9 +22,12 @@ _MAX_REMEMBERED = 600_000
 _MAX_REMEMBERED_BYTES = 48
 _PIECES_PER_CALL = 2048
 
+# The characters before which texts may be cut, from the finest choice to none.
+_BOUNDARIES = (b" \n.,", b" \n", b" ", b"")
+
 # Awkward neighbours for a boundary, on which a way of cutting is tried before it is used.
 _PROBE_WORDS = ("a", "It's", "12", "end.", "(x)", "é", "中文", "'s", " ", "▁", "")
-_PROBE_GAPS = (" ", "  ", "\n", "\n\n", " \n ", "\r\n", " \t")
+_PROBE_GAPS = (" ", "  ", "\n", "\n\n", " \n ", "\r\n", " \t", ".", ", ")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -44,14 +47,13 @@ class Encoder:
         self._remembered: dict[bytes, bytes] = {}
         tokens = self._library.tokens()
         self.vocabulary_size = len(tokens)
-        spanning = [token for token in tokens if re.search(r"\S[ \n]", token)]
+        spanning = [token for token in tokens if re.search(r"\S[ \n]|[A-Za-z][.,]", token)]
         probes = ["".join(parts) for parts in product(_PROBE_WORDS, _PROBE_GAPS, _PROBE_WORDS)]
         probes += [f"a {token} b\n{token}\nc" for token in spanning + self._library.specials()]
+        expected = self._whole([probe.encode() for probe in probes])
         # Some tokenizers mark the start of a text, so later pieces are encoded behind a lead.
-        for self.boundaries, self._lead in product((b" \n", b" ", b""), (b"", b"a")):
-            agrees = pack(*self.encode(pa.array(probes))).to_pylist() == self._whole(
-                [probe.encode() for probe in probes]
-            )
+        for self.boundaries, self._lead in product(_BOUNDARIES, (b"", b"a")):
+            agrees = pack(*self.encode(pa.array(probes))).to_pylist() == expected
             self._remembered.clear()
             if agrees:
                 break
@@ -104,16 +106,19 @@ class Encoder:
 
 
 def cut_at_boundaries(texts: pa.Array, boundaries: bytes) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each of the ``boundaries`` that follows a visible character.
+    """Cut before the ``boundaries``: white space after a visible character, a mark after a letter.
 
     Returns the pieces, at least one for each text, and the offsets of the texts among them.
     """
     data, lengths = unpack(texts, np.uint8)
     starts = offsets_of(lengths)
     is_cut = np.zeros(len(data) + 1, bool)
+    lowered = data[:-1] | 0x20
+    after_visible = data[:-1] > ord(" ")
+    after_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
     for boundary in boundaries:
-        is_cut[:-1] |= data == boundary
-    is_cut[1:] &= data > ord(" ")
+        allowed = after_visible if chr(boundary).isspace() else after_letter
+        is_cut[1:-1] |= (data[1:] == boundary) & allowed
     is_cut[starts] = False
     cuts = np.flatnonzero(is_cut)
     # White space beyond ASCII, and the mark that sentencepiece takes for a space, are two bytes

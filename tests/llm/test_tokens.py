@@ -20,7 +20,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, given_rows
 
 TOKENIZERS = [COUNTING_TOKENIZER, TRAINING_TOKENIZER, "word_bpe_49k.json"]
-PARTS = [*" \n\r\t\0.'sA1é中𝒜▁\x85\xa0 　́", "  ", "the", "<s>", "<|endoftext|>"]
+PARTS = [*" \n\r\t\0.,'sA1é中𝒜▁\x85\xa0 　́", "  ", "the", "<s>", "<|endoftext|>"]
 awkward_texts = st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join), min_size=1)
 
 
@@ -44,7 +44,7 @@ def test_pieces_give_the_ids_of_the_whole_text(encoders, texts):
     encoder, encode_whole = encoders
     expected = list(map(encode_whole, texts))
     ids, lengths = encoder.encode(pa.array(texts))
-    assert encoder.boundaries == b" \n"
+    assert encoder.boundaries == b" \n.,"
     assert ids.tolist() == sum(expected, [])
     assert lengths.tolist() == encoder.count(pa.array(texts)).tolist() == list(map(len, expected))
 
@@ -55,6 +55,11 @@ def test_a_cut_comes_only_after_a_visible_character():
     assert firsts.tolist() == [0, 3, 4, 5]
 
 
+def test_a_mark_is_cut_off_only_after_a_letter():
+    pieces, _ = cut_at_boundaries(pa.array(["a...1,5B,"]), b".,")
+    assert pieces.to_pylist() == [b"a", b"...1,5B", b","]
+
+
 def test_a_token_that_spans_words_keeps_texts_whole_and_nothing_is_truncated(tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_path(TRAINING_TOKENIZER))
     tokenizer.add_tokens(["new york"])
