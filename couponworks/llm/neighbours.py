@@ -19,13 +19,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from couponworks.llm.batches import Batches, map_batches
+from couponworks.llm.batches import Batches, map_batches, offsets_of, pack, unpack
 from couponworks.llm.projection_forest import ProjectionForest
 from couponworks.llm.tables import bounded_sample, lookup, store
 
 # A split is estimated from at least twice this many sampled vectors.
 _MIN_SAMPLED_PER_LEAF = 4
 
+_WITH_LEAVES = "vec_id long, vector binary, leaves array<int>"
 _CANDIDATES = "query_id long, vec_id long, score double"
 
 
@@ -59,15 +60,14 @@ class ForestIndex:
                     cells, starts = np.unique(leaves // cell_leaves, return_index=True)
                     by_cell = pa.ListArray.from_arrays(np.append(starts, len(leaves)), leaves)
                     copies = batch.take(np.full(len(cells), row))
-                    yield copies.append_column("cell", cells).append_column("leaves", by_cell)
+                    yield copies.append_column("leaves", by_cell).append_column("cell", cells)
 
-        asked = _usable(queries, dimension).distinct()
-        schema = f"{asked.schema.toDDL()}, cell int, leaves array<int>"
-        probes = store(map_batches(asked, probe, schema))
+        asked = _of_length(_usable(queries), dimension)
+        probes = store(map_batches(asked, probe, f"{_WITH_LEAVES}, cell int"))
         # Of equal vectors, only those with the k + 1 smallest ids can be anyone's k nearest.
-        copy_no = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+        copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
         contenders = store(self.rows.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}"))
-        entries = contenders.select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
+        entries = contenders.select("vec_id", "vector", F.explode("leaves").alias("leaf"))
         entries = entries.withColumn("cell", (F.col("leaf") / cell_leaves).cast("int"))
 
         def rerank(asking: pa.Table, held: pa.Table) -> pa.Table:
@@ -107,7 +107,7 @@ class ForestIndex:
         return sorted(needed)[ceil(recall * len(needed)) - 1] if needed else 1
 
     def _some(self, queries: DataFrame, max_queries: int) -> pa.Table:
-        usable = store(_usable(queries, self.dimension).distinct())
+        usable = _of_length(_usable(queries), self.dimension)
         return bounded_sample(usable, max_queries, "vec_id").toArrow()
 
     def _brute_force(self, queries: pa.Table, k: int) -> DataFrame:
@@ -136,11 +136,11 @@ def build_index(
     Leaves hold about ``leaf_size`` vectors, or more once the sample can't place further splits.
     An empty table gives an index in which nothing is found.
     """
-    usable = store(_usable(vectors).distinct())
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
+    usable = _usable(vectors)
+    lengths = usable.groupBy("length").count()
     dimension, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = usable.where(F.size("embedding") == dimension)
-    sample = bounded_sample(usable, max_sampled, "vec_id", "embedding").toArrow()
+    usable = _of_length(usable, dimension)
+    sample = bounded_sample(usable, max_sampled, "vec_id", "vector").toArrow()
     depth = int(log2(max(min(n_rows / leaf_size, len(sample) / _MIN_SAMPLED_PER_LEAF), 1)))
     forest = ProjectionForest.grow(_matrix(sample, dimension), n_trees, depth, seed)
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
@@ -151,7 +151,7 @@ def build_index(
             starts = np.arange(len(batch) + 1) * n_trees
             yield batch.append_column("leaves", pa.ListArray.from_arrays(starts, leaves))
 
-    rows = store(map_batches(usable, assign, f"{usable.schema.toDDL()}, leaves array<int>"))
+    rows = store(map_batches(usable, assign, _WITH_LEAVES))
     return ForestIndex(shared, rows, n_rows, dimension)
 
 
@@ -163,13 +163,30 @@ def nearest_neighbours(
     return index.search(queries, k, index.leaves_for_recall(queries, k, recall))
 
 
-def _usable(table: DataFrame, dimension: int | None = None) -> DataFrame:
-    finite = F.forall("embedding", lambda number: F.abs(number) < float("inf"))
-    usable = finite & F.exists("embedding", lambda number: number != 0)
-    if dimension is not None:
-        usable &= F.size("embedding") == dimension
-    kept = table.where(F.col("vec_id").isNotNull() & usable)
-    return kept.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+def _usable(table: DataFrame) -> DataFrame:
+    """The distinct rows that take part, with their ``length``, and their ``vector`` as bytes.
+
+    Spark copies, compares and shuffles bytes many times faster than arrays.
+    """
+    dtype = np.float32 if dict(table.dtypes)["embedding"] == "array<float>" else np.float64
+
+    def packed(batches: Batches) -> Batches:
+        for batch in batches:
+            lengths = pc.list_value_length(batch["embedding"]).to_numpy()
+            numbers = np.asarray(batch["embedding"].flatten(), dtype)
+            n_finite, n_nonzero = (
+                np.diff(offsets_of(flags)[offsets_of(lengths)])
+                for flags in (np.isfinite(numbers), numbers != 0)
+            )
+            rows = {"vec_id": batch["vec_id"], "length": lengths, "vector": pack(numbers, lengths)}
+            yield pa.record_batch(rows).filter((n_finite == lengths) & (n_nonzero > 0))
+
+    given = table.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").dropna()
+    return store(map_batches(given, packed, "vec_id long, length int, vector binary").distinct())
+
+
+def _of_length(usable: DataFrame, dimension: int) -> DataFrame:
+    return usable.where(F.col("length") == dimension).drop("length")
 
 
 def _tiled(probes: DataFrame, entries: DataFrame, rows: int) -> tuple[GroupedData, GroupedData]:
@@ -191,7 +208,9 @@ def _tiled(probes: DataFrame, entries: DataFrame, rows: int) -> tuple[GroupedDat
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch, dimension: int) -> np.ndarray:
-    numbers = pc.list_flatten(rows["embedding"]).to_numpy()
+    """The vectors in double precision. Their size tells in which precision they are stored."""
+    data, sizes = unpack(pa.chunked_array(rows["vector"]).combine_chunks(), np.uint8)
+    numbers = data.view(np.float32 if (sizes == 4 * dimension).all() else np.float64)
     return numbers.astype(np.float64).reshape(-1, dimension)
 
 
