@@ -1,7 +1,8 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained by FTRL-Proximal.
 
-The features of a text are its words, its word pairs, the endings of its words and how often its
-pairs repeat. Each family is the square root of its frequencies, which has length 1 for a text of
+The features of a text are its words, its word pairs, the endings of its words, the shapes of its
+pairs and how often its pairs repeat. Endings and shapes carry what is learnt over to words that no
+example holds. Each family is the square root of its frequencies, which has length 1 for a text of
 any size. A bias and the order of magnitude of the text's length complete them.
 """
 
@@ -25,7 +26,7 @@ _HASH_BITS = 18
 _ENDING_BYTES = 2
 
 # Where each family of features starts among the weights.
-_WORDS, _PAIRS, _ENDINGS, _REPEATS = (family << _HASH_BITS for family in range(4))
+_WORDS, _PAIRS, _ENDINGS, _SHAPES, _REPEATS = (family << _HASH_BITS for family in range(5))
 _LENGTHS, _BIAS = _REPEATS + 64, _REPEATS + 128
 N_FEATURES = _BIAS + 1
 
@@ -146,6 +147,7 @@ def text_features(texts: pa.Array) -> SparseRows:
         _WORDS: _counts(hashes, words.lengths),
         _PAIRS: pairs,
         _ENDINGS: _counts(words.ending_hashes(_ENDING_BYTES)[words.codes], words.lengths),
+        _SHAPES: _counts(*ngram_hashes(words.shape_hashes()[words.codes], words.lengths, 2)),
         _REPEATS: SparseRows(*np.divmod(repeats.nonzero()[0], 64), repeats[repeats != 0]),
         _LENGTHS: SparseRows(every_row, _magnitude(words.lengths), ones),
         _BIAS: SparseRows(every_row, np.zeros_like(every_row), ones),

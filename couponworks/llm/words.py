@@ -1,17 +1,24 @@
 """The words of a batch of texts as arrays. A word is a run of anything but ASCII white space."""
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from couponworks.llm.batches import offsets_of
+from couponworks.llm.batches import offsets_of, pack, unpack
 
 # The odd number nearest to 2**64 divided by the golden ratio, a usual multiplier for hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# What each byte of a letter or digit becomes in a word's shape, and 0 for the other bytes.
+_SHAPE_OF_BYTE = np.zeros(256, np.uint8)
+_SHAPE_OF_BYTE[[*ascii_lowercase.encode(), *range(128, 256)]] = ord("a")
+_SHAPE_OF_BYTE[[*ascii_uppercase.encode()]] = ord("A")
+_SHAPE_OF_BYTE[[*digits.encode()]] = ord("0")
+
 
 @dataclass(frozen=True)
 class Words:
@@ -42,8 +49,17 @@ class Words:
 
     def ending_hashes(self, n_bytes: int) -> np.ndarray:
         """A 64-bit hash of the last bytes of each distinct word."""
-        endings = pc.binary_slice(self.distinct, -n_bytes, 2**31 - 1).dictionary_encode()
-        return _hashes(endings.dictionary)[endings.indices.to_numpy()]
+        return _hashes_of_repeating(pc.binary_slice(self.distinct, -n_bytes, 2**31 - 1))
+
+    def shape_hashes(self) -> np.ndarray:
+        """A 64-bit hash of the shape of each distinct word: that of ``Buy24!!`` is ``Aa0!!``."""
+        data, lengths = unpack(self.distinct, np.uint8)
+        kinds, offsets = _SHAPE_OF_BYTE[data], offsets_of(lengths)
+        stays = kinds == 0
+        stays[1:] |= kinds[1:] != kinds[:-1]
+        stays[offsets[:-1][lengths > 0]] = True
+        shapes = np.where(kinds == 0, data, kinds)[stays]
+        return _hashes_of_repeating(pack(shapes, np.diff(offsets_of(stays)[offsets])))
 
 
 def ngram_hashes(words: np.ndarray, lengths: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,3 +81,8 @@ def ngram_hashes(words: np.ndarray, lengths: np.ndarray, n: int) -> tuple[np.nda
 def _hashes(values: pa.Array) -> np.ndarray:
     digests = map(xxh3_64_intdigest, values.to_numpy(zero_copy_only=False))
     return np.fromiter(digests, np.uint64, len(values))
+
+
+def _hashes_of_repeating(values: pa.Array) -> np.ndarray:
+    coded = values.dictionary_encode()
+    return _hashes(coded.dictionary)[coded.indices.to_numpy()]
