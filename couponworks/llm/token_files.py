@@ -10,6 +10,8 @@ The manifest has ``shard``, ``name``, ``dtype``, ``n_docs``, ``n_tokens`` and ``
 of ids in all earlier shards. In the order of ``shard``, the token files are one stream.
 """
 
+import re
+from collections.abc import Iterator
 from contextlib import ExitStack
 from itertools import chain, pairwise
 from typing import NamedTuple
@@ -21,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from couponworks.llm.batches import Batches, ids_and_texts, map_batches, pack, sliced
+from couponworks.llm.batches import Batches, ids_and_texts, map_batches, offsets_of, pack, sliced
 from couponworks.llm.encoding import Encoder
 from couponworks.llm.tables import store
 from couponworks.sources import files
@@ -39,12 +41,17 @@ class Shard(NamedTuple):
     docs: np.ndarray
 
 
-def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, *, end_id: int) -> None:
+def write_token_files(
+    docs: DataFrame, tokenizer_file: str, folder: str, *, end_id: int, shard_tokens: int = 2**27
+) -> None:
     """Encode the documents, close each with ``end_id``, and write them in the order of their ids.
 
-    The folder must be new. Each task streams one range of ids into a shard. Every attempt of a
-    task writes under a name of its own, and the manifest lists those that Spark accepted, so a
-    lost executor can't damage a shard. Without a manifest, the folder is unfinished.
+    Each task streams one range of ids into shards. It starts a new one once a slice of texts has
+    brought the last to ``shard_tokens``, so shards don't grow with the corpus.
+
+    The folder must be new. Every attempt of a task writes under names of its own, and the manifest
+    lists those that Spark accepted, so a lost executor can't damage a shard. Without a manifest,
+    the folder is unfinished.
 
     A null or empty text is the end id alone, and a long one is written whole. Repeated rows are
     all written. Null ids come first, and equal ids are ordered by a hash of their texts. An
@@ -60,16 +67,25 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, *, end_
     shared, uri = spark.sparkContext.broadcast(encoder), files.full_uri(spark, folder)
 
     def write(batches: Batches) -> Batches:
-        if (first := next(batches, None)) is not None:
-            yield _write_shard(chain([first], batches), shared.value, uri, dtype, end_id)
+        task = TaskContext.get()
+        slices = (_encoded(batch, shared.value, dtype, end_id) for batch in sliced(batches, "text"))
+        for part, first in enumerate(slices):
+            name = f"{task.partitionId():06d}-{part:04d}-{task.taskAttemptId()}"
+            sizes = _write_shard(chain([first], slices), uri, name, shard_tokens)
+            entry = {"task": task.partitionId(), "part": part, "name": name, "dtype": dtype}
+            yield pa.RecordBatch.from_pylist([entry | sizes])
 
     keyed = ids_and_texts(docs).withColumn("tie", F.xxhash64("text"))
     ordered = keyed.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    schema = "shard long, name string, dtype string, n_docs long, n_tokens long"
+    schema = "task long, part long, name string, dtype string, n_docs long, n_tokens long"
     shards = store(map_batches(ordered, write, schema))
-    # This window has one row for each task, not for each document.
-    base = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    shards.withColumn("base", base).write.parquet(f"{folder}/manifest")
+    # This window has one row for each shard, not for each document.
+    in_order = Window.orderBy("task", "part")
+    shards.select(
+        (F.count("*").over(in_order) - 1).alias("shard"),
+        *shards.drop("task", "part").columns,
+        (F.sum("n_tokens").over(in_order) - F.col("n_tokens")).alias("base"),
+    ).write.parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +110,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_shard(folder: str, name: str, dtype: str) -> Shard:
     """Map a shard into memory, without Spark. From a store that isn't mounted, it is fetched."""
-    system, root = FileSystem.from_uri(folder)
+    system, root = FileSystem.from_uri(arrow_uri(folder))
     open_file = pa.memory_map if isinstance(system, LocalFileSystem) else system.open_input_file
 
     def mapped(suffix: str, item: np.dtype | str) -> np.ndarray:
@@ -104,12 +120,24 @@ def open_shard(folder: str, name: str, dtype: str) -> Shard:
     return Shard(*map(mapped, Shard._fields, (dtype, _OFFSET, _DOCUMENT)))
 
 
-def _write_shard(
-    batches: Batches, encoder: Encoder, folder: str, dtype: str, end_id: int
-) -> pa.RecordBatch:
-    task = TaskContext.get()
-    name = f"{task.partitionId():06d}-{task.taskAttemptId()}"
-    system, root = FileSystem.from_uri(folder)
+def arrow_uri(uri: str) -> str:
+    """The location as PyArrow spells it, which doesn't know Hadoop's schemes for S3."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
+def _encoded(batch: pa.RecordBatch, encoder: Encoder, dtype: str, end_id: int) -> Shard:
+    ids, lengths = encoder.encode(batch["text"])
+    fields = (batch["doc_id"].fill_null(0), batch["doc_id"].is_null())
+    return Shard(
+        np.insert(ids.astype(dtype), np.cumsum(lengths), end_id),
+        offsets_of(lengths + 1),
+        np.rec.fromarrays(list(map(np.asarray, fields)), _DOCUMENT),
+    )
+
+
+def _write_shard(slices: Iterator[Shard], folder: str, name: str, enough: int) -> dict[str, int]:
+    """Take slices until the shard has ``enough`` tokens, and leave the others in the iterator."""
+    system, root = FileSystem.from_uri(arrow_uri(folder))
     system.create_dir(root)
     n_docs = n_tokens = 0
     with ExitStack() as stack:
@@ -118,16 +146,15 @@ def _write_shard(
             for suffix in Shard._fields
         )
         offsets.write(np.zeros(1, _OFFSET).tobytes())
-        for batch in sliced(batches, "text"):
-            ids, lengths = encoder.encode(batch["text"])
-            tokens.write(np.insert(ids.astype(dtype), np.cumsum(lengths), end_id).tobytes())
-            offsets.write((n_tokens + np.cumsum(lengths + 1)).astype(_OFFSET).tobytes())
-            fields = (batch["doc_id"].fill_null(0), batch["doc_id"].is_null())
-            docs.write(np.rec.fromarrays(list(map(np.asarray, fields)), _DOCUMENT).tobytes())
-            n_docs += len(batch)
-            n_tokens += len(ids) + len(batch)
-    entry = {"shard": task.partitionId(), "name": name, "dtype": dtype}
-    return pa.RecordBatch.from_pylist([entry | {"n_docs": n_docs, "n_tokens": n_tokens}])
+        for encoded in slices:
+            tokens.write(encoded.tokens.tobytes())
+            offsets.write((n_tokens + encoded.offsets[1:]).astype(_OFFSET).tobytes())
+            docs.write(encoded.docs.tobytes())
+            n_docs += len(encoded.docs)
+            n_tokens += len(encoded.tokens)
+            if n_tokens >= enough:
+                break
+    return {"n_docs": n_docs, "n_tokens": n_tokens}
 
 
 def _documents(shard: Shard, base: int) -> Batches:

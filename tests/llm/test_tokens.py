@@ -17,7 +17,7 @@ from couponworks.llm.encoding import Encoder, cut_at_boundaries, tokenizer_path
 from couponworks.llm.queries import COUNTING_TOKENIZER, TRAINING_TOKENIZER
 from couponworks.llm.token_counts import with_token_counts
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, given_rows
+from tests.llm.corpus import ODD_ROWS, documents, given_rows, prose
 
 TOKENIZERS = [COUNTING_TOKENIZER, TRAINING_TOKENIZER, "word_bpe_49k.json"]
 PARTS = [*" \n\r\t\0.,'sA1é中𝒜▁\x85\xa0 　́", "  ", "the", "<s>", "<|endoftext|>"]
@@ -101,6 +101,31 @@ def test_files_hold_one_stream_in_the_order_of_the_ids(spark, settings, tmp_path
         token_files.write_token_files(docs, path, str(folder), end_id=end_id)
 
 
+def test_a_task_starts_a_new_shard_when_one_is_full(spark, settings, tmp_path):
+    path, folder = tokenizer_path(TRAINING_TOKENIZER), str(tmp_path / "tokens")
+    rows = [(number, prose(number, 20)) for number in range(60)]
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        docs = documents(spark, rows[::-1])
+        token_files.write_token_files(docs, path, folder, end_id=2, shard_tokens=300)
+
+    expected = [[*whole_text_encoder(path)(text), 2] for _, text in rows]
+    lengths = list(map(len, expected))
+    shards = token_files.read_manifest(spark, folder).orderBy("base").collect()
+    assert len(shards) > 8 and [shard.shard for shard in shards] == list(range(len(shards)))
+    assert max(shard.n_tokens for shard in shards) < 300 + max(lengths)
+    read = token_files.read_token_files(spark, folder).orderBy("doc_id").collect()
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in read] == expected
+    assert [row.start for row in read] == np.cumsum([0, *lengths[:-1]]).tolist()
+
+
+@pytest.mark.parametrize(
+    ("uri", "expected"),
+    [("s3a://bucket/tokens", "s3://bucket/tokens"), ("hdfs://host/s3a", "hdfs://host/s3a")],
+)
+def test_hadoops_schemes_for_s3_are_translated(uri, expected):
+    assert token_files.arrow_uri(uri) == expected
+
+
 def test_an_empty_corpus_gives_no_shard(spark):
     assert queries.write_and_digest_tokens(documents(spark, [])).collect() == []
 
