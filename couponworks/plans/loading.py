@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from couponworks.operators.quality import check_offline_rows, typed_offline_rows
+from couponworks.sources.files import require_replaceable
 
 
 @dataclass(frozen=True)
@@ -19,10 +20,15 @@ class Load:
 def load_offline_log(log: DataFrame, table_path: str, quarantine_path: str) -> Load:
     """Write the sound rows partitioned by ``log_month``, and the others with their ``reason``.
 
-    Both outputs are replaced whole, so a rerun leaves the same rows. Rebalancing gives each month
-    files of even size: it splits a large month over many tasks, and gathers the late rows that
-    would otherwise leave a tiny file per task and month.
+    Both outputs are replaced whole, so a rerun leaves the same rows. If either folder holds other
+    files, nothing is written. Rebalancing gives each month files of even size: it splits a large
+    month over many tasks, and gathers the late rows that would otherwise leave a tiny file per
+    task and month.
     """
+    spark = log.sparkSession
+    require_replaceable(spark, table_path, "log_month")
+    require_replaceable(spark, quarantine_path)
+
     checked = check_offline_rows(log)
     accepted = typed_offline_rows(checked)
     rejected = checked.where(F.col("reason").isNotNull()).select(*log.columns, "reason")
@@ -31,7 +37,6 @@ def load_offline_log(log: DataFrame, table_path: str, quarantine_path: str) -> L
     by_month.option("partitionOverwriteMode", "static").parquet(table_path, "overwrite")
     rejected.hint("rebalance").write.parquet(quarantine_path, "overwrite")
 
-    spark = log.sparkSession
     return Load(
         spark.read.schema(accepted.schema).parquet(table_path),
         spark.read.schema(rejected.schema).parquet(quarantine_path),

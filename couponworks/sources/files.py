@@ -28,6 +28,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str, *partition_columns: str) -> None:
+    """Fail unless the path is absent or holds only what one of Spark's writers leaves.
+
+    Replacing an output empties its folder first, so a mistyped path must not get that far.
+    """
+    markers = ("_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging", "__magic")
+    own = ("part-", ".part-", *markers, *(f"{name}=" for name in partition_columns))
+    if others := [name for name in child_names(spark, path) if not name.startswith(own)]:
+        raise FileExistsError(f"{path} is not replaced, as {others[0]} is no earlier output")
+
+
 def fingerprint(spark: SparkSession, path: str) -> int | None:
     """A hash of the names, sizes and change times of the data files at a path, which must exist.
 

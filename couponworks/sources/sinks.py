@@ -2,16 +2,18 @@
 
 A writer returns what it saw of the rows on their way into the files: ``row_count``, and any
 ``totals``, which are aggregates with aliases. So nothing has to be read again to be counted.
+A writer replaces only an earlier output, and fails on a folder that holds anything else.
 """
 
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from couponworks.functions.text import null_if_empty
+from couponworks.sources.files import require_replaceable
 from couponworks.sources.logs import CSV_QUOTING, CSV_READ_OPTIONS
 from couponworks.sources.schemas import as_in_csv
 
@@ -43,7 +45,7 @@ def write_text(
     fields = [F.coalesce(table[name].cast("string"), F.lit("")) for name in table.columns]
     line = F.concat_ws(separator, *fields)
     rows, seen = _observed(table, F.count_if(line.contains("\n")).alias("broken_count"), *totals)
-    rows.select(line).write.mode(mode).text(path)
+    _writer(rows.select(line), path, mode).text(path)
     return seen.get
 
 
@@ -58,8 +60,9 @@ def write_csv(
     """Write a folder of CSV files in parallel. Without ``replace``, the folder must be new."""
 
     def write(rows: DataFrame, mode: str, quote_all: bool) -> None:
-        writer = rows.toDF(*as_in_csv(table.schema).names).write.options(**_CSV_WRITE_OPTIONS)
-        writer.csv(path, mode, header=header, lineSep="\n", quoteAll=quote_all)
+        named = rows.toDF(*as_in_csv(table.schema).names)
+        writer = _writer(named, path, mode).options(**_CSV_WRITE_OPTIONS)
+        writer.csv(path, header=header, lineSep="\n", quoteAll=quote_all)
 
     is_marked = table[0].cast("string").startswith("\N{BYTE ORDER MARK}")
     rows, seen = _observed(table, F.count_if(is_marked).alias("marked_count"), *totals)
@@ -95,7 +98,7 @@ def write_under_header(lines: DataFrame, header: str, path: str, *, mode: str) -
     """Write the column ``line`` as text, one file per task, each starting with the header."""
     starts_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
     headed = lines.select(F.concat_ws("\n", F.when(starts_file, header), "line").alias("line"))
-    headed.where(F.col("line") != "").write.option("maxRecordsPerFile", 0).mode(mode).text(path)
+    _writer(headed.where(F.col("line") != ""), path, mode).option("maxRecordsPerFile", 0).text(path)
 
 
 def save_csv(table: DataFrame, path: str) -> DataFrame:
@@ -123,6 +126,12 @@ def as_saved(table: DataFrame) -> DataFrame:
     return table.withColumns({n: null_if_empty(n) for n, kind in table.dtypes if kind == "string"})
 
 
+def _writer(rows: DataFrame, path: str, mode: str) -> DataFrameWriter:
+    if mode == "overwrite":
+        require_replaceable(rows.sparkSession, path)
+    return rows.write.mode(mode)
+
+
 def _observed(
     rows: DataFrame, *totals: Column, counted: str = "*"
 ) -> tuple[DataFrame, Observation]:

@@ -139,3 +139,11 @@ def test_load_keeps_every_row_also_on_a_rerun(spark, settings, awkward_dir, smal
 
     month, rows = Counter(row[-1] for row in expected).most_common(1)[0]
     assert spark.read.parquet(f"{paths[0]}/log_month={month}").count() == rows
+
+
+def test_load_writes_nothing_if_an_output_folder_holds_other_files(spark, small_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    log = inputs.offline_train(spark, small_dir)
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        loading.load_offline_log(log, str(tmp_path / "table"), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]

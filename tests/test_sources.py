@@ -2,6 +2,7 @@
 
 import csv
 from decimal import Decimal
+from functools import partial
 
 import hypothesis
 import pytest
@@ -108,6 +109,18 @@ def test_single_file_has_one_header_and_replaces_the_earlier_one(spark, settings
     assert written_lines(tmp_path) == ["User_id,Probability"]
 
 
+@pytest.mark.parametrize(
+    "write", [partial(sinks.write_text, mode="overwrite"), sinks.write_csv, sinks.write_single_csv]
+)
+def test_a_writer_replaces_nothing_but_an_earlier_output(spark, tmp_path, write):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for mistyped in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(spark.range(3), str(mistyped))
+    assert notes.read_text() == "keep me"
+
+
 def test_text_lines_are_unquoted_and_the_folder_must_be_new(spark, tmp_path):
     rows = [("a,b", 3), ('"q" ', 2), ("7", 1)]
     table = made_up.table(spark, rows, "coupon_id string, usage_count bigint")
