@@ -28,6 +28,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links.select(F.col("high").alias("doc_id"), F.col("low").alias("root"))
 
 
+def component_members(links: DataFrame) -> DataFrame:
+    """Every ``doc_id`` that is linked with another, roots too, and its root as ``group``."""
+    others = connected_components(links).toDF("doc_id", "group")
+    return others.union(others.select("group", "group").distinct())
+
+
 def _downwards(table: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
     ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     return store(table.where(one != other).groupBy(*ends).agg(F.bool_or(moved).alias("moved")))

@@ -4,10 +4,11 @@ A task compares the members of one tile, of bounded size, and returns one link f
 instead of all linked pairs. Most groups are a single tile. A crowded group is dealt into blocks
 that all hold the same few anchors. Members that connect to the best anchor are settled: they are
 connected to each other, so a large group of near copies costs linear work. Only the other
-members are then compared with the whole group, block against block, so no link is lost.
+members are then compared with the whole group, block against block, so no link is lost. Where
+they are many, that would be quadratic, and the caller can take such an overcrowded group over.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -26,37 +27,59 @@ _BLOCK_BYTES = 4 * 2**20
 # The anchors of a group make up a block divided by this.
 _ANCHOR_DIVISOR = 8
 
+# A group is overcrowded if its unsettled members fill more blocks than this.
+_MAX_OPEN_BLOCKS = 16
+
 _LINKS = "group long, doc_id long, root long, settled boolean"
 
 
-def link_within_groups(members: DataFrame, are_linked: AreLinked, block_rows: int) -> DataFrame:
+def link_within_groups(
+    members: DataFrame,
+    are_linked: AreLinked,
+    block_rows: int,
+    *,
+    hub_by: Sequence[str] = (),
+    link_overcrowded: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links (``doc_id``, ``root``) that connect what all linked pairs in the groups would.
 
     ``members`` has ``group``, ``doc_id``, the binary ``data`` and whatever else ``are_linked``
-    reads. A block has about ``block_rows`` members, or fewer if their data is large.
+    reads. A block has about ``block_rows`` members, or fewer if their data is large. The member
+    that is highest in the columns ``hub_by`` is always an anchor. ``link_overcrowded`` gets all
+    members of the overcrowded groups and returns their links; without it, they are tiled too.
     """
     load = F.greatest(F.length("data") / _BLOCK_BYTES, F.lit(1 / block_rows))
     draw = F.xxhash64("group", "doc_id", "data")
     members = store(members.withColumns({"load": load, "draw": draw}))
-    blocks = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("n_blocks"))
+    blocks = members.groupBy("group").agg(
+        F.ceil(F.sum("load")).alias("n_blocks"),
+        F.max_by("draw", F.struct(*hub_by, "draw")).alias("hub"),
+    )
     crowded = lookup(blocks.where("n_blocks > 1"))
 
     n_blocks = F.coalesce("n_blocks", F.lit(1))
-    is_anchor = (n_blocks > 1) & (F.pmod(F.hash("draw"), n_blocks * _ANCHOR_DIVISOR) == 0)
+    is_drawn = F.pmod(F.hash("draw"), n_blocks * _ANCHOR_DIVISOR) == 0
+    is_anchor = (n_blocks > 1) & (is_drawn | (F.col("draw") == F.col("hub")))
     own_blocks = F.when(is_anchor, _up_to(n_blocks)).otherwise(F.array(F.pmod("draw", n_blocks)))
     dealt = members.join(crowded, "group", "left").select(
         *members.columns, is_anchor.alias("is_anchor"), F.explode(own_blocks).alias("block")
     )
     link_tile = partial(_link_tile, are_linked)
-    links = store(map_groups(dealt, ["group", "block"], link_tile, _LINKS))
+    in_blocks = store(map_groups(dealt, ["group", "block"], link_tile, _LINKS))
+    links = in_blocks.select("doc_id", "root")
     if not crowded.isEmpty():
-        tiles = _tiles_of_unsettled(members.join(crowded, "group", "left_semi"), links)
-        links = links.union(map_groups(tiles, ["group", "block", "other"], link_tile, _LINKS))
-    return links.where("doc_id != root").select("doc_id", "root")
-
-
-def _tiles_of_unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Put each block of unsettled members into one tile with each block of its group."""
+        rest = _unsettled_groups(members.join(crowded, "group", "left_semi"), in_blocks)
+        is_overcrowded = F.col("n_open") > _MAX_OPEN_BLOCKS
+        if link_overcrowded and not rest.where(is_overcrowded).isEmpty():
+            links = links.union(link_overcrowded(rest.where(is_overcrowded)))
+            rest = rest.where(~is_overcrowded)
+        in_tiles = map_groups(_tiles(rest), ["group", "block", "other"], link_tile, _LINKS)
+        links = links.union(in_tiles.select("doc_id", "root"))
+    return links.where("doc_id != root")
+
+
+def _unsettled_groups(members: DataFrame, links: DataFrame) -> DataFrame:
+    """All members of the groups with unsettled ones, and how many blocks each kind fills there."""
     settled = lookup(links.where("settled").select("group", "doc_id", "settled").distinct())
     members = members.join(settled, ["group", "doc_id"], "left")
     is_open = F.col("settled").isNull()
@@ -64,8 +87,12 @@ def _tiles_of_unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
         F.ceil(F.sum(F.when(is_open, F.col("load")))).alias("n_open"),
         F.zeroifnull(F.ceil(F.sum(F.when(~is_open, F.col("load"))))).alias("n_settled"),
     )
-    members = members.join(lookup(blocks.where("n_open > 0")), "group")
-    n_open, n_settled = F.col("n_open"), F.col("n_settled")
+    return members.join(lookup(blocks.where("n_open > 0")), "group")
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Put each block of unsettled members into one tile with each block of its group."""
+    is_open, n_open, n_settled = F.col("settled").isNull(), F.col("n_open"), F.col("n_settled")
     own = F.when(is_open, F.pmod("draw", n_open)).otherwise(n_open + F.pmod("draw", n_settled))
     n_partners = F.when(is_open, n_open + n_settled).otherwise(n_open)
     return members.withColumn("partner", F.explode(_up_to(n_partners))).withColumns(

@@ -5,7 +5,9 @@
 3. Within buckets, the collision-corrected estimate joins the sets into clusters of candidates.
 4. Within clusters, links are confirmed on the full sets, which a second scan builds for them.
 
-No bucket or cluster is capped; ``linking`` says how large ones are split.
+No bucket or cluster is capped; ``linking`` says how large ones are split. A shared passage can
+overcrowd a bucket with documents that are otherwise unrelated. They all count as candidates, and
+``prefix_filter`` takes their cluster apart again, without comparing pairs and without losing any.
 """
 
 from functools import partial
@@ -19,8 +21,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from couponworks.llm import batches, hyperminhash
-from couponworks.llm.components import connected_components
+from couponworks.llm.components import component_members, connected_components
 from couponworks.llm.linking import link_within_groups
+from couponworks.llm.prefix_filter import group_by_rare_shingles
 from couponworks.llm.tables import lookup, store
 from couponworks.llm.words import Words, ngram_hashes
 
@@ -59,14 +62,14 @@ def near_duplicate_groups(
     threshold = min_percent / 100
     error = sqrt(threshold * (1 - threshold) / hyperminhash.N_BUCKETS)
     are_close = partial(_are_close, threshold - max(_ESTIMATE_MARGIN * error, 0.01))
-    close = link_within_groups(_buckets(sets, threshold), are_close, block_rows)
-    clusters = connected_components(close).toDF("doc_id", "group")
-    clusters = lookup(clusters.union(clusters.select("group", "group").distinct()))
+    buckets = _buckets(sets, threshold)
+    close = link_within_groups(buckets, are_close, block_rows, link_overcrowded=_link_all)
+    clusters = lookup(component_members(close))
 
     schema = "group long, doc_id long, data binary"
     full_sets = partial(_full_sets, shingle_words)
     members = batches.map_batches(texts.join(clusters, "doc_id"), full_sets, schema).distinct()
-    links = link_within_groups(members, partial(_are_similar, min_percent), block_rows)
+    links = _confirmed_links(members, min_percent, block_rows)
 
     firsts = lookup(sets.where("n_rows > 1").select("digest", F.col("doc_id").alias("root")))
     copies = linkable.join(firsts, "digest").select("doc_id", "root")
@@ -142,6 +145,21 @@ def _buckets(sets: DataFrame, threshold: float) -> DataFrame:
     return sets.join(members, "set_no").select("group", "doc_id", "n_shingles", "data")
 
 
+def _link_all(members: DataFrame) -> DataFrame:
+    firsts = lookup(members.groupBy("group").agg(F.min("doc_id").alias("root")))
+    return members.join(firsts, "group").select("doc_id", "root")
+
+
+def _confirmed_links(members: DataFrame, min_percent: int, block_rows: int) -> DataFrame:
+    are_similar = partial(_are_similar, min_percent)
+
+    def link_regrouped(overcrowded: DataFrame) -> DataFrame:
+        regrouped = group_by_rare_shingles(overcrowded, min_percent)
+        return link_within_groups(regrouped, are_similar, block_rows, hub_by=["typicality"])
+
+    return link_within_groups(members, are_similar, block_rows, link_overcrowded=link_regrouped)
+
+
 def _are_close(min_estimate: float, tile: pa.RecordBatch) -> np.ndarray:
     registers = batches.unpack(tile["data"], np.uint16)[0].reshape(len(tile), -1)
     return hyperminhash.estimate_jaccard(registers, tile["n_shingles"].to_numpy()) >= min_estimate

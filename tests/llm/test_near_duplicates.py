@@ -7,8 +7,9 @@ import duckdb
 import numpy as np
 import pytest
 
-from couponworks.llm import hyperminhash, linking, queries, tables
+from couponworks.llm import hyperminhash, linking, near_duplicates, queries, tables
 from couponworks.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from couponworks.llm.prefix_filter import group_by_rare_shingles
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, replaced, words_of
 
@@ -95,6 +96,40 @@ def test_a_large_group_of_copies_costs_few_comparisons_in_small_tiles(spark):
     assert 19_999 <= links.count() < 30_000 and compared.value < 200 * 20_000
 
 
+def test_rare_shingles_keep_every_similar_pair_in_one_group(spark):
+    draw, sets = random.Random(1), []
+    for family in range(1, 300):
+        elements = [*range(draw.randrange(5)), *range(20 * family, 20 * family + 8)]
+        sets += [set(draw.sample(elements, draw.randrange(5, len(elements) + 1))) for _ in range(2)]
+    rows = [(n, np.array(sorted(one), np.uint64).tobytes()) for n, one in enumerate(sets)]
+    grouped = group_by_rare_shingles(spark.createDataFrame(rows, "doc_id long, data binary"), 75)
+    group_of = dict(rows_of(grouped.select("doc_id", "group")))
+    pairs = combinations(enumerate(sets), 2)
+    similar = [(m, n) for (m, a), (n, b) in pairs if 4 * len(a & b) >= 3 * len(a | b)]
+    assert len(similar) > 50 and all(group_of[m] == group_of[n] for m, n in similar)
+    assert all(number // 2 == group // 2 for number, group in group_of.items())
+
+
+def test_a_shared_passage_and_a_star_of_copies_cost_linear_work(spark, monkeypatch):
+    original, draw = prose(2, 204), random.Random(2)
+    # The copies are within the threshold of their original, but hardly ever of each other.
+    star = [replaced(original, *draw.sample(range(204), 5), mark=f"copy{n}x") for n in range(1500)]
+    sharing = [f"{prose(1, 150)} {prose(number, 60)}" for number in range(10, 2010)]
+    texts = [*star, original, *sharing, *(replaced(text, 170) for text in sharing[:100])]
+    roots = [*[0] * 1501, *range(1501, 3501), *range(1501, 1601)]
+    n_tiled, link_tile = spark.sparkContext.accumulator(0), linking._link_tile
+
+    def counted(are_linked, tile):
+        n_tiled.add(len(tile) * (are_linked.func is near_duplicates._are_similar))
+        return link_tile(are_linked, tile)
+
+    monkeypatch.setattr(linking, "_link_tile", counted)
+    monkeypatch.setattr(linking, "_MAX_OPEN_BLOCKS", 2)
+    groups = near_duplicate_groups(documents(spark, list(enumerate(texts))), block_rows=32)
+    assert_same_rows(rows_of(groups.select("doc_id", "component_id")), list(enumerate(roots)))
+    assert len(texts) / 2 < n_tiled.value < 3 * len(texts)
+
+
 def test_odd_rows_have_their_stated_groups(spark):
     docs = documents(spark, [*ODD_ROWS, (9, f"{prose(7, 9000)} {LONG_TEXT}")])
     found = near_duplicate_groups(docs).select("doc_id", "component_id", "kept")
