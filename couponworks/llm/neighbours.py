@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by Euclidean distance, through random-projection trees.
 
 The forest is grown on a bounded sample and broadcast, and every vector is assigned to its leaves.
-A query takes leaves from the forest's priority queue. Queries and vectors then meet in tiles of
-bounded size, where the candidates are ranked by their exact distances in double precision.
+A query takes leaves from the forest's priority queue, and the vectors in them are ranked by their
+exact distances in double precision. Queries that fit a broadcast go to where the vectors lie. More
+of them meet the vectors through a shuffle, in tiles of bounded size, with the same result.
 
 Vectors and queries are tables of ``vec_id`` and ``embedding``; other columns are ignored. A row
 takes no part if its id is null, or if its vector is null, zero, holds a null or non-finite number,
@@ -19,13 +20,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from couponworks.llm import tables
 from couponworks.llm.batches import Batches, map_batches, offsets_of, pack, unpack
 from couponworks.llm.projection_forest import ProjectionForest
+from couponworks.llm.reranking import Points, rerank
 from couponworks.llm.tables import bounded_sample, lookup, store
 
 # A split is estimated from at least twice this many sampled vectors.
 _MIN_SAMPLED_PER_LEAF = 4
 
+# What a task needs to look up one probed leaf of one query.
+_PROBE_BYTES = 16
+_PROBES_PER_BATCH = 2**20
+
+_LEAVES = pa.list_(pa.int32())
 _WITH_LEAVES = "vec_id long, vector binary, leaves array<int>"
 _CANDIDATES = "query_id long, vec_id long, score double"
 
@@ -49,39 +57,22 @@ class ForestIndex:
         the index has no more. A tile has about ``tile_rows`` vectors and as many queries at most.
         """
         forest, dimension = self.forest, self.dimension
-        # Neighbouring leaves form a cell, so that a query is sent once for all of them.
-        width = forest.value.leaves_per_tree
-        cell_leaves = min(width, 2 ** int(log2(max(width * tile_rows / max(self.n_rows, 1), 1))))
 
         def probe(batches: Batches) -> Batches:
+            step = max(_PROBES_PER_BATCH // max(n_leaves, 1), 1)
             for batch in batches:
-                for row, query in enumerate(_matrix(batch, dimension)):
-                    leaves = np.sort(forest.value.probe(query, n_leaves, k + 1)).astype(np.int32)
-                    cells, starts = np.unique(leaves // cell_leaves, return_index=True)
-                    by_cell = pa.ListArray.from_arrays(np.append(starts, len(leaves)), leaves)
-                    copies = batch.take(np.full(len(cells), row))
-                    yield copies.append_column("leaves", by_cell).append_column("cell", cells)
+                for some in (batch[at : at + step] for at in range(0, len(batch), step)):
+                    vectors = _matrix(some, dimension)
+                    leaves = [forest.value.probe(query, n_leaves, k + 1) for query in vectors]
+                    yield some.append_column("leaves", pa.array(leaves, _LEAVES))
 
-        asked = _of_length(_usable(queries), dimension)
-        probes = store(map_batches(asked, probe, f"{_WITH_LEAVES}, cell int"))
+        probes = store(map_batches(_of_length(_usable(queries), dimension), probe, _WITH_LEAVES))
+        size = probes.agg(F.sum(8 * dimension + _PROBE_BYTES * F.size("leaves"))).first()[0] or 0
         # Of equal vectors, only those with the k + 1 smallest ids can be anyone's k nearest.
-        copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-        contenders = store(self.rows.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}"))
-        entries = contenders.select("vec_id", "vector", F.explode("leaves").alias("leaf"))
-        entries = entries.withColumn("cell", (F.col("leaf") / cell_leaves).cast("int"))
-
-        def rerank(asking: pa.Table, held: pa.Table) -> pa.Table:
-            vectors, ids = _matrix(held, dimension), held["vec_id"].to_numpy()
-            leaves, found = held["leaf"].to_numpy(), []
-            for query_id, query, probed in zip(
-                asking["vec_id"].to_numpy(), _matrix(asking, dimension), asking["leaves"]
-            ):
-                chosen = np.isin(leaves, probed.values)
-                found.append(_nearest(query_id, query, ids[chosen], vectors[chosen], k))
-            return _candidates(found)
-
-        asking, held = _tiled(probes, entries, tile_rows)
-        return _ranked(asking.cogroup(held).applyInArrow(rerank, _CANDIDATES), k)
+        contenders = _first_copies(self.rows, k + 1)
+        if size <= tables.MAX_BROADCAST_BYTES:
+            return _ranked(self._rerank_in_place(probes.toArrow(), contenders, k), k)
+        return _ranked(self._rerank_in_tiles(probes, contenders, k, tile_rows), k)
 
     def exact_search(self, queries: DataFrame, k: int, max_queries: int) -> DataFrame:
         """The true result of ``search`` for at most ``max_queries`` queries, by brute force."""
@@ -111,16 +102,48 @@ class ForestIndex:
         return bounded_sample(usable, max_queries, "vec_id").toArrow()
 
     def _brute_force(self, queries: pa.Table, k: int) -> DataFrame:
-        dimension = self.dimension
-        asking = list(zip(queries["vec_id"].to_pylist(), _matrix(queries, dimension)))
+        """Search as if all vectors were in one leaf."""
+        probes = queries.append_column("leaves", pa.array([[0]] * len(queries), _LEAVES))
+        rows = self.rows.withColumn("leaves", F.lit([0]))
+        return _ranked(self._rerank_in_place(probes, rows, k), k)
+
+    def _rerank_in_place(self, probes: pa.Table, rows: DataFrame, k: int) -> DataFrame:
+        dimension, shared = self.dimension, rows.sparkSession.sparkContext.broadcast(probes)
 
         def scan(batches: Batches) -> Batches:
-            for batch in batches:
-                ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch, dimension)
-                found = [_nearest(*query, ids, vectors, k) for query in asking]
-                yield from _candidates(found).to_batches()
+            held = (_points(batch, dimension) for batch in batches)
+            yield from rerank(_points(shared.value, dimension), held, k).to_batches()
+
+        return map_batches(rows, scan, _CANDIDATES)
+
+    def _rerank_in_tiles(
+        self, probes: DataFrame, rows: DataFrame, k: int, tile_rows: int
+    ) -> DataFrame:
+        dimension, width = self.dimension, self.forest.value.leaves_per_tree
+        # Neighbouring leaves form a cell, so that a query is sent once for all of them.
+        cell_leaves = min(width, 2 ** int(log2(max(width * tile_rows / max(self.n_rows, 1), 1))))
 
-        return _ranked(map_batches(self.rows.drop("leaves"), scan, _CANDIDATES), k)
+        def by_cell(batches: Batches) -> Batches:
+            for batch in batches:
+                queries = batch.drop_columns("leaves")
+                for row, probed in enumerate(batch["leaves"]):
+                    leaves = np.sort(probed.values)
+                    cells, starts = np.unique(leaves // cell_leaves, return_index=True)
+                    split = pa.ListArray.from_arrays(np.append(starts, len(leaves)), leaves)
+                    copies = queries.take(np.full(len(cells), row))
+                    yield copies.append_column("leaves", split).append_column("cell", cells)
+
+        def rerank_tile(asking: pa.Table, held: pa.Table) -> pa.Table:
+            return rerank(_points(asking, dimension), [_points(held, dimension)], k)
+
+        entries = rows.select("vec_id", "vector", F.explode("leaves").alias("leaf"))
+        cell = (F.col("leaf") / cell_leaves).cast("int").alias("cell")
+        asking, held = _tiled(
+            store(map_batches(probes, by_cell, f"{_WITH_LEAVES}, cell int")),
+            entries.select("vec_id", "vector", F.array("leaf").alias("leaves"), cell),
+            tile_rows,
+        )
+        return asking.cogroup(held).applyInArrow(rerank_tile, _CANDIDATES)
 
 
 def build_index(
@@ -189,6 +212,16 @@ def _of_length(usable: DataFrame, dimension: int) -> DataFrame:
     return usable.where(F.col("length") == dimension).drop("length")
 
 
+def _first_copies(rows: DataFrame, n_copies: int) -> DataFrame:
+    """Of each group of equal vectors, those with the smallest ids. Only digests are ranked."""
+    keyed = rows.withColumn("digest", F.unhex(F.md5("vector")))
+    copy_no = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
+    ranked = keyed.select("digest", F.col("vec_id").alias("last_id"), copy_no.alias("copy_no"))
+    lasts = lookup(ranked.where(F.col("copy_no") == n_copies).drop("copy_no"))
+    kept = keyed.join(lasts, "digest", "left").where("last_id IS NULL OR vec_id <= last_id")
+    return kept.select(*rows.columns)
+
+
 def _tiled(probes: DataFrame, entries: DataFrame, rows: int) -> tuple[GroupedData, GroupedData]:
     """Group both sides so that each block of a cell's queries meets each part of its vectors."""
 
@@ -214,22 +247,13 @@ def _matrix(rows: pa.Table | pa.RecordBatch, dimension: int) -> np.ndarray:
     return numbers.astype(np.float64).reshape(-1, dimension)
 
 
-def _nearest(
-    query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    differences = vectors - query
-    distances = np.sqrt(np.einsum("ij,ij->i", differences, differences))
-    best = np.flatnonzero(ids != query_id)
-    if len(best) > k:
-        best = best[distances[best] <= np.partition(distances[best], k - 1)[k - 1]]
-    best = best[np.lexsort((ids[best], distances[best]))[:k]]
-    return np.full(len(best), query_id), ids[best], distances[best]
-
-
-def _candidates(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Table:
-    nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    columns = [np.concatenate(column) for column in zip(nothing, *found)]
-    return pa.table(columns, ["query_id", "vec_id", "score"])
+def _points(rows: pa.Table | pa.RecordBatch, dimension: int) -> Points:
+    leaves = np.asarray(pc.list_flatten(rows["leaves"]))
+    owners = np.repeat(np.arange(len(rows)), np.asarray(pc.list_value_length(rows["leaves"])))
+    order = np.argsort(leaves, kind="stable")
+    numbers, starts = np.unique(leaves[order], return_index=True)
+    by_leaf = dict(zip(numbers.tolist(), np.split(owners[order], starts[1:])))
+    return Points(rows["vec_id"].to_numpy(), _matrix(rows, dimension), by_leaf)
 
 
 def _ranked(candidates: DataFrame, k: int) -> DataFrame:

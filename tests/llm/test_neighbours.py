@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from couponworks.llm import neighbours
+from couponworks.llm import neighbours, tables
 from couponworks.llm.projection_forest import ProjectionForest
+from couponworks.llm.reranking import Points, rerank
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import table
 
@@ -52,7 +53,38 @@ def test_recall_holds_on_other_queries_than_it_was_set_on(spark, n_clusters, mos
     assert [row[-1] for row in found] == pytest.approx(distances, rel=1e-12)
 
 
-def test_small_tiles_and_a_hot_vector_lose_no_candidate(spark):
+@pytest.mark.parametrize("centre", [0.0, 1e9])
+def test_reranking_is_exact_where_the_product_has_lost_all_digits(centre):
+    vectors = centre + np.random.default_rng(3).integers(0, 6, (3000, 4))
+    ids = np.arange(3000)
+
+    def in_two_trees(rows):
+        everyone = np.arange(len(rows))
+        return Points(rows, vectors[rows], {0: everyone, 1: everyone[::2]})
+
+    found = rerank(in_two_trees(ids[::50]), map(in_two_trees, np.split(ids, [3, 1000])), k=5)
+    truth = true_neighbours(list(enumerate(vectors.tolist())), range(0, 3000, 50), 5)
+    expected = [(query_id, vec_id, distance) for query_id, _, vec_id, distance in truth]
+    assert_same_rows(list(zip(*found.to_pydict().values())), expected)
+
+
+def test_broadcast_queries_find_what_tiles_find(spark, monkeypatch, capsys):
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(1500, 12)).tolist()))
+    vectors = vectors_of(spark, rows)
+    index, queries = neighbours.build_index(vectors, leaf_size=16), vectors.where("vec_id % 20 = 0")
+    in_place = index.search(queries, 10, n_leaves=5)
+    in_place.explain()
+    assert "CoGroup" not in capsys.readouterr().out
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
+    in_tiles = index.search(queries, 10, n_leaves=5, tile_rows=200)
+    in_tiles.explain()
+    assert "CoGroup" in capsys.readouterr().out
+    assert_same_rows(rows_of(in_place), rows_of(in_tiles))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_small_tiles_and_a_hot_vector_lose_no_candidate(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", broadcast_bytes)
     grid = np.random.default_rng(2).integers(1, 5, (400, 4)).astype(float).tolist()
     rows = list(enumerate(grid + [grid[0]] * 200))
     vectors = vectors_of(spark, rows)
