@@ -8,7 +8,7 @@ members are then compared with the whole group, block against block, so no link
 they are many, that would be quadratic, and the caller can take such an overcrowded group over.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -38,22 +38,23 @@ def link_within_groups(
     are_linked: AreLinked,
     block_rows: int,
     *,
-    hub_by: Sequence[str] = (),
+    hub_by: str = "draw",
     link_overcrowded: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links (``doc_id``, ``root``) that connect what all linked pairs in the groups would.
 
     ``members`` has ``group``, ``doc_id``, the binary ``data`` and whatever else ``are_linked``
     reads. A block has about ``block_rows`` members, or fewer if their data is large. The member
-    that is highest in the columns ``hub_by`` is always an anchor. ``link_overcrowded`` gets all
-    members of the overcrowded groups and returns their links; without it, they are tiled too.
+    that is highest in the column ``hub_by``, by default a random one, is always an anchor.
+    ``link_overcrowded`` gets all members of the overcrowded groups and returns their links;
+    without it, they are tiled too.
     """
     load = F.greatest(F.length("data") / _BLOCK_BYTES, F.lit(1 / block_rows))
     draw = F.xxhash64("group", "doc_id", "data")
     members = store(members.withColumns({"load": load, "draw": draw}))
     blocks = members.groupBy("group").agg(
         F.ceil(F.sum("load")).alias("n_blocks"),
-        F.max_by("draw", F.struct(*hub_by, "draw")).alias("hub"),
+        F.max_by("draw", hub_by).alias("hub"),
     )
     crowded = lookup(blocks.where("n_blocks > 1"))
 

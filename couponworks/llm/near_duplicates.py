@@ -155,7 +155,7 @@ def _confirmed_links(members: DataFrame, min_percent: int, block_rows: int) -> D
 
     def link_regrouped(overcrowded: DataFrame) -> DataFrame:
         regrouped = group_by_rare_shingles(overcrowded, min_percent)
-        return link_within_groups(regrouped, are_similar, block_rows, hub_by=["typicality"])
+        return link_within_groups(regrouped, are_similar, block_rows, hub_by="typicality")
 
     return link_within_groups(members, are_similar, block_rows, link_overcrowded=link_regrouped)
 
