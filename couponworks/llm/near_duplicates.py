@@ -90,7 +90,8 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     verdicts = near_duplicate_groups(docs, **options).groupBy("doc_id", "kept").count()
     exceptions = lookup(verdicts.where("NOT kept OR count > 1"))
     keyed = docs.select("doc_id", F.struct("*").alias("row"))
-    repeated = keyed.join(exceptions.where("kept"), "doc_id", "left_semi")
+    # Repeated ids are measured on their own: they are usually few even where copies are many.
+    repeated = keyed.join(lookup(exceptions.where("kept")), "doc_id", "left_semi")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
     firsts = repeated.withColumn("place", place).where("place = 1").drop("place")
     return keyed.join(exceptions, "doc_id", "left_anti").union(firsts).select("row.*")
