@@ -6,8 +6,8 @@ example holds. Each family is the square root of its frequencies, which has leng
 any size. A bias and the order of magnitude of the text's length complete them.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -30,10 +30,8 @@ _WORDS, _PAIRS, _ENDINGS, _SHAPES, _REPEATS = (family << _HASH_BITS for family i
 _LENGTHS, _BIAS = _REPEATS + 64, _REPEATS + 128
 N_FEATURES = _BIAS + 1
 
-_ENTRY = np.dtype([("feature", "<i4"), ("value", "<f4")])
-
-# A training task holds the features of its examples, about this many bytes of them.
-_SHARD_BYTES = 32 * 2**20
+# A training task holds about this many bytes of text, and their features.
+_SHARD_BYTES = 16 * 2**20
 
 
 class SparseRows(NamedTuple):
@@ -117,15 +115,11 @@ def fit_quality_model(
     chosen = lookup(bounded_sample(labels, max_examples, "doc_id"))
     examples = batches.ids_and_texts(docs).join(chosen, "doc_id")
     examples = examples.select(F.xxhash64("text", "doc_id").alias("turn"), "label", "text")
-    schema = "turn long, label double, entries binary"
-    examples = store(batches.map_batches(examples.distinct(), _as_entries, schema))
-    n_shards = ceil((examples.agg(F.sum(F.length("entries"))).first()[0] or 1) / _SHARD_BYTES)
+    examples = store(examples.distinct())
+    n_shards = ceil((examples.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / _SHARD_BYTES)
 
     def fit_shard(shard: pa.RecordBatch) -> pa.RecordBatch:
-        entries, lengths = batches.unpack(shard["entries"], _ENTRY)
-        rows = [entries[start:end] for start, end in pairwise(batches.offsets_of(lengths))]
-        targets, order = shard["label"].to_numpy(), np.argsort(shard["turn"].to_numpy())
-        weights = ftrl.fit([(rows[at]["feature"], rows[at]["value"], targets[at]) for at in order])
+        weights = ftrl.fit(list(_with_features(shard.sort_by("turn"))))
         return pa.record_batch({"feature": weights.nonzero()[0], "weight": weights[weights != 0]})
 
     sharded = examples.withColumn("shard", F.pmod("turn", F.lit(n_shards)))
@@ -175,10 +169,13 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
-def _as_entries(examples: batches.Batches) -> batches.Batches:
-    for batch in batches.sliced(examples, "text"):
+def _with_features(examples: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    for batch in batches.sliced([examples], "text"):
         rows, features, values = text_features(batch["text"])
         order = np.argsort(rows, kind="stable")
-        entries = np.rec.fromarrays([features[order], values[order]], _ENTRY)
-        packed = batches.pack(entries, np.bincount(rows, minlength=len(batch)))
-        yield batch.drop_columns("text").append_column("entries", packed)
+        cuts = np.cumsum(np.bincount(rows))[:-1]
+        yield from zip(
+            np.split(features[order].astype(np.int32), cuts),
+            np.split(values[order].astype(np.float32), cuts),
+            batch["label"].to_numpy(),
+        )
