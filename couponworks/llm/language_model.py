@@ -16,10 +16,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponworks.llm import batches
+from couponworks.llm import batches, saving
 from couponworks.llm.hmm import HiddenMarkovModel
 from couponworks.llm.tables import store
 from couponworks.llm.words import Words
@@ -120,6 +120,21 @@ class LanguageModel:
             (log_weights + F.col("log_symbols")).alias("score"),
         )
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model in a new folder, with the counts of all its words."""
+        parameters = vars(self.hmm) | vars(self.lexicon.value)
+        saving.save_model(spark, folder, parameters, vocabulary=self.vocabulary)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that was saved in the folder."""
+        parameters = saving.load_parameters(spark, folder)
+        return cls(
+            saving.restored(HiddenMarkovModel, parameters),
+            spark.sparkContext.broadcast(saving.restored(Lexicon, parameters)),
+            spark.read.parquet(f"{folder}/vocabulary"),
+        )
+
 
 def fit_language_model(
     docs: DataFrame,

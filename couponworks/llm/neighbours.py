@@ -17,10 +17,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from couponworks.llm import tables
+from couponworks.llm import saving, tables
 from couponworks.llm.batches import Batches, map_batches, offsets_of, pack, unpack
 from couponworks.llm.projection_forest import ProjectionForest
 from couponworks.llm.reranking import Points, rerank
@@ -97,6 +97,19 @@ class ForestIndex:
                     break
         return sorted(needed)[ceil(recall * len(needed)) - 1] if needed else 1
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the forest and the indexed rows in a new folder."""
+        sizes = {"n_rows": self.n_rows, "dimension": self.dimension}
+        saving.save_model(spark, folder, vars(self.forest.value) | sizes, rows=self.rows)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ForestIndex":
+        """The index that was saved in the folder."""
+        parameters = saving.load_parameters(spark, folder)
+        forest = spark.sparkContext.broadcast(saving.restored(ProjectionForest, parameters))
+        rows = spark.read.parquet(f"{folder}/rows")
+        return cls(forest, rows, parameters["n_rows"], parameters["dimension"])
+
     def _some(self, queries: DataFrame, max_queries: int) -> pa.Table:
         usable = _of_length(_usable(queries), self.dimension)
         return bounded_sample(usable, max_queries, "vec_id").toArrow()

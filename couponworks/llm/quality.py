@@ -13,10 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponworks.llm import batches
+from couponworks.llm import batches, saving
 from couponworks.llm.tables import bounded_sample, lookup, store
 from couponworks.llm.words import Words, ngram_hashes
 
@@ -92,6 +92,15 @@ class QualityModel:
         """The rows that score at least ``threshold``, with all their columns."""
         return docs.where(self.score(docs) >= threshold)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model in a new folder."""
+        saving.save_model(spark, folder, vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """The model that was saved in the folder."""
+        return saving.restored(cls, saving.load_parameters(spark, folder))
+
 
 def fit_quality_model(
     docs: DataFrame,

@@ -117,11 +117,13 @@ def fit_secret_forest(
     n_trees: int = 24,
     max_depth: int = 8,
     seed: int = 42,
+    folder: str | None = None,
 ) -> SecretForest:
     """Train on candidates labelled ``is_secret``, at most ``max_findings`` of them, drawn by hash.
 
     Repeated findings count once, and unlabelled ones not at all. Without any, nothing is known to
-    be a false positive, and the forest gives every candidate 1.
+    be a false positive, and the forest gives every candidate 1. A forest that was trained is kept
+    in the new ``folder``, if one is given, for ``load_secret_forest``.
     """
     labelled = findings.select(*CANDIDATE, F.col("is_secret").cast("double").alias("label"))
     labelled = store(labelled.dropna(subset="label").distinct())
@@ -133,7 +135,7 @@ def fit_secret_forest(
     ordered = examples.orderBy(*labelled.columns).limit(max_findings)
     vectors = ordered.select("label", array_to_vector(F.array(*_features())).alias("features"))
     model = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed).fit(vectors)
-    folder = new_folder(findings.sparkSession, "forest")
+    folder = folder or new_folder(findings.sparkSession, "forest")
     model.save(folder)
     return load_secret_forest(findings.sparkSession, folder)
 
