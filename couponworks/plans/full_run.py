@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from couponworks.model.logistic import RedemptionModel
+from couponworks.model.predictions import prediction_table
 from couponworks.operators.consumption import consumption_by_merchant_and_coupon
 from couponworks.operators.coupons import sum_per_coupon
 from couponworks.operators.merchants import sum_per_merchant
@@ -146,11 +147,12 @@ class _Attempt:
 
     def _predictions(self, path: str) -> int:
         model, coupons = self._saved_model, self._new_coupons
-        return prediction.write_predictions(model, coupons, path, self.single_file).total_count
+        summary = prediction.write_predictions(model, coupons, path, self.single_file, self._scores)
+        return summary.total_count
 
     def _submission(self, path: str) -> int:
         model, coupons = self._saved_model, self._new_coupons
-        return prediction.write_submission(model, coupons, path, self.single_file)
+        return prediction.write_submission(model, coupons, path, self.single_file, self._scores)
 
     @cached_property
     def _online_counts(self) -> DataFrame:
@@ -158,6 +160,11 @@ class _Attempt:
         log = read_online_log(self.spark, self.online_log, multi_line=self.multi_line)
         return materialize(consumption_by_merchant_and_coupon(log))
 
+    @cached_property
+    def _scores(self) -> DataFrame:
+        """One scan of the new coupons, which serves both exports."""
+        return materialize(prediction_table(self._saved_model.score(self._new_coupons)))
+
     @cached_property
     def _saved_model(self) -> RedemptionModel:
         return RedemptionModel.load(self.spark, f"{self.folder}/{outputs.MODEL}")

@@ -51,11 +51,19 @@ def train_model(
 
 
 def write_predictions(
-    model: RedemptionModel, new_coupons: DataFrame, path: str, single_file: bool = True
+    model: RedemptionModel,
+    new_coupons: DataFrame,
+    path: str,
+    single_file: bool = True,
+    scored: DataFrame | None = None,
 ) -> Row:
-    """Export each new coupon's probability and prediction, and return their summary."""
+    """Export each new coupon's probability and prediction, and return their summary.
+
+    Pass ``scored`` if the model has scored these coupons already.
+    """
+    scored = model.score(new_coupons) if scored is None else scored
     positives = F.count_if(F.col("prediction") == 1).alias("positive_count")
-    written = _export(prediction_table(model.score(new_coupons)), path, single_file, positives)
+    written = _export(prediction_table(scored), path, single_file, positives)
     rows, positive = written["row_count"], written["positive_count"]
     summary = Row(total_count=rows, positive_count=positive, positive_ratio=positive / (rows or 1))
     logger.info("New coupons: %d rows, columns %s", summary.total_count, new_coupons.columns)
@@ -64,10 +72,15 @@ def write_predictions(
 
 
 def write_submission(
-    model: RedemptionModel, new_coupons: DataFrame, path: str, single_file: bool = True
+    model: RedemptionModel,
+    new_coupons: DataFrame,
+    path: str,
+    single_file: bool = True,
+    scored: DataFrame | None = None,
 ) -> int:
     """Export the same probabilities in the four columns of the submission file, and count them."""
-    return _export(submission_table(model.score(new_coupons)), path, single_file)["row_count"]
+    scored = model.score(new_coupons) if scored is None else scored
+    return _export(submission_table(scored), path, single_file)["row_count"]
 
 
 def prediction_job(

@@ -1,4 +1,8 @@
-"""The four report jobs. Each scans its input once, saves a result and logs its first rows."""
+"""The four report jobs. Each scans its input once, saves a result and logs its first rows.
+
+A result is stored before it is sorted. Spark would otherwise aggregate it twice: once to choose
+the ranges of the sort, and once to fill them.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -10,7 +14,7 @@ from couponworks.functions.ratios import SHARE_PLACES
 from couponworks.operators import coupons, merchants
 from couponworks.operators.ranking import TOP_K, first_by_id, sort_by_id
 from couponworks.sources import files
-from couponworks.sources.sinks import read_saved_csv, write_csv, write_text
+from couponworks.sources.sinks import as_saved, read_saved_csv, write_csv, write_text
 from couponworks.sources.views import MERCHANT_VIEW, OFFLINE_VIEW
 from couponworks.workspace import materialize
 
@@ -46,10 +50,10 @@ def merchant_consumption_job(online_log: DataFrame, path: str) -> OnlineReport:
 def period_distribution_job(offline_log: DataFrame, path: str) -> Report:
     """Save, as sorted CSV, when in the month each coupon is used, and offer the log to SQL."""
     offline_log.createOrReplaceTempView(OFFLINE_VIEW)
-    shares = coupons.coupon_period_distribution(offline_log).drop("use_count")
+    shares = materialize(coupons.coupon_period_distribution(offline_log).drop("use_count"))
     written = write_csv(sort_by_id(shares, "coupon_id"), path)
     saved = read_saved_csv(shares.sparkSession, path, shares.schema)
-    head = _show("First coupons by id", first_by_id(saved, "coupon_id"))
+    head = _show("First coupons by id", first_by_id(shares, "coupon_id"))
     return Report(saved, head, written["row_count"])
 
 
@@ -88,11 +92,12 @@ def save_coupon_ranking(usage: DataFrame, path: str, replace: bool = False) -> O
 
 def save_merchant_table(merchant_table: DataFrame, path: str) -> OnlineReport:
     """Write a merchant table as sorted CSV without a header, and offer the saved table to SQL."""
+    merchant_table = materialize(merchant_table)
     ordered = sort_by_id(merchant_table, "merchant_id")
     written = write_csv(ordered, path, totals=_redemptions("positive_count"))
     saved = read_saved_csv(ordered.sparkSession, path, ordered.schema)
     saved.createOrReplaceTempView(MERCHANT_VIEW)
-    head = _show("First merchants by id", first_by_id(saved, "merchant_id"))
+    head = _show("First merchants by id", first_by_id(as_saved(merchant_table), "merchant_id"))
     return OnlineReport(saved, head, written["row_count"], written["redemptions"])
 
 
