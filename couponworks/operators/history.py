build_history_features: count ordinary users' history in one shuffle

Symptom: The query shuffled 275 MB for 0.026 GB of logs.
Evidence: A user seldom has two receipts on one day, so counting per day left 2,588,207 rows for 1,413,285 receipts, and they were shuffled to be counted, to be summed up and to be joined.
Fix: A scan of the user ids finds the hot users. Only they and the merchants are still looked up in daily records; the other users' counts come from a window over their own receipts.
Effect: at 1 GB of input CPU 781 -> 745 s, shuffle 2.91 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.97 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 3257 -> 2758 s, shuffle 17.97 -> 11.91 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 5.85 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 772 -> 503 MB; with hot keys, at 1 GB of input CPU 743 -> 673 s, shuffle 2.88 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.96 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -1,12 +1,15 @@
 """What was known of a user and of a merchant on the day a coupon was received."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from couponworks.functions.dates import to_day
 from couponworks.functions.text import is_present
 from couponworks.operators.redemptions import receipts
-from couponworks.operators.tables import stack_named
+from couponworks.operators.skew import has_hot_key
+from couponworks.operators.tables import stack, stack_named
 from couponworks.sources.schemas import OFFLINE_TEST
 from couponworks.workspace import materialize
 
@@ -16,17 +19,19 @@ RATES = tuple(f"{party}_rate" for party in PARTIES)
 COUNTS = tuple(f"{party}_{event}" for party in PARTIES for event in _EVENTS)
 
 
-def daily_records(past: DataFrame, new: DataFrame) -> DataFrame:
+def daily_records(past: DataFrame, new: DataFrame, users: Column | None = None) -> DataFrame:
     """Each user's and merchant's ``receipts`` and ``redemptions`` before each day of receipt.
 
     Only ``past`` receipts count, and a redemption only after its day of use. ``new`` adds days.
     Both become events on a timeline, counted per day, so a window holds one row for each day and
-    no receipt is ever paired with another.
+    no receipt is ever paired with another. ``users``, a test of ``user_id``, says which users get
+    records; by default all do.
     """
+    user = F.col("user_id") if users is None else F.when(users, F.col("user_id"))
     days = F.array("received_on", F.when(F.col("redeemed"), F.col("used_on")))
     events = _all_receipts(past, new).select(
         (F.col("source") == "train").alias("is_past"),
-        F.posexplode(F.array(*(f"{party}_id" for party in PARTIES))).alias("party", "id"),
+        F.posexplode(F.array(user, "merchant_id")).alias("party", "id"),
         F.posexplode(days).alias("event", "day"),
     )
     is_receipt = F.col("event") == 0
@@ -45,14 +50,15 @@ def daily_records(past: DataFrame, new: DataFrame) -> DataFrame:
     return materialize(per_day.withColumns(before).where("is_asked").drop("is_asked"))
 
 
-def add_records(log: DataFrame, records: DataFrame) -> DataFrame:
-    """Add the four ``COUNTS``, which are null for a missing id and for a row that is no receipt."""
+def add_records(log: DataFrame, records: DataFrame, parties: Sequence[str] = PARTIES) -> DataFrame:
+    """Add the parties' ``COUNTS``, which are null for a missing id and a row that is no receipt."""
     rows = log.withColumn("day", F.when(is_present("coupon_id"), to_day("date_received")))
-    for number, party in enumerate(PARTIES):
+    for party in parties:
+        number = PARTIES.index(party)
         names = {name: f"{party}_{name}" for name in ("id", *_EVENTS)}
         own = records.where(F.col("party") == number).drop("party").withColumnsRenamed(names)
         rows = rows.join(own, [f"{party}_id", "day"], "left")
-    return rows.select(*log.columns, *COUNTS)
+    return rows.select(*log.columns, *(f"{party}_{name}" for party in parties for name in _EVENTS))
 
 
 def add_rates(log: DataFrame, records: DataFrame) -> DataFrame:
@@ -66,10 +72,47 @@ def add_rates(log: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def history_features(past: DataFrame, new: DataFrame) -> DataFrame:
-    """Each past (``train``) and new (``test``) receipt with its counts, and its label if past."""
-    rows = add_records(_all_receipts(past, new), daily_records(past, new))
-    label = F.when(F.col("source") == "train", F.col("redeemed").cast("int"))
-    return rows.select("source", *OFFLINE_TEST.names, *COUNTS, label.alias("label"))
+    """Each past (``train``) and new (``test``) receipt with its counts, and its label if past.
+
+    A user seldom has several receipts on one day, so users' records would be about as many as the
+    receipts. Only merchants and hot users are therefore looked up in records. The other users'
+    receipts are counted in the task where they meet.
+    """
+    holders = stack(log.where(is_present("coupon_id")).select("user_id") for log in (past, new))
+    is_hot = has_hot_key(holders, "user_id")
+    records = daily_records(past, new, users=is_hot)
+    rows = _all_receipts(past, new).select(
+        *OFFLINE_TEST.names,
+        F.when(F.col("source") == "train", F.col("redeemed").cast("int")).alias("label"),
+        F.when(F.col("redeemed"), F.col("used_on")).alias("redeemed_on"),
+    )
+    counted = _add_user_counts(rows.where(~is_hot))
+    looked_up = add_records(rows.where(is_hot), records, ["user"])
+    rows = add_records(counted.unionByName(looked_up), records, ["merchant"])
+    source = F.when(F.col("label").isNull(), "test").otherwise("train")
+    return rows.select(source.alias("source"), *OFFLINE_TEST.names, *COUNTS, "label")
+
+
+def _add_user_counts(rows: DataFrame) -> DataFrame:
+    """Add the user's two ``COUNTS`` to all receipts of some users. Only past ones have a label."""
+    days = F.array(F.unix_date(to_day("date_received")), F.unix_date("redeemed_on"))
+    # A redemption crosses the shuffle within its receipt's row, and only then gets a copy of it.
+    events = (
+        rows.repartition("user_id")
+        .select("*", F.posexplode(days).alias("is_redemption", "day"))
+        .where(F.col("day").isNotNull())
+    )
+    timeline = Window.partitionBy("user_id").orderBy("day")
+    earlier_days = timeline.rangeBetween(Window.unboundedPreceding, -1)
+    redeemed = F.zeroifnull(F.sum("is_redemption").over(earlier_days))
+    received = F.count("label").over(earlier_days) - redeemed
+    counted = events.withColumns(
+        {
+            "user_receipts": F.when(is_present("user_id"), received),
+            "user_redemptions": F.when(is_present("user_id"), redeemed),
+        }
+    )
+    return counted.where(F.col("is_redemption") == 0).drop("is_redemption", "day")
 
 
 def _all_receipts(past: DataFrame, new: DataFrame) -> DataFrame:
