online_to_shop_attribution: shuffle ordinary customers' rows only once

Symptom: The query shuffled 214 MB for 0.064 GB of logs.
Evidence: Counting per day took a shuffle of 91 MB and still left 3,428,019 rows, which were shuffled again for the timeline, with a second copy of day and coupon, as 120 MB.
Fix: A scan of the ids finds the hot customers, and only their rows are counted per day first. All other rows go straight to the timeline, without the copied columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 614 -> 578 s, shuffle 2.28 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.73 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 474 -> 579 MB; at 6 GB of input CPU 2085 -> 2051 s, shuffle 14.55 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 10.38 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 470 -> 520 MB; with hot keys, at 1 GB of input CPU 488 -> 644 s, shuffle 2.06 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 1.69 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 474 -> 646 MB.

@@ -7,6 +7,7 @@ from couponworks.functions.consumption import has_coupon
 from couponworks.functions.dates import REDEMPTION_DAYS, to_day
 from couponworks.functions.reuse import computed_once
 from couponworks.functions.text import is_present
+from couponworks.operators.skew import has_hot_key
 from couponworks.workspace import materialize
 
 _CUSTOMER = ("merchant_id", "user_id")
@@ -19,28 +20,37 @@ def online_to_shop_attribution(
 
     The coupon must have come 0 to ``days`` days earlier, and of those of one day the first id
     wins. ``coupon_id`` is null for the purchases without one. Instead of a join, which would pair
-    all purchases and coupons of a customer, both are counted per day and laid on one timeline.
+    all purchases and coupons of a customer, both are laid on one timeline. Counting them per day
+    beforehand takes a shuffle of its own, so only hot customers' are.
     """
     contacts = online_log.where(has_coupon()).select(
         *_CUSTOMER, "coupon_id", F.col("date_received").alias("date")
     )
     purchases = offline_log.select(*_CUSTOMER, F.col("date_used").alias("date"))
-    events = (
-        contacts.unionByName(purchases, allowMissingColumns=True)
-        .where(is_present("user_id") & is_present("merchant_id"))
-        .withColumn("day", computed_once(to_day("date")))
+    rows = contacts.unionByName(purchases, allowMissingColumns=True).where(
+        is_present("user_id") & is_present("merchant_id") & is_present("date")
+    )
+    is_hot = has_hot_key(rows, *_CUSTOMER)
+    dated = (
+        rows.withColumn("day", computed_once(to_day("date")))
         .where(F.col("day").isNotNull())
-        .groupBy(*_CUSTOMER, "day", "coupon_id")
-        .count()
+        .drop("date")
     )
+    counted = dated.where(is_hot).groupBy(*_CUSTOMER, "day", "coupon_id").count()
+    events = dated.where(~is_hot).withColumn("count", F.lit(1)).unionByName(counted)
     is_purchase = F.col("coupon_id").isNull()
     timeline = Window.partitionBy(*_CUSTOMER).orderBy("day", F.desc_nulls_last("coupon_id"))
-    contact = F.last(F.when(~is_purchase, F.struct("day", "coupon_id")), True).over(timeline)
-    lag = F.datediff("day", "contact.day")
+    last_contact = {
+        "contact_day": F.last(F.when(~is_purchase, F.col("day")), True).over(timeline),
+        "contact_coupon": F.last("coupon_id", True).over(timeline),
+    }
+    lag = F.datediff("day", "contact_day")
+    # Left to the window, the shuffle would also carry the column that is derived for it.
     per_buyer = (
-        events.withColumn("contact", contact)
+        events.repartition(*_CUSTOMER)
+        .withColumns(last_contact)
         .where(is_purchase)
-        .groupBy(*_CUSTOMER, F.when(lag <= days, F.col("contact.coupon_id")).alias("coupon_id"))
+        .groupBy(*_CUSTOMER, F.when(lag <= days, F.col("contact_coupon")).alias("coupon_id"))
         .agg(
             F.sum("count").alias("purchases"),
             F.sum(F.when(lag <= days, lag * F.col("count"))).alias("lag_days"),

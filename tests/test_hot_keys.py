@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from couponworks.operators import history
+from couponworks.operators import campaigns, history
 from couponworks.operators.skew import has_hot_key
 from couponworks.queries import timelines
 from tests import made_up
@@ -74,3 +74,23 @@ def test_history_of_dirty_logs_is_the_same_whoever_is_hot(spark, awkward_dir, ho
     with mock.patch.object(history, "has_hot_key", return_value=F.expr(hot_users)):
         features = timelines.build_history_features(spark, awkward_dir)
     assert_matches_sql(features, timelines.HISTORY_FEATURES_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("logs", "counted_first"),
+    [(even_logs, []), (skewed_logs, ["merchant_id, user_id, day, coupon_id"])],
+)
+def test_attribution_counts_only_hot_customers_per_day(
+    spark, shuffle_keys, tmp_path, logs, counted_first
+):
+    query, data_dir = timelines.online_to_shop_attribution, made_up.write_tables(tmp_path, logs())
+    keys = shuffle_keys(query, data_dir)
+    assert keys[1:] == ["merchant_id, user_id", *counted_first]
+    assert_matches_sql(query(spark, data_dir), timelines.CREDITED_PURCHASES_SQL, data_dir)
+
+
+@pytest.mark.parametrize("hot_users", HOT_USERS)
+def test_attribution_of_dirty_logs_is_the_same_whoever_is_hot(spark, awkward_dir, hot_users):
+    with mock.patch.object(campaigns, "has_hot_key", return_value=F.expr(hot_users)):
+        credited = timelines.online_to_shop_attribution(spark, awkward_dir)
+    assert_matches_sql(credited, timelines.CREDITED_PURCHASES_SQL, awkward_dir)
